@@ -25,8 +25,10 @@ def _date_time() -> Column:
     return F.date_trunc("second", t)
 
 
-def _lagged(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Seconds since the previous row with the same ``key``, over all history."""
+def lag_within(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Add ``seconds_since_last_txn``: seconds since the previous row with the same
+    ``key`` in ``order`` (which starts with ``date_time``), over all history.
+    ``rows`` needs ``window_id`` and ``date_time``."""
     within = Window.partitionBy(key, "window_id").orderBy(*order)
     rows = rows.withColumn("_prev", F.lag("date_time").over(within))
     edges = (rows.groupBy(key, "window_id").agg(F.max("date_time").alias("_last"))
@@ -48,7 +50,7 @@ def txn_time_lag(k: DataFrame) -> DataFrame:
     get 0.
     """
     rows = k.withColumn("date_time", _date_time())
-    return _lagged(rows, "instruction_type",
+    return lag_within(rows, "instruction_type",
                    ["date_time", "block_height", "transaction_id"]).select(*LAG_COLUMNS)
 
 
@@ -56,7 +58,7 @@ def txn_time_lag_by_class(k: DataFrame) -> DataFrame:
     """The same credit with the gap measured within each reward class."""
     rows = (k.withColumn("date_time", _date_time())
             .withColumn("reward_class", C.reward_class(F.col("instruction_type"))))
-    out = _lagged(rows, "reward_class",
+    out = lag_within(rows, "reward_class",
                   ["date_time", "block_height", "transaction_id", "instruction_type"])
     return out.select("keeper_address", "instruction_type", "reward_class", "transaction_id",
                       "date_time", "seconds_since_last_txn")
@@ -66,7 +68,7 @@ def zero_gap_rows(k: DataFrame) -> DataFrame:
     """Rows that earn nothing because an earlier row of their type shares the second,
     with the transaction that earned the gap."""
     rows = k.withColumn("date_time", _date_time())
-    lagged = _lagged(rows, "instruction_type", ["date_time", "block_height", "transaction_id"])
+    lagged = lag_within(rows, "instruction_type", ["date_time", "block_height", "transaction_id"])
     same_second = (Window.partitionBy("instruction_type", "window_id", "date_time")
                    .orderBy("block_height", "transaction_id"))
     return (lagged.withColumn("winner_transaction_id", F.first("transaction_id").over(same_second))

@@ -1,10 +1,11 @@
 """Keeper transactions: the distinct (transaction, instruction type) rows that all
 reward work reads, plus the audits of what ingest kept and removed.
 
-The keeper rows are hash-partitioned on ``(instruction_type, window_id)`` before
-the distinct step. That one shuffle serves the dedup and, downstream, the time
-lag, which is computed per instruction type and window, so the rows are not
-shuffled twice.
+The keeper rows are hash-partitioned on ``window_id`` before the distinct step.
+That one shuffle serves the dedup, the time lag downstream (computed per
+instruction type and window, a finer key) and the partitioned write by window,
+which then gets one file per window. A window holds ten minutes of rows, so no
+key can grow with a hot keeper.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from rewardloom.config import DEFAULT, UNKNOWN_TYPE, RewardConfig
 from rewardloom.functions import columns as C
 from rewardloom.operators import instructions as I
 
-LAG_PARTITION = ("instruction_type", "window_id")
+LAG_PARTITION = ("window_id",)
 
 
 def keeper_rows(landed: DataFrame, program_id: str, cfg: RewardConfig = DEFAULT) -> DataFrame:
