@@ -13,17 +13,18 @@ from rewardloom.config import CONSUME_CLASS, DEFAULT, OTHER_CLASS, UNKNOWN_TYPE,
 
 # Block and window times arrive as text in exactly this shape.
 ISO_SECOND_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
-ISO_SECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 WINDOW_ID_FORMAT = "yyyyMMdd'T'HHmmss"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def parse_iso_second(text: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ssZ`` text as a UTC timestamp; NULL unless it matches exactly."""
-    return F.when(
-        text.rlike(ISO_SECOND_PATTERN),
-        F.try_to_timestamp(text, F.lit(ISO_SECOND_FORMAT)),
-    )
+    """``yyyy-MM-ddTHH:mm:ssZ`` text as a UTC timestamp; NULL unless it matches exactly.
+
+    Once the shape is checked, Spark's own string-to-timestamp cast reads it (the
+    ``Z`` suffix makes it UTC whatever the session zone); it is cheaper than a
+    pattern-based parse and rejects impossible dates such as February 30.
+    """
+    return F.when(text.rlike(ISO_SECOND_PATTERN), text.try_cast("timestamp"))
 
 
 def parse_day(text: Column) -> Column:
