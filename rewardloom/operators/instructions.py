@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rewardloom.config import DEFAULT, RewardConfig
 from rewardloom.functions import columns as C
 from rewardloom.operators.fetches import validate_fetches
+from rewardloom.operators.joins import bounded_broadcast
 
 # Nested leaf paths of an instruction record and their flat names.
 LEAVES = (
@@ -79,7 +80,7 @@ def assign_windows(flat: DataFrame, fetches: DataFrame, cfg: RewardConfig = DEFA
     is the window its response was requested for (NULL for an unknown fetch)."""
     f = validate_fetches(fetches).select("fetch_id", F.col("window_after").alias("_fetch_after"))
     rows = with_block_time(flat).withColumn("window_start", C.window_start(F.col("block_time"), cfg))
-    return (rows.join(f, "fetch_id", "left")
+    return (rows.join(bounded_broadcast(f), "fetch_id", "left")
             .select("fetch_id", "transaction_signature", "block_time", "window_start",
                     C.window_end(F.col("window_start"), cfg).alias("window_end"),
                     C.window_id(F.col("window_start")).alias("window_id"),
@@ -109,7 +110,7 @@ def _with_fetch_checks(flat: DataFrame, fetches: DataFrame) -> DataFrame:
                  F.col("window_till").alias("_till"), F.col("good").alias("_good"),
                  F.col("is_latest_good").alias("_latest"),
                  F.lit(True).alias("_known")))
-    return with_block_time(flat).join(f, "fetch_id", "left")
+    return with_block_time(flat).join(bounded_broadcast(f), "fetch_id", "left")
 
 
 def quarantine_reason() -> F.Column:
@@ -128,11 +129,15 @@ def with_landing(flat: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def land(flat: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Rows of each window's latest good response that lie inside that window."""
+    """Rows of each window's latest good response that lie inside that window.
+
+    The request-log side has one row per window; it is broadcast after a row-count
+    check, so the instruction rows are filtered in place without a shuffle.
+    """
     good = (validate_fetches(fetches, full=True).where(F.col("is_latest_good"))
             .select("fetch_id", F.col("window_after").alias("_after"),
                     F.col("window_till").alias("_till")))
-    return (with_block_time(flat).join(good, "fetch_id")
+    return (with_block_time(flat).join(bounded_broadcast(good), "fetch_id")
             .where((F.col("block_time") > F.col("_after")) & (F.col("block_time") <= F.col("_till")))
             .drop("_after", "_till"))
 
@@ -142,7 +147,7 @@ def land_from(flat: DataFrame, chosen_fetches: DataFrame) -> DataFrame:
     that lie inside their window."""
     chosen = chosen_fetches.select("fetch_id", F.col("window_after").alias("_after"),
                                    F.col("window_till").alias("_till"))
-    return (with_block_time(flat).join(chosen, "fetch_id")
+    return (with_block_time(flat).join(bounded_broadcast(chosen), "fetch_id")
             .where((F.col("block_time") > F.col("_after")) & (F.col("block_time") <= F.col("_till")))
             .drop("_after", "_till"))
 

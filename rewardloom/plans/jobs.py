@@ -202,7 +202,7 @@ def _window_date(col: str = "window_id") -> F.Column:
 
 
 def land_windows(data: KeeperData, chosen: DataFrame, windows: DataFrame, table: str,
-                 manifest: str) -> None:
+                 manifest: str, flat: DataFrame | None = None) -> None:
     """Land the chosen responses of ``windows`` into the ingest table.
 
     ``chosen`` holds one good response per window (``fetch_id``, ``window_after``,
@@ -214,7 +214,8 @@ def land_windows(data: KeeperData, chosen: DataFrame, windows: DataFrame, table:
     spark = data.spark
     chosen = chosen.join(windows.select(F.col("window_start").alias("window_after")),
                          "window_after", "left_semi")
-    k = txn.keeper_transactions(ins.land_from(data.flat, chosen), data.program_id, cfg=data.cfg)
+    flat = data.flat if flat is None else flat
+    k = txn.keeper_transactions(ins.land_from(flat, chosen), data.program_id, cfg=data.cfg)
     W.write_partitions(k.withColumn("window_date", _window_date()), table,
                        ["window_date", "window_id"])
     ids = windows.select("window_id")
@@ -241,22 +242,21 @@ def run_ingest_window(data: KeeperData, after: dt.datetime, table: str, manifest
                       now: dt.datetime | None = None) -> DataFrame:
     """Land one window from its latest good response, then record it.
 
-    Only a window whose end has passed is read. If no response of the window is
-    good within the retry budget, the run fails and writes nothing, so the cursor
-    (the newest manifest entry) stays where it was.
+    Only a window whose end has passed is read. Responses come from the request
+    log, where each run retried bad responses within its budget
+    (:mod:`rewardloom.sources.keeper_api` does the fetching). If the window has
+    no good response, the run fails and writes nothing, so the cursor (the newest
+    manifest entry) stays where it was.
     """
     width = dt.timedelta(seconds=data.cfg.window_seconds)
     now = now or dt.datetime.now(dt.timezone.utc)
     if after + width > now:
         raise ValueError(f"window ({after}, {after + width}] has not closed yet")
-    attempts = (fetch_ops.validate_fetches(data.fetches, full=True)
-                .where(F.col("window_after") == F.lit(after)))
-    tries = attempts.orderBy("requested_at", "fetch_id").limit(data.cfg.max_fetch_tries)
-    chosen = (tries.where("good").orderBy(F.desc("requested_at"), F.desc("fetch_id")).limit(1)
+    chosen = (fetch_ops.latest_good_fetches(data.fetches)
+              .where(F.col("window_after") == F.lit(after))
               .select("fetch_id", "window_after", "window_till"))
     if chosen.count() == 0:
-        raise RuntimeError(f"no good response for window after {after} in "
-                           f"{data.cfg.max_fetch_tries} tries")
+        raise RuntimeError(f"no good response for window after {after}")
     windows = fetch_ops.window_grid_between(data.spark, after, after + width, data.cfg)
     land_windows(data, chosen, windows, table, manifest)
     return read_ingested(data.spark, table, manifest).where(
@@ -317,3 +317,34 @@ def daily_compaction(spark: SparkSession, root: str, files_per_day: int = 1) ->
     W.write_partitions(rows, f"{out}/daily", ["window_date"])
     return (spark.read.schema(INGEST_TABLE_SCHEMA).parquet(f"{out}/daily")
             .select(*schemas.INGEST_COLUMNS, "window_date"))
+
+
+def run_api_ingest(data: KeeperData, start: dt.datetime, end: dt.datetime, responses: str,
+                   table: str, manifest: str, **source_options: str) -> DataFrame:
+    """Fetch every window of ``[start, end)`` from the API and land it.
+
+    The responses are written once to ``responses`` (partitioned by window start
+    day), so the API is called once per window; keeper rows and manifest entries
+    are derived from that landed copy. ``source_options`` go to the
+    ``keeper_api`` source (transport, endpoint, retries, partitioning).
+    """
+    from rewardloom.sources import keeper_api
+
+    spark = data.spark
+    keeper_api.register(spark)
+    fetched = (spark.read.format("keeper_api")
+               .option("start", start.strftime(keeper_api.ISO))
+               .option("end", end.strftime(keeper_api.ISO))
+               .option("program_id", data.program_id)
+               .options(**source_options).load())
+    W.write_partitions(fetched.withColumn("window_date", F.to_date("window_after")), responses,
+                       ["window_date"])
+    landed = spark.read.schema(keeper_api.SCHEMA).parquet(responses).where(
+        (F.col("window_after") >= F.lit(start)) & (F.col("window_after") < F.lit(end)))
+    chosen = landed.select("fetch_id", "window_after", "window_till").distinct()
+    flat = landed.where(F.col("response_rows") > 0).select(*schemas.FLAT_INSTRUCTION_COLUMNS)
+    windows = fetch_ops.window_grid_between(spark, start, end, data.cfg)
+    land_windows(data, chosen, windows, table, manifest, flat=flat)
+    lo, hi = start.strftime("%Y%m%dT%H%M%S"), end.strftime("%Y%m%dT%H%M%S")
+    return read_ingested(spark, table, manifest).where(
+        (F.col("window_id") >= lo) & (F.col("window_id") < hi))
