@@ -52,6 +52,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
     """Versions of the snapshot at ``path`` whose write committed, oldest first."""
     p, fs = _hadoop_fs(spark, path)

@@ -48,16 +48,12 @@ class IngestLayout:
         self.staging = f"{root}/staging"
         self.counters = f"{root}/keeper_txn_counts"
         self.rewards = f"{root}/rewards"
+        self.arrivals = f"{root}/arrivals"
         self.checkpoint = f"{root}/checkpoint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = W._hadoop_fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def read_landed(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    if not _exists(spark, layout.table):
+    if not W.path_exists(spark, layout.table):
         return spark.createDataFrame([], INGEST_TABLE_SCHEMA).select(*schemas.INGEST_COLUMNS,
                                                                      "window_date")
     return spark.read.schema(INGEST_TABLE_SCHEMA).parquet(layout.table)
@@ -93,6 +89,9 @@ class IngestBatch:
 
         rows = ins.land_from(self.responses.where(F.col("fetch_id").isin(ids)), good)
         new = txn.keeper_rows(rows, self.program_id, self.cfg).withColumn("window_date", _window_date())
+        arrived_at = batch.agg(F.max("requested_at")).first()[0]
+        W.write_partitions(new.withColumn("arrived_at", F.lit(arrived_at))
+                           .withColumn("batch_id", F.lit(batch_id)), lay.arrivals, ["batch_id"])
         touched = good.select(C.window_id(F.col("window_after")).alias("window_id")).distinct()
         merged = (read_landed(spark, lay).join(touched, "window_id", "left_semi")
                   .select(*new.columns).unionByName(new).distinct())
@@ -106,7 +105,7 @@ class IngestBatch:
             self._reprice(spark, staged, previous_last_day)
 
     def _last_landed_day(self, spark: SparkSession):
-        if not _exists(spark, self.layout.seen_fetches):
+        if not W.path_exists(spark, self.layout.seen_fetches):
             return None
         return spark.read.parquet(self.layout.seen_fetches).agg(
             F.max(F.to_date("window_after"))).first()[0]

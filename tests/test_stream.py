@@ -41,3 +41,50 @@ def test_stream_lands_each_row_once_and_survives_restart(spark):
     q = live.start_ingest_stream(spark, pattern, responses, out, PROG)
     q.awaitTermination()
     assert spark_rows(live.landed_rows(spark, out)) == first
+
+
+def _arrivals(spark, batches):
+    from rewardloom.streaming.watermark import ARRIVALS_SCHEMA
+
+    folder = fresh_folder(spark, "test-arrivals")
+    for batch_id, rows in enumerate(batches):
+        data = [(1, ts, "k", "CachePrices", tx, dt.date(2026, 3, 13), "w", dt.date(2026, 3, 13),
+                 dt.datetime(2026, 3, 13, 23, tzinfo=UTC), batch_id) for ts, tx in rows]
+        (spark.createDataFrame(data, ARRIVALS_SCHEMA).drop("batch_id").coalesce(1)
+         .write.parquet(f"{folder}/batch_id={batch_id}"))
+    return folder
+
+
+BATCHES = [
+    [("2026-03-13T10:00:00Z", "a"), ("2026-03-13T10:00:00Z", "a")],
+    [("2026-03-13T14:00:00Z", "b"), ("2026-03-13T10:00:00Z", "a")],
+    [("2026-03-13T11:00:00Z", "c"), ("2026-03-13T13:30:00Z", "d"), ("2026-03-13T14:00:00Z", "b")],
+    [("2026-03-13T09:00:00Z", "e"), ("2026-03-13T13:00:00Z", "f")],
+]
+
+
+def test_dedup_within_watermark_keeps_rows_once_and_drops_too_late_ones(spark):
+    from rewardloom.streaming import watermark
+
+    folder = _arrivals(spark, BATCHES)
+    out = fresh_folder(spark, "test-dedup")
+    q = watermark.start_dedup_within_watermark(spark, folder, f"{out}/rows", f"{out}/ckpt", delay="2 hours")
+    q.awaitTermination()
+    got = sorted(r.transaction_id for r in spark.read.parquet(f"{out}/rows").collect())
+    # Spark judges lateness by the watermark of the previous batch: c (11:00) is
+    # checked against 08:00 and kept; e (09:00) is checked against 12:00 and dropped.
+    assert got == ["a", "b", "c", "d", "f"]
+
+
+def test_late_rows_are_routed_not_dropped(spark):
+    from rewardloom.streaming import watermark
+
+    folder = _arrivals(spark, BATCHES)
+    out = fresh_folder(spark, "test-route")
+    q = watermark.start_late_row_routing(spark, folder, out, f"{out}/ckpt", delay_seconds=7200)
+    q.awaitTermination()
+    routed = sorted((r.transaction_id, r.route) for r in watermark.routed_rows(spark, out).collect())
+    # Watermarks: none for batch 0, 08:00 for batch 1, 12:00 for batches 2 and 3.
+    assert routed == sorted([("a", "on_time"), ("a", "on_time"), ("b", "on_time"), ("a", "on_time"),
+                             ("c", "late"), ("d", "on_time"), ("b", "on_time"), ("e", "late"),
+                             ("f", "on_time")])
