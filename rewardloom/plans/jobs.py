@@ -348,3 +348,41 @@ def run_api_ingest(data: KeeperData, start: dt.datetime, end: dt.datetime, respo
     lo, hi = start.strftime("%Y%m%dT%H%M%S"), end.strftime("%Y%m%dT%H%M%S")
     return read_ingested(spark, table, manifest).where(
         (F.col("window_id") >= lo) & (F.col("window_id") < hi))
+
+
+def run_legacy_import(spark: SparkSession, raw_root: str, table: str, manifest: str,
+                      dedup: bool = True) -> DataFrame:
+    """Import old-layout window files into the ingest table and manifest.
+
+    Rows get ``date`` and ``window_id`` from their block time, as live ingest
+    gives them; each listed window file gets a manifest entry with its row count,
+    0 for an empty (zero-column) file.
+    """
+    from rewardloom.functions import columns as C
+    from rewardloom.sources import legacy_files
+
+    decoded = legacy_files.read_legacy_rows(spark, raw_root)
+    t = C.parse_iso_second(F.col("block_timestamp_iso8601"))
+    rows = (decoded.where(F.col("file_rows") > 0)
+            .withColumn("_t", t)
+            .select(*schemas.KEEPER_TRANSACTION_COLUMNS,
+                    F.to_date("_t").alias("date"),
+                    C.window_id(C.window_start(F.col("_t"))).alias("window_id"))
+            .repartition("window_id"))
+    if dedup:
+        rows = rows.distinct()
+    W.write_partitions(rows.withColumn("window_date", _window_date()), table,
+                       ["window_date", "window_id"])
+    windows = decoded.select("window_after", "window_till").distinct()
+    counts = (spark.read.schema(INGEST_TABLE_SCHEMA).parquet(table)
+              .groupBy("window_id").agg(F.count(F.lit(1)).alias("_rows")))
+    entries = (windows.select(F.col("window_after").alias("window_start"),
+                              F.col("window_till").alias("window_end"),
+                              C.window_id(F.col("window_after")).alias("window_id"),
+                              F.to_date("window_after").alias("date"))
+               .join(counts, "window_id", "left")
+               .select("window_start", "window_end", "window_id", "date",
+                       F.lit(None).cast("bigint").alias("fetch_id"),
+                       F.coalesce("_rows", F.lit(0)).cast("bigint").alias("row_count")))
+    W.append_manifest(entries, manifest)
+    return read_ingested(spark, table, manifest)
