@@ -2,22 +2,26 @@
 
 The stream is the API request log: every response, empty or not, appends one
 record to it, while the response rows sit in a response store keyed by
-``fetch_id``. Each micro-batch:
-
-1. keeps the good responses of the batch (bad ones are skipped);
-2. loads their rows from the response store (a pushed-down ``fetch_id`` filter),
-   keeps those inside their window and applies the keeper-transaction rules;
-3. merges them with the rows already landed for the same windows, keeping each
-   distinct row once, stages the merge under the batch id, and overwrites the
-   touched window partitions from the staged copy;
-4. appends manifest entries for the touched windows after the rows;
-5. refreshes per-keeper transaction counters for the touched keepers, and
-   re-prices every day from the earliest changed one that is now complete.
-
-Every step is keyed by the batch id or replaces whole partitions, so a batch
-replayed after a crash changes nothing, and the checkpoint resumes the log
-where it stopped. No row is dropped for arriving late: dedup is done against the
-landed table, not against bounded watermark state.
+``fetch_id``. Each micro-batch does work proportional to the batch, not to the
+history:
+
+1. keeps the good responses of the batch (bad ones are skipped) and loads their
+   rows from the response store with a pushed-down ``fetch_id`` filter, keeping
+   those inside their window under the keeper-transaction rules;
+2. reads only the partitions of the windows it touches, merges the new rows into
+   them (each distinct row kept once) and derives the delta: rows never seen
+   before. A transaction's rows share one block time and so one window, so the
+   touched windows are enough to tell new rows and new transactions apart;
+3. stages the merge, the delta, per-keeper counter increments and per-(type, day)
+   latest block times under the batch id. A replayed batch finds its committed
+   staging and applies the same results again instead of recomputing them;
+4. overwrites the touched window partitions, then appends their manifest entries;
+5. writes the increments as the batch's partition, so counters are the sum over
+   batches, and re-prices the complete days from the earliest changed one,
+   seeding the lag from the small per-(type, day) table.
+
+No row is dropped for arriving late: dedup is against the landed table, not
+against bounded watermark state.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ from rewardloom import schemas
 from rewardloom.config import DEFAULT, RewardConfig
 from rewardloom.functions import columns as C
 from rewardloom.operators import attribution, fetches as fetch_ops, instructions as ins
-from rewardloom.operators import rewards as rew, stats as st, transactions as txn
+from rewardloom.operators import rewards as rew, transactions as txn
 from rewardloom.plans.jobs import INGEST_TABLE_SCHEMA, REWARDS_TABLE_SCHEMA
 from rewardloom.sinks import writers as W
 
@@ -46,21 +50,71 @@ class IngestLayout:
         self.manifest = f"{root}/manifest"
         self.seen_fetches = f"{root}/seen_fetches"
         self.staging = f"{root}/staging"
-        self.counters = f"{root}/keeper_txn_counts"
+        self.increments = f"{root}/counter_increments"
+        self.day_edges = f"{root}/day_edges"
         self.rewards = f"{root}/rewards"
         self.arrivals = f"{root}/arrivals"
         self.checkpoint = f"{root}/checkpoint"
 
 
+def _window_date() -> F.Column:
+    return F.to_date(F.substring("window_id", 1, 8), "yyyyMMdd")
+
+
+def _empty_table(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], INGEST_TABLE_SCHEMA)
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    p, fs = W._hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def read_windows(spark: SparkSession, table: str, window_ids: list[str]) -> DataFrame:
+    """Rows of the given windows only; other partitions are never listed."""
+    by_day: dict[str, set[str]] = {}
+    for w in window_ids:
+        by_day.setdefault(f"{w[:4]}-{w[4:6]}-{w[6:8]}", set()).add(w)
+    paths = []
+    for day, ids in by_day.items():
+        folder = f"{table}/window_date={day}"
+        present = {name.split("=", 1)[1] for name in _children(spark, folder) if name.startswith("window_id=")}
+        paths += [f"{folder}/window_id={w}" for w in sorted(ids & present)]
+    if not paths:
+        return _empty_table(spark)
+    return spark.read.schema(INGEST_TABLE_SCHEMA).option("basePath", table).parquet(*paths)
+
+
+def read_days_from(spark: SparkSession, table: str, first_day: dt.date) -> DataFrame:
+    """Rows of window days on or after ``first_day``; older days are never listed."""
+    days = [name.split("=", 1)[1] for name in _children(spark, table) if name.startswith("window_date=")]
+    paths = [f"{table}/window_date={d}" for d in sorted(days) if d >= first_day.isoformat()]
+    if not paths:
+        return _empty_table(spark)
+    return spark.read.schema(INGEST_TABLE_SCHEMA).option("basePath", table).parquet(*paths)
+
+
 def read_landed(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     if not W.path_exists(spark, layout.table):
-        return spark.createDataFrame([], INGEST_TABLE_SCHEMA).select(*schemas.INGEST_COLUMNS,
-                                                                     "window_date")
+        return _empty_table(spark)
     return spark.read.schema(INGEST_TABLE_SCHEMA).parquet(layout.table)
 
 
-def _window_date() -> F.Column:
-    return F.to_date(F.substring("window_id", 1, 8), "yyyyMMdd")
+def counter_increments(delta: DataFrame, previous: DataFrame, cfg: RewardConfig = DEFAULT) -> DataFrame:
+    """Per keeper: transactions and per-type transactions first seen in ``delta``."""
+    pairs = delta.select("keeper_address", "transaction_id", "instruction_type").distinct()
+    new_txns = (pairs.select("keeper_address", "transaction_id").distinct()
+                .join(previous.select("keeper_address", "transaction_id").distinct(),
+                      ["keeper_address", "transaction_id"], "left_anti")
+                .groupBy("keeper_address").agg(F.count(F.lit(1)).alias("total_transactions_confirmed")))
+    per_type = pairs.groupBy("keeper_address").agg(
+        *[F.count_if(F.col("instruction_type") == F.lit(t)).alias(f"{t}_txns") for t in cfg.keeper_types])
+    return (per_type.join(new_txns, "keeper_address", "left")
+            .select("keeper_address",
+                    F.coalesce("total_transactions_confirmed", F.lit(0)).alias("total_transactions_confirmed"),
+                    *[f"{t}_txns" for t in cfg.keeper_types]))
 
 
 class IngestBatch:
@@ -74,50 +128,86 @@ class IngestBatch:
         self.program_id = program_id
         self.cfg = cfg
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    # -- staging -------------------------------------------------------------------
+
+    def _committed_attempt(self, spark: SparkSession, batch_id: int) -> str | None:
+        folder = f"{self.layout.staging}/batch_id={batch_id}"
+        for name in sorted(_children(spark, folder)):
+            if W.path_exists(spark, f"{folder}/{name}/delta/_SUCCESS"):
+                return f"{folder}/{name}"
+        return None
+
+    def _stage(self, batch: DataFrame, batch_id: int) -> str | None:
         spark = batch.sparkSession
-        lay = self.layout
         good = (fetch_ops.validate_fetches(batch, full=True).where("good")
                 .select("fetch_id", "window_after", "window_till"))
-        # The batch's good fetch ids are bounded by the trigger size.
-        ids = [r.fetch_id for r in good.select("fetch_id").collect()]
-        if not ids:
-            return
-        previous_last_day = self._last_landed_day(spark)
-        W.write_partitions(good.withColumn("batch_id", F.lit(batch_id)), lay.seen_fetches,
-                           ["batch_id"])
-
-        rows = ins.land_from(self.responses.where(F.col("fetch_id").isin(ids)), good)
-        new = txn.keeper_rows(rows, self.program_id, self.cfg).withColumn("window_date", _window_date())
+        # The batch's good fetches are bounded by the trigger size.
+        fetched = good.collect()
+        if not fetched:
+            return None
+        ids = [r.fetch_id for r in fetched]
+        touched = sorted({r.window_after.strftime("%Y%m%dT%H%M%S") for r in fetched})
         arrived_at = batch.agg(F.max("requested_at")).first()[0]
-        W.write_partitions(new.withColumn("arrived_at", F.lit(arrived_at))
-                           .withColumn("batch_id", F.lit(batch_id)), lay.arrivals, ["batch_id"])
-        touched = good.select(C.window_id(F.col("window_after")).alias("window_id")).distinct()
-        merged = (read_landed(spark, lay).join(touched, "window_id", "left_semi")
-                  .select(*new.columns).unionByName(new).distinct())
-        stage = f"{lay.staging}/batch_id={batch_id}/attempt={W.new_version()}"
-        merged.write.mode("errorifexists").parquet(stage)
-        staged = spark.read.schema(INGEST_TABLE_SCHEMA).parquet(stage)
-        W.write_partitions(staged, lay.table, ["window_date", "window_id"])
-        self._append_manifest(spark, staged, touched, batch_id)
-        self._refresh_counters(spark, staged)
+        rows = ins.land_from(self.responses.where(F.col("fetch_id").isin(ids)), good)
+        new = (txn.keeper_rows(rows, self.program_id, self.cfg)
+               .withColumn("window_date", _window_date())
+               .select(*[f.name for f in INGEST_TABLE_SCHEMA.fields]))
+        previous = read_windows(spark, self.layout.table, touched)
+        stage = f"{self.layout.staging}/batch_id={batch_id}/attempt={W.new_version()}"
+        new.withColumn("arrived_at", F.lit(arrived_at)).write.parquet(f"{stage}/arrivals")
+        good.write.parquet(f"{stage}/fetches")
+        staged_new = spark.read.parquet(f"{stage}/arrivals").drop("arrived_at")
+        previous.unionByName(staged_new).distinct().write.parquet(f"{stage}/merged")
+        merged = spark.read.schema(INGEST_TABLE_SCHEMA).parquet(f"{stage}/merged")
+        delta = merged.subtract(previous)
+        counter_increments(delta, previous, self.cfg).write.parquet(f"{stage}/increments")
+        t = F.date_trunc("second", C.parse_iso_second(F.col("block_timestamp_iso8601")))
+        (delta.groupBy("instruction_type", "date").agg(F.max(t).alias("last_time"))
+         .write.parquet(f"{stage}/edges"))
+        # Written last: its commit marks the staging complete.
+        delta.write.parquet(f"{stage}/delta")
+        return stage
+
+    # -- apply ---------------------------------------------------------------------
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lay = self.layout
+        stage = self._committed_attempt(spark, batch_id) or self._stage(batch, batch_id)
+        if stage is None:
+            return
+        previous_last_day = self._last_landed_day(spark, before_batch=batch_id)
+        fetched = spark.read.parquet(f"{stage}/fetches")
+        merged = spark.read.schema(INGEST_TABLE_SCHEMA).parquet(f"{stage}/merged")
+        W.write_partitions(merged, lay.table, ["window_date", "window_id"])
+        W.write_partitions(fetched.withColumn("batch_id", F.lit(batch_id)), lay.seen_fetches, ["batch_id"])
+        W.write_partitions(spark.read.parquet(f"{stage}/arrivals").withColumn("batch_id", F.lit(batch_id)),
+                           lay.arrivals, ["batch_id"])
+        self._append_manifest(spark, merged, fetched, batch_id)
+        for name, path in (("increments", lay.increments), ("edges", lay.day_edges)):
+            W.write_partitions(spark.read.parquet(f"{stage}/{name}").withColumn("batch_id", F.lit(batch_id)),
+                               path, ["batch_id"])
         if self.rates is not None:
-            self._reprice(spark, staged, previous_last_day)
+            delta = spark.read.schema(INGEST_TABLE_SCHEMA).parquet(f"{stage}/delta")
+            self._reprice(spark, delta, previous_last_day, batch_id)
 
-    def _last_landed_day(self, spark: SparkSession):
+    def _last_landed_day(self, spark: SparkSession, before_batch: int | None = None):
         if not W.path_exists(spark, self.layout.seen_fetches):
             return None
-        return spark.read.parquet(self.layout.seen_fetches).agg(
-            F.max(F.to_date("window_after"))).first()[0]
+        seen = spark.read.parquet(self.layout.seen_fetches)
+        if before_batch is not None:
+            seen = seen.where(F.col("batch_id") < before_batch)
+        return seen.agg(F.max(F.to_date("window_after"))).first()[0]
 
-    def _append_manifest(self, spark, staged: DataFrame, touched: DataFrame, batch_id: int) -> None:
+    def _append_manifest(self, spark, merged: DataFrame, fetched: DataFrame, batch_id: int) -> None:
+        touched = fetched.select(C.window_id(F.col("window_after")).alias("window_id")).distinct()
         seen = spark.read.parquet(self.layout.seen_fetches)
-        good_per_window = (seen.groupBy(F.col("window_after").alias("window_start"))
-                           .agg(F.count_distinct("fetch_id").alias("good_fetches"))
-                           .withColumn("window_id", C.window_id(F.col("window_start"))))
-        counts = staged.groupBy("window_id").agg(F.count(F.lit(1)).alias("_rows"))
-        entries = (good_per_window.join(touched, "window_id", "left_semi")
-                   .join(counts, "window_id", "left")
+        good_per_window = (seen.withColumn("window_id", C.window_id(F.col("window_after")))
+                           .join(touched, "window_id", "left_semi")
+                           .groupBy("window_id", F.col("window_after").alias("window_start"))
+                           .agg(F.count_distinct("fetch_id").alias("good_fetches")))
+        counts = merged.groupBy("window_id").agg(F.count(F.lit(1)).alias("_rows"))
+        entries = (good_per_window.join(counts, "window_id", "left")
                    .select("window_start",
                            C.window_end(F.col("window_start"), self.cfg).alias("window_end"),
                            "window_id", F.to_date("window_start").alias("date"), "good_fetches",
@@ -125,56 +215,43 @@ class IngestBatch:
                            F.lit(batch_id).alias("batch_id")))
         W.append_manifest(entries, self.layout.manifest)
 
-    def _refresh_counters(self, spark, staged: DataFrame) -> None:
-        keepers = staged.select("keeper_address").distinct()
-        landed = read_landed(spark, self.layout).join(keepers, "keeper_address", "left_semi")
-        recount = st.transaction_counts(landed, self.cfg)
-        previous = W.read_snapshot(spark, self.layout.counters)
-        if previous is not None:
-            recount = previous.join(keepers, "keeper_address", "left_anti").unionByName(recount)
-        W.write_snapshot(recount, self.layout.counters)
-
-    def _reprice(self, spark, staged: DataFrame, previous_last_day) -> None:
+    def _reprice(self, spark, delta: DataFrame, previous_last_day, batch_id: int) -> None:
         last_day = self._last_landed_day(spark)
-        first_changed = staged.agg(F.min("date")).first()[0]
+        first_changed = delta.agg(F.min("date")).first()[0]
         starts = [d for d in (first_changed, previous_last_day) if d is not None]
-        if last_day is None or not starts:
+        if last_day is None or not starts or min(starts) >= last_day:
             return
         since = min(starts)
-        if since >= last_day:
-            return
-        landed = read_landed(spark, self.layout)
-        lag = lag_since(landed, since)
-        shares = (attribution.daily_shares(lag)
+        # Midnight rows sit in the previous day's last window.
+        recent = (read_days_from(spark, self.layout.table, since - dt.timedelta(days=1))
                   .where((F.col("date") >= F.lit(since)) & (F.col("date") < F.lit(last_day))))
+        edges = spark.read.parquet(self.layout.day_edges).where(F.col("batch_id") <= batch_id)
+        seeds = (edges.where(F.col("date") < F.lit(since))
+                 .groupBy("instruction_type").agg(F.max("last_time").alias("last_time")))
+        shares = attribution.daily_shares(lag_after_seeds(recent, seeds))
         W.write_partitions(rew.price_shares(shares, self.rates, strict=True), self.layout.rewards,
                            ["date"])
 
 
-def lag_since(k: DataFrame, since: dt.date) -> DataFrame:
-    """The time lag of the rows dated on or after ``since``.
+def lag_after_seeds(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The time lag of ``rows`` given each type's last time before them.
 
-    Each type's last time before ``since`` is added as a seed row, so the first
-    row of the range keeps its gap; the seed rows are dropped afterwards. Only
-    two columns of the older rows are read.
+    ``seeds`` (``instruction_type``, ``last_time``) becomes one placeholder row per
+    type, so the first row of the range keeps its gap; placeholders are dropped.
     """
-    day = F.lit(since).cast("date")
-    recent = k.where(F.col("date") >= day).select(*schemas.INGEST_COLUMNS).withColumn("_seed", F.lit(False))
-    t = C.parse_iso_second(F.col("block_timestamp_iso8601"))
-    seeds = (k.where(F.col("date") < day)
-             .groupBy("instruction_type")
-             .agg(F.max(F.struct(t.alias("t"), F.col("block_height"), F.col("block_timestamp_iso8601")))
-                  .alias("s"))
-             .select(F.col("s.block_height").alias("block_height"),
-                     F.col("s.block_timestamp_iso8601").alias("block_timestamp_iso8601"),
-                     F.lit(None).cast("string").alias("keeper_address"), "instruction_type",
-                     F.lit(None).cast("string").alias("transaction_id"),
-                     F.to_date("s.t").alias("date"),
-                     C.window_id(C.window_start(F.col("s.t"))).alias("window_id"),
-                     F.lit(True).alias("_seed")))
-    rows = recent.unionByName(seeds).withColumn("date_time", F.date_trunc("second", C.parse_iso_second(
-        F.col("block_timestamp_iso8601"))))
-    lagged = attribution.lag_within(rows, "instruction_type",
+    real = (rows.select(*schemas.INGEST_COLUMNS)
+            .withColumn("date_time", F.date_trunc("second", C.parse_iso_second(F.col("block_timestamp_iso8601"))))
+            .withColumn("_seed", F.lit(False)))
+    placeholders = seeds.select(
+        F.lit(None).cast("bigint").alias("block_height"),
+        F.lit(None).cast("string").alias("block_timestamp_iso8601"),
+        F.lit(None).cast("string").alias("keeper_address"), "instruction_type",
+        F.lit(None).cast("string").alias("transaction_id"),
+        F.to_date("last_time").alias("date"),
+        C.window_id(C.window_start(F.col("last_time"))).alias("window_id"),
+        F.col("last_time").alias("date_time"),
+        F.lit(True).alias("_seed"))
+    lagged = attribution.lag_within(real.unionByName(placeholders), "instruction_type",
                                     ["date_time", "block_height", "transaction_id"])
     return lagged.where(~F.col("_seed")).select(*attribution.LAG_COLUMNS)
 
@@ -211,9 +288,15 @@ def live_manifest(spark: SparkSession, out: str) -> DataFrame:
             .select("window_start", "window_id", "date", "good_fetches", "row_count"))
 
 
-def live_counters(spark: SparkSession, out: str) -> DataFrame:
-    snap = W.read_snapshot(spark, IngestLayout(out).counters)
-    return snap.select("keeper_address", *schemas.TXN_COUNT_COLUMNS)
+def live_counters(spark: SparkSession, out: str, cfg: RewardConfig = DEFAULT) -> DataFrame:
+    """Per-keeper transaction counters: the sum of every batch's increments."""
+    inc = spark.read.parquet(IngestLayout(out).increments)
+    sums = [F.sum(c).cast("bigint").alias(c) for c in
+            ["total_transactions_confirmed"] + [f"{t}_txns" for t in cfg.keeper_types]]
+    return (inc.groupBy("keeper_address").agg(*sums)
+            .withColumn("total_sol_burn", F.col("total_transactions_confirmed").cast("double")
+                        * F.lit(cfg.fee_per_transaction))
+            .select("keeper_address", *schemas.TXN_COUNT_COLUMNS))
 
 
 def live_rewards(spark: SparkSession, out: str) -> DataFrame:

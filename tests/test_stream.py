@@ -71,7 +71,7 @@ def test_dedup_within_watermark_keeps_rows_once_and_drops_too_late_ones(spark):
     q = watermark.start_dedup_within_watermark(spark, folder, f"{out}/rows", f"{out}/ckpt", delay="2 hours")
     q.awaitTermination()
     got = sorted(r.transaction_id for r in spark.read.parquet(f"{out}/rows").collect())
-    # Spark judges lateness by the watermark of the previous batch: c (11:00) is
+    # Spark decides lateness by the watermark of the previous batch: c (11:00) is
     # checked against 08:00 and kept; e (09:00) is checked against 12:00 and dropped.
     assert got == ["a", "b", "c", "d", "f"]
 
