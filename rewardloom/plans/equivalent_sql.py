@@ -215,6 +215,78 @@ SELECT fetch_id, transaction.signature AS transaction_signature,
                         'UpdateFunding', 'UpdateRootBank') AS is_keeper_type
 FROM instructions i"""
 
+REWARD_RATES_VALIDATED = r"""
+WITH per_text AS (
+  SELECT date AS raw_date, count(*) AS rate_rows,
+         any_value(consume_events_reward) AS c, any_value(other_events_reward) AS o,
+         CASE WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2}')
+              THEN try_strptime(date, '%Y-%m-%d')::DATE END AS d
+  FROM reward_rates GROUP BY date
+),
+judged AS (
+  SELECT *, CASE WHEN d IS NULL THEN 'bad_date'
+                 WHEN rate_rows > 1 OR count(*) OVER (PARTITION BY d) > 1 THEN 'duplicate'
+                 WHEN c IS NULL OR o IS NULL THEN 'missing_value'
+                 ELSE 'ok' END AS status
+  FROM per_text
+)
+SELECT raw_date, d AS date, rate_rows,
+       CASE WHEN status = 'ok' THEN c END AS consume_events_reward,
+       CASE WHEN status = 'ok' THEN o END AS other_events_reward,
+       status
+FROM judged"""
+
+FETCH_RETRY_SUMMARY = f"""
+WITH v AS (
+  SELECT *, strptime(window_after, {_ISO}) AS wa, strptime(window_till, {_ISO}) AS wt,
+         coalesce(http_status = 200 AND errors IS NULL, false) AS good
+  FROM fetches
+)
+SELECT wa AS window_after, count(*) AS attempts,
+       count(*) FILTER (WHERE NOT good) AS failed,
+       count(*) FILTER (WHERE good) AS good_fetches,
+       min(requested_at) AS first_requested_at,
+       min(requested_at) FILTER (WHERE good) AS first_good_at,
+       max(requested_at) FILTER (WHERE good) AS latest_good_at,
+       CAST(floor((epoch_us(min(requested_at) FILTER (WHERE good)) - epoch_us(max(wt))) / 1000000)
+            AS BIGINT) AS land_delay_seconds,
+       coalesce(bool_or(good AND run_kind = 'backfill'), false) AS backfilled
+FROM v GROUP BY wa"""
+
+WINDOW_MANIFEST = "WITH " + _K + """,
+span AS (SELECT min(wa) AS lo, max(wt) AS hi FROM good_fetch),
+grid AS (SELECT unnest(generate_series(lo, hi - INTERVAL 10 MINUTE, INTERVAL 10 MINUTE)) AS window_start
+         FROM span),
+per_window AS (SELECT wa, count(*) AS n FROM good_fetch GROUP BY wa),
+kept AS (SELECT window_id, count(*) AS n FROM k GROUP BY window_id)
+SELECT g.window_start, g.window_start + INTERVAL 10 MINUTE AS window_end,
+       strftime(g.window_start, '%Y%m%dT%H%M%S') AS window_id,
+       CAST(g.window_start AS DATE) AS date,
+       coalesce(p.n, 0) AS good_fetches,
+       CASE WHEN coalesce(p.n, 0) > 0 THEN coalesce(kc.n, 0) END AS row_count
+FROM grid g
+LEFT JOIN per_window p ON p.wa = g.window_start
+LEFT JOIN kept kc ON kc.window_id = strftime(g.window_start, '%Y%m%dT%H%M%S')"""
+
+UNCLASSIFIED_PREFIXES = "WITH " + _K + """
+SELECT left(data.base58, 5) AS data_prefix, any_value(itype) AS instruction_type,
+       count(*) AS instruction_rows,
+       count(DISTINCT transaction.signature) AS distinct_transactions,
+       count(DISTINCT transaction.feePayer) AS fee_payers
+FROM landed
+WHERE transaction.success AND program.id = (SELECT pid FROM main_program) AND itype IN ('other', '')
+GROUP BY left(data.base58, 5)"""
+
+DAILY_CLASS_TOTALS = "WITH " + _L + """
+SELECT CAST(date_time AS DATE) AS date,
+       CASE WHEN instruction_type = 'ConsumeEvents' THEN 'ConsumeEvents' ELSE 'OtherEvents' END AS reward_class,
+       CAST(sum(coalesce(seconds_since_last_txn, 0)) AS BIGINT) AS total_time_overall,
+       count(DISTINCT keeper_address) AS keepers,
+       count(*) AS txn_rows,
+       count(*) FILTER (WHERE seconds_since_last_txn IS NULL) AS null_gaps,
+       sum(coalesce(seconds_since_last_txn, 0)) > 86400 AS over_day
+FROM lag GROUP BY 1, 2"""
+
 # Every statement keyed by the report it restates.
 BY_REPORT = {
     "keeper_transactions": KEEPER_TRANSACTIONS,
@@ -229,4 +301,9 @@ BY_REPORT = {
     "validated_fetches": VALIDATED_FETCHES,
     "completed_days": COMPLETED_DAYS,
     "classified_instructions": CLASSIFIED_INSTRUCTIONS,
+    "reward_rates_validated": REWARD_RATES_VALIDATED,
+    "fetch_retry_summary": FETCH_RETRY_SUMMARY,
+    "window_manifest": WINDOW_MANIFEST,
+    "unclassified_prefixes": UNCLASSIFIED_PREFIXES,
+    "daily_class_totals": DAILY_CLASS_TOTALS,
 }

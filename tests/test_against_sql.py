@@ -14,6 +14,11 @@ ALWAYS = {
     "validated_fetches": IR.validated_fetches,
     "completed_days": IR.completed_days,
     "classified_instructions": IR.classified_instructions,
+    "reward_rates_validated": RR.reward_rates_validated,
+    "fetch_retry_summary": IR.fetch_retry_summary,
+    "window_manifest": IR.window_manifest,
+    "unclassified_prefixes": IR.unclassified_prefixes,
+    "daily_class_totals": RR.daily_class_totals,
 }
 # These price days and so need a valid rate for every completed day.
 PRICED = {
