@@ -386,3 +386,87 @@ def run_legacy_import(spark: SparkSession, raw_root: str, table: str, manifest:
                        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("row_count")))
     W.append_manifest(entries, manifest)
     return read_ingested(spark, table, manifest)
+
+
+# --- daily rewards from the ingest table -----------------------------------------
+
+LOOKBACK_DAYS = (1, 7, 31, 366)
+
+
+def _window_days(spark: SparkSession, table: str) -> list[str]:
+    p, fs = W._hadoop_fs(spark, table)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName().split("=", 1)[1] for s in fs.listStatus(p)
+                  if s.isDirectory() and s.getPath().getName().startswith("window_date="))
+
+
+def _read_window_days(spark: SparkSession, table: str, days: list[str],
+                      manifest: str | None = None) -> DataFrame:
+    if not days:
+        return spark.createDataFrame([], INGEST_TABLE_SCHEMA)
+    rows = (spark.read.schema(INGEST_TABLE_SCHEMA).option("basePath", table)
+            .parquet(*[f"{table}/window_date={d}" for d in days]))
+    if manifest is None:
+        return rows
+    live = W.current_manifest(spark, manifest).where(F.col("row_count") > 0).select("window_id")
+    return rows.join(live, "window_id", "left_semi")
+
+
+def lag_seeds(spark: SparkSession, table: str, first_day: dt.date, types: list[str],
+              manifest: str | None = None) -> DataFrame:
+    """Each type's latest block time before ``first_day``, from the ingest table.
+
+    Only recent window days are read: the lookback widens (1, 7, 31, 366 days,
+    then everything) until every type in ``types`` has an earlier row or the
+    history is exhausted, so a daily run reads one or two days in the usual case.
+    """
+    from rewardloom.functions import columns as C
+
+    available = [d for d in _window_days(spark, table) if d <= first_day.isoformat()]
+    t = F.date_trunc("second", C.parse_iso_second(F.col("block_timestamp_iso8601")))
+    found = None
+    for span in LOOKBACK_DAYS + (None,):
+        lo = None if span is None else (first_day - dt.timedelta(days=span)).isoformat()
+        days = [d for d in available if lo is None or d >= lo]
+        found = (_read_window_days(spark, table, days, manifest)
+                 .where((F.col("date") < F.lit(first_day)) & F.col("instruction_type").isin(*types))
+                 .groupBy("instruction_type").agg(F.max(t).alias("last_time")))
+        seeded = {r.instruction_type for r in found.collect()}
+        if seeded >= set(types) or span is None or len(days) == len(available):
+            break
+    return found
+
+
+def daily_rewards_from_ingest(spark: SparkSession, table: str, rates: DataFrame, day,
+                              manifest: str | None = None) -> DataFrame:
+    """One day's rewards from the window-partitioned ingest table, reading only the
+    day (and the previous day's last window, which holds midnight rows) plus the
+    small lookback that seeds each type's first gap. Equal to pricing the day
+    after a lag over all history. With ``manifest``, windows whose newest entry
+    counts no rows are hidden."""
+    from rewardloom.operators import attribution
+    from rewardloom.streaming.ingest import lag_after_seeds
+
+    day = dt.date.fromisoformat(str(day))
+    days = [d for d in _window_days(spark, table)
+            if (day - dt.timedelta(days=1)).isoformat() <= d <= day.isoformat()]
+    rows = _read_window_days(spark, table, days, manifest).where(F.col("date") == F.lit(day))
+    types = [r.instruction_type for r in rows.select("instruction_type").distinct().collect()]
+    if not types:
+        return rew.price_shares(attribution.daily_shares(attribution.txn_time_lag(rows)), rates)
+    seeds = lag_seeds(spark, table, day, types, manifest)
+    shares = attribution.daily_shares(lag_after_seeds(rows, seeds))
+    return rew.price_shares(shares, rates, strict=True)
+
+
+def run_daily_rewards_from_ingest(spark: SparkSession, ingest_table: str, rates: DataFrame,
+                                  table: str, dated: str, day=None,
+                                  manifest: str | None = None) -> DataFrame:
+    """The production daily job: price ``day`` (default yesterday, UTC) from the
+    ingest table and publish it to the rewards table and the dated folder."""
+    day = day or yesterday_utc()
+    rewards = daily_rewards_from_ingest(spark, ingest_table, rates, day, manifest)
+    days = spark.range(1).select(F.lit(day).cast("date").alias("date"))
+    publish_daily_rewards(rewards, table, dated, days)
+    return _read_rewards(spark, table).where(F.col("date") == F.lit(day).cast("date"))

@@ -81,3 +81,16 @@ def test_totals_backfill_never_decreases(spark):
         prev = by_keeper.get(r.keeper_address)
         assert prev is None or r.total_keeper_reward >= prev - 1e-9
         by_keeper[r.keeper_address] = r.total_keeper_reward
+
+
+def test_daily_rewards_from_ingest_table_equal_full_history_lag(spark):
+    root = data_dir("sf0.01")
+    data = KeeperData(spark, root)
+    out = fresh_folder(spark, "test-daily-ingest")
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2026, 3, 29, tzinfo=dt.timezone.utc)
+    jobs.run_ingest_backfill(data, start, end, f"{out}/i", f"{out}/m")
+    for day in (dt.date(2026, 3, 13), dt.date(2026, 3, 18), dt.date(2026, 3, 1)):
+        got = jobs.run_daily_rewards_from_ingest(spark, f"{out}/i", data.rates, f"{out}/r", f"{out}/d", day,
+                                                 manifest=f"{out}/m")
+        assert spark_rows(got) == spark_rows(RR.daily_rewards(spark, root, day)), day
