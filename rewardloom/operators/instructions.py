@@ -75,12 +75,13 @@ def window_filter(flat: DataFrame, after: dt.datetime, till: dt.datetime) -> Dat
             .where((F.col("block_time") > F.lit(after)) & (F.col("block_time") <= F.lit(till))))
 
 
-def assign_windows(flat: DataFrame, fetches: DataFrame, cfg: RewardConfig = DEFAULT) -> DataFrame:
+def assign_windows(flat: DataFrame, fetches: DataFrame, cfg: RewardConfig = DEFAULT,
+                   side_rows: int | None = None) -> DataFrame:
     """Give each row the ingest window holding its block time, and say whether that
     is the window its response was requested for (NULL for an unknown fetch)."""
     f = validate_fetches(fetches).select("fetch_id", F.col("window_after").alias("_fetch_after"))
     rows = with_block_time(flat).withColumn("window_start", C.window_start(F.col("block_time"), cfg))
-    return (rows.join(bounded_broadcast(f), "fetch_id", "left")
+    return (rows.join(bounded_broadcast(f, side_rows), "fetch_id", "left")
             .select("fetch_id", "transaction_signature", "block_time", "window_start",
                     C.window_end(F.col("window_start"), cfg).alias("window_end"),
                     C.window_id(F.col("window_start")).alias("window_id"),
@@ -104,13 +105,13 @@ def classify_instructions(flat: DataFrame, cfg: RewardConfig = DEFAULT) -> DataF
         "fetch_id", "transaction_signature", "data_prefix", "instruction_type", "is_keeper_type")
 
 
-def _with_fetch_checks(flat: DataFrame, fetches: DataFrame) -> DataFrame:
+def _with_fetch_checks(flat: DataFrame, fetches: DataFrame, side_rows: int | None = None) -> DataFrame:
     f = (validate_fetches(fetches, full=True)
          .select("fetch_id", F.col("window_after").alias("_after"),
                  F.col("window_till").alias("_till"), F.col("good").alias("_good"),
                  F.col("is_latest_good").alias("_latest"),
                  F.lit(True).alias("_known")))
-    return with_block_time(flat).join(bounded_broadcast(f), "fetch_id", "left")
+    return with_block_time(flat).join(bounded_broadcast(f, side_rows), "fetch_id", "left")
 
 
 def quarantine_reason() -> F.Column:
@@ -123,12 +124,15 @@ def quarantine_reason() -> F.Column:
             .when(~F.coalesce(inside, F.lit(False)), F.lit("outside_window")))
 
 
-def with_landing(flat: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add ``block_time`` and ``reason`` (NULL when the row lands) to every row."""
-    return _with_fetch_checks(flat, fetches).withColumn("reason", quarantine_reason())
+def with_landing(flat: DataFrame, fetches: DataFrame, side_rows: int | None = None) -> DataFrame:
+    """Add ``block_time`` and ``reason`` (NULL when the row lands) to every row.
 
+    ``side_rows`` (here and below) is a known upper bound on the request-log side
+    of the join, which saves counting it before the broadcast."""
+    return _with_fetch_checks(flat, fetches, side_rows).withColumn("reason", quarantine_reason())
 
-def land(flat: DataFrame, fetches: DataFrame) -> DataFrame:
+
+def land(flat: DataFrame, fetches: DataFrame, side_rows: int | None = None) -> DataFrame:
     """Rows of each window's latest good response that lie inside that window.
 
     The request-log side has one row per window; it is broadcast after a row-count
@@ -137,22 +141,22 @@ def land(flat: DataFrame, fetches: DataFrame) -> DataFrame:
     good = (validate_fetches(fetches, full=True).where(F.col("is_latest_good"))
             .select("fetch_id", F.col("window_after").alias("_after"),
                     F.col("window_till").alias("_till")))
-    return (with_block_time(flat).join(bounded_broadcast(good), "fetch_id")
+    return (with_block_time(flat).join(bounded_broadcast(good, side_rows), "fetch_id")
             .where((F.col("block_time") > F.col("_after")) & (F.col("block_time") <= F.col("_till")))
             .drop("_after", "_till"))
 
 
-def land_from(flat: DataFrame, chosen_fetches: DataFrame) -> DataFrame:
+def land_from(flat: DataFrame, chosen_fetches: DataFrame, side_rows: int | None = None) -> DataFrame:
     """Rows of the given responses (``fetch_id``, ``window_after``, ``window_till``)
     that lie inside their window."""
     chosen = chosen_fetches.select("fetch_id", F.col("window_after").alias("_after"),
                                    F.col("window_till").alias("_till"))
-    return (with_block_time(flat).join(bounded_broadcast(chosen), "fetch_id")
+    return (with_block_time(flat).join(bounded_broadcast(chosen, side_rows), "fetch_id")
             .where((F.col("block_time") > F.col("_after")) & (F.col("block_time") <= F.col("_till")))
             .drop("_after", "_till"))
 
 
-def quarantine_instructions(flat: DataFrame, fetches: DataFrame) -> DataFrame:
+def quarantine_instructions(flat: DataFrame, fetches: DataFrame, side_rows: int | None = None) -> DataFrame:
     """Rows that cannot land, each with the first reason it fails."""
-    return (with_landing(flat, fetches).where(F.col("reason").isNotNull())
+    return (with_landing(flat, fetches, side_rows).where(F.col("reason").isNotNull())
             .select("fetch_id", "transaction_signature", "block_timestamp_iso8601", "reason"))

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(side: DataFrame, known_rows: int | None = None,
+                      max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``side`` for broadcast after checking it has at most ``max_rows`` rows.
 
-    Above the bound the side is returned unmarked and the planner falls back to a
-    shuffle join. The check counts only the small side, so the large side of the
-    join is never shuffled because of a pessimistic size estimate.
+    ``known_rows`` is an upper bound already known to the caller (such as the
+    row count of the table the side is derived from); without it the side is
+    counted. Above the bound the side is returned unmarked and the planner falls
+    back to a shuffle join. Only the small side is ever counted, so the large side
+    of the join is never shuffled because of a pessimistic size estimate.
     """
-    n = side.count()
+    n = side.count() if known_rows is None else known_rows
     return F.broadcast(side) if n <= max_rows else side

@@ -50,9 +50,10 @@ def keeper_transactions(landed: DataFrame, program_id: str, *, dedup: bool = Tru
 
 
 def ingest_funnel_counts(flat: DataFrame, fetches: DataFrame, program_id: str,
-                         k: DataFrame, cfg: RewardConfig = DEFAULT) -> DataFrame:
+                         k: DataFrame, cfg: RewardConfig = DEFAULT,
+                         side_rows: int | None = None) -> DataFrame:
     """Per UTC day of block time: rows surviving each ingest stage."""
-    rows = I.classify(I.with_landing(flat, fetches), cfg)
+    rows = I.classify(I.with_landing(flat, fetches, side_rows), cfg)
     landed = F.col("reason").isNull()
     prog = landed & F.coalesce(F.col("transaction_success"), F.lit(False)) \
         & (F.col("program_id") == F.lit(program_id))

@@ -3,8 +3,10 @@
     instructions + fetches -> flat -> landed -> K (keeper transactions)
     K -> L (time lag) -> daily shares -> R (daily rewards of completed days)
 
-Nothing here runs a Spark job except the two scalar look-ups (the default
-program id and the latest landed day), which each read one column.
+Nothing here runs a Spark job except three small scalar look-ups, each done at
+most once per instance: the request-log row count (the broadcast bound of every
+join against the log), the two latest landed days, and the default program id,
+which is also remembered per version of the instruction files.
 """
 
 from __future__ import annotations
@@ -32,6 +34,16 @@ BACKFILL_START = dt.datetime(2026, 3, 12, 0, 0, tzinfo=UTC)
 BACKFILL_END = dt.datetime(2026, 3, 15, 0, 0, tzinfo=UTC)
 
 
+_PROGRAM_IDS: dict[tuple, str] = {}
+
+
+def _files_version(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    summary = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p)
+    return (path, summary.getLength(), summary.getFileCount())
+
+
 def yesterday_utc() -> dt.date:
     """The day before today on the UTC calendar (never the host's local clock)."""
     return dt.datetime.now(UTC).date() - dt.timedelta(days=1)
@@ -70,7 +82,17 @@ class KeeperData:
 
     @cached_property
     def program_id(self) -> str:
-        return self._program_id or ins.main_program_id(self.instructions)
+        if self._program_id:
+            return self._program_id
+        key = _files_version(self.spark, tables.table_path(self.root, "instructions"))
+        if key not in _PROGRAM_IDS:
+            _PROGRAM_IDS[key] = ins.main_program_id(self.instructions)
+        return _PROGRAM_IDS[key]
+
+    @cached_property
+    def fetch_rows(self) -> int:
+        """Rows of the request log: an upper bound of every side derived from it."""
+        return self.fetches.count()
 
     @cached_property
     def flat(self) -> DataFrame:
@@ -78,7 +100,7 @@ class KeeperData:
 
     @cached_property
     def landed(self) -> DataFrame:
-        return ins.land(self.flat, self.fetches)
+        return ins.land(self.flat, self.fetches, self.fetch_rows)
 
     @cached_property
     def k(self) -> DataFrame:
@@ -88,9 +110,20 @@ class KeeperData:
     def lag(self) -> DataFrame:
         return attribution.txn_time_lag(self.k)
 
+    @cached_property
+    def _latest_days(self) -> tuple:
+        """The latest landed day and the latest completed day (the one before it)."""
+        top = (fetch_ops.landed_days(self.fetches).orderBy(F.desc("date")).limit(2).collect())
+        days = [r.date for r in top] + [None, None]
+        return days[0], days[1]
+
     @cached_property
     def completed_days(self) -> DataFrame:
-        return fetch_ops.completed_days(self.fetches)
+        latest = self._latest_days[0]
+        days = fetch_ops.landed_days(self.fetches)
+        if latest is None:
+            return days.where(F.lit(False))
+        return days.where(F.col("date") < F.lit(latest))
 
     def shares_of_completed_days(self, lag: DataFrame | None = None) -> DataFrame:
         shares = attribution.daily_shares(self.lag if lag is None else lag)
@@ -105,7 +138,7 @@ class KeeperData:
         return self.rewards()
 
     def latest_completed_day(self) -> dt.date | None:
-        return self.completed_days.agg(F.max("date")).first()[0]
+        return self._latest_days[1]
 
     def daily_rewards(self, day) -> DataFrame:
         shares = attribution.daily_time_share(self.lag, day).withColumn(

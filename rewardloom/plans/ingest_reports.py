@@ -59,7 +59,7 @@ def rows_in_window(spark: SparkSession, root: str, after: dt.datetime = INGEST_W
 def windowed_instructions(spark: SparkSession, root: str) -> DataFrame:
     """Every row with the ingest window holding its block time."""
     d = KeeperData(spark, root)
-    return ins.assign_windows(d.flat, d.fetches, d.cfg)
+    return ins.assign_windows(d.flat, d.fetches, d.cfg, d.fetch_rows)
 
 
 def classified_instructions(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def classified_instructions(spark: SparkSession, root: str) -> DataFrame:
 def quarantined_instructions(spark: SparkSession, root: str) -> DataFrame:
     """Rows that cannot land, with the first reason each fails."""
     d = KeeperData(spark, root)
-    return ins.quarantine_instructions(d.flat, d.fetches)
+    return ins.quarantine_instructions(d.flat, d.fetches, d.fetch_rows)
 
 
 def keeper_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ def keeper_transactions_with_repeats(spark: SparkSession, root: str) -> DataFram
 def ingest_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per day, the rows surviving each ingest stage."""
     d = KeeperData(spark, root)
-    return txn.ingest_funnel_counts(d.flat, d.fetches, d.program_id, d.k, d.cfg)
+    return txn.ingest_funnel_counts(d.flat, d.fetches, d.program_id, d.k, d.cfg, d.fetch_rows)
 
 
 def unclassified_prefixes(spark: SparkSession, root: str) -> DataFrame:

@@ -202,7 +202,7 @@ def _window_date(col: str = "window_id") -> F.Column:
 
 
 def land_windows(data: KeeperData, chosen: DataFrame, windows: DataFrame, table: str,
-                 manifest: str, flat: DataFrame | None = None) -> None:
+                 manifest: str, flat: DataFrame | None = None, side_rows: int | None = None) -> None:
     """Land the chosen responses of ``windows`` into the ingest table.
 
     ``chosen`` holds one good response per window (``fetch_id``, ``window_after``,
@@ -215,7 +215,7 @@ def land_windows(data: KeeperData, chosen: DataFrame, windows: DataFrame, table:
     chosen = chosen.join(windows.select(F.col("window_start").alias("window_after")),
                          "window_after", "left_semi")
     flat = data.flat if flat is None else flat
-    k = txn.keeper_transactions(ins.land_from(flat, chosen), data.program_id, cfg=data.cfg)
+    k = txn.keeper_transactions(ins.land_from(flat, chosen, side_rows), data.program_id, cfg=data.cfg)
     W.write_partitions(k.withColumn("window_date", _window_date()), table,
                        ["window_date", "window_id"])
     ids = windows.select("window_id")
@@ -272,7 +272,8 @@ def run_ingest_backfill(data: KeeperData, start: dt.datetime, end: dt.datetime,
                         manifest: str) -> DataFrame:
     """Land every window of ``[start, end)`` from its latest good response in one job."""
     windows = fetch_ops.window_grid_between(data.spark, start, end, data.cfg)
-    land_windows(data, fetch_ops.latest_good_fetches(data.fetches), windows, table, manifest)
+    land_windows(data, fetch_ops.latest_good_fetches(data.fetches), windows, table, manifest,
+                 side_rows=data.fetch_rows)
     lo, hi = start.strftime("%Y%m%dT%H%M%S"), end.strftime("%Y%m%dT%H%M%S")
     return read_ingested(data.spark, table, manifest).where(
         (F.col("window_id") >= lo) & (F.col("window_id") < hi))
@@ -298,7 +299,8 @@ def merge_refetched_windows(spark: SparkSession, root: str) -> DataFrame:
         chosen = good.where(F.col("good_rank") == rank).select("fetch_id", "window_after", "window_till")
         merged = windows.join(chosen.select(F.col("window_after").alias("window_start")),
                               "window_start", "left_semi")
-        land_windows(data, chosen, merged if rank > 1 else windows, table, manifest)
+        land_windows(data, chosen, merged if rank > 1 else windows, table, manifest,
+                     side_rows=data.fetch_rows)
     return read_ingested(spark, table, manifest)
 
 

@@ -78,7 +78,7 @@ def rewards_restatement(spark: SparkSession, root: str) -> DataFrame:
     from rewardloom.operators import instructions as ins, transactions as txn
 
     d = KeeperData(spark, root)
-    first_landed = ins.land_from(d.flat, fetch_ops.first_good_fetches(d.fetches))
+    first_landed = ins.land_from(d.flat, fetch_ops.first_good_fetches(d.fetches), d.fetch_rows)
     old_k = txn.keeper_transactions(first_landed, d.program_id, cfg=d.cfg)
     old = d.rewards(strict=False, lag=attribution.txn_time_lag(old_k))
     return rew.rewards_restatement(old, d.rewards(strict=False))

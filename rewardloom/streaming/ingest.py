@@ -148,7 +148,7 @@ class IngestBatch:
         ids = [r.fetch_id for r in fetched]
         touched = sorted({r.window_after.strftime("%Y%m%dT%H%M%S") for r in fetched})
         arrived_at = batch.agg(F.max("requested_at")).first()[0]
-        rows = ins.land_from(self.responses.where(F.col("fetch_id").isin(ids)), good)
+        rows = ins.land_from(self.responses.where(F.col("fetch_id").isin(ids)), good, len(fetched))
         new = (txn.keeper_rows(rows, self.program_id, self.cfg)
                .withColumn("window_date", _window_date())
                .select(*[f.name for f in INGEST_TABLE_SCHEMA.fields]))
