@@ -152,3 +152,25 @@ def rewards_restatement(old: DataFrame, new: DataFrame, tolerance: float = 1e-9)
     return (both.where(differs)
             .select(*key, "old_reward", "new_reward",
                     (F.col("new_reward") - F.col("old_reward")).alias("delta")))
+
+
+def share_concentration(rewards: DataFrame) -> DataFrame:
+    """Per day and reward class: how concentrated the credited time is.
+
+    ``top_keeper`` holds the largest share (ties go to the smaller address),
+    ``hhi`` is the sum of squared shares (1 when one keeper holds everything) and
+    ``effective_keepers`` its inverse. Rows with a NULL share (a class whose day
+    total is 0) are left out. Grouped per day and class with map-side partial
+    aggregation, so no keeper's rows gather in one task.
+    """
+    shared = rewards.where(F.col("pct_of_time").isNotNull())
+    return (shared.groupBy("date", F.col("instruction_type").alias("reward_class"))
+            .agg(F.count(F.lit(1)).alias("keepers"),
+                 F.max("pct_of_time").alias("top_share"),
+                 F.min_by("keeper_address", F.struct(-F.col("pct_of_time"), F.col("keeper_address")))
+                 .alias("top_keeper"),
+                 F.sum(F.col("pct_of_time") * F.col("pct_of_time")).alias("hhi"))
+            .withColumn("effective_keepers",
+                        F.when(F.col("hhi") > 0, F.lit(1.0) / F.col("hhi")))
+            .select("date", "reward_class", "keepers", "top_keeper", "top_share", "hhi",
+                    "effective_keepers"))

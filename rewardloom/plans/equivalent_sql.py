@@ -287,6 +287,16 @@ SELECT CAST(date_time AS DATE) AS date,
        sum(coalesce(seconds_since_last_txn, 0)) > 86400 AS over_day
 FROM lag GROUP BY 1, 2"""
 
+KEEPER_SHARE_CONCENTRATION = "WITH " + _R + """
+SELECT date, instruction_type AS reward_class, count(*) AS keepers,
+       first(keeper_address ORDER BY pct_of_time DESC, keeper_address) AS top_keeper,
+       max(pct_of_time) AS top_share,
+       sum(pct_of_time * pct_of_time) AS hhi,
+       CASE WHEN sum(pct_of_time * pct_of_time) > 0 THEN 1.0 / sum(pct_of_time * pct_of_time) END
+           AS effective_keepers
+FROM r WHERE pct_of_time IS NOT NULL
+GROUP BY 1, 2"""
+
 # Every statement keyed by the report it restates.
 BY_REPORT = {
     "keeper_transactions": KEEPER_TRANSACTIONS,
@@ -306,4 +316,5 @@ BY_REPORT = {
     "window_manifest": WINDOW_MANIFEST,
     "unclassified_prefixes": UNCLASSIFIED_PREFIXES,
     "daily_class_totals": DAILY_CLASS_TOTALS,
+    "keeper_share_concentration": KEEPER_SHARE_CONCENTRATION,
 }

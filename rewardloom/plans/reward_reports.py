@@ -143,3 +143,9 @@ def stats_report(spark: SparkSession, root: str) -> DataFrame:
     """A formatted reply with 22 statistics to every stats lookup of a known wallet."""
     d = KeeperData(spark, root)
     return reports.stats_report(d.wallet_queries, _current_stats(d))
+
+
+def keeper_share_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per completed day and class: top keeper, its share, Herfindahl index and
+    effective number of keepers."""
+    return rew.share_concentration(KeeperData(spark, root).r)

@@ -27,6 +27,7 @@ PRICED = {
     "total_rewards_as_of": RR.total_rewards_as_of,
     "keeper_reward_stats": RR.keeper_reward_stats,
     "keeper_stats": RR.keeper_stats,
+    "keeper_share_concentration": RR.keeper_share_concentration,
 }
 
 
