@@ -48,11 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach. Only when it
-    is unset, as in a local session, a folder is made and registered for it.
+    is unset in a local session, a folder is made and registered for it; on a cluster
+    that is an error, since executors would write to their own disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="rewardloom-ckpt-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():
