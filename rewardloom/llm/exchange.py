@@ -8,7 +8,7 @@ document therefore costs one entry per block, and no task sees a key's occurrenc
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 MESSAGE = "block int, range int, keys binary, weights binary"
 ANSWER = "block int, range int, answers binary"
+SUMMARY = -1
 SMALLEST_BLOCK, LARGEST_BLOCK = 8 << 20, 64 << 20
 
 
@@ -70,11 +71,13 @@ def packed(block: int, keys: np.ndarray, ranges: int, weights: np.ndarray | None
     })
 
 
-def answered(messages: DataFrame, answer: Callable[..., np.ndarray]) -> DataFrame:
+def answered(messages: DataFrame, answer: Callable[..., np.ndarray],
+             summary: Callable[..., bytes] | None = None) -> DataFrame:
     """One row of answers per message.
 
     ``answer(keys, blocks, weights)`` gets the concatenated entries of one key range,
-    ordered by block, and returns an array with one value per entry.
+    ordered by block, and returns an array with one value per entry. ``summary`` gets the
+    same, and what it returns is added as an answer to the block :data:`SUMMARY`.
     """
 
     def answer_range(table: pa.Table) -> pa.Table:
@@ -84,9 +87,14 @@ def answered(messages: DataFrame, answer: Callable[..., np.ndarray]) -> DataFram
         blocks = np.repeat(table.column("block").to_numpy(), sizes)
         weights = np.frombuffer(b"".join(table.column("weights").to_pylist()), np.uint32)
         values = answer(np.concatenate(parts), blocks, weights)
-        cuts = np.split(values, np.cumsum(sizes)[:-1])
-        return pa.table({"block": table.column("block"), "range": table.column("range"),
-                         "answers": pa.array([c.tobytes() for c in cuts], pa.binary())})
+        cuts = [c.tobytes() for c in np.split(values, np.cumsum(sizes)[:-1])]
+        found = pa.table({"block": table.column("block"), "range": table.column("range"),
+                          "answers": pa.array(cuts, pa.binary())})
+        if summary is None:
+            return found
+        total = {"block": [SUMMARY], "range": [table.column("range")[0].as_py()],
+                 "answers": [summary(np.concatenate(parts), blocks, weights)]}
+        return pa.concat_tables([found, pa.table(total, schema=found.schema)])
 
     return messages.groupBy("range").applyInArrow(answer_range, ANSWER)
 
@@ -94,23 +102,3 @@ def answered(messages: DataFrame, answer: Callable[..., np.ndarray]) -> DataFram
 def received(answers: pa.Table, dtype: type) -> np.ndarray:
     """A block's answers, aligned with the sorted distinct keys that it sent."""
     return np.frombuffer(b"".join(answers.sort_by("range").column("answers").to_pylist()), dtype)
-
-
-def with_answers(docs: DataFrame, answers: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table],
-                 schema: str) -> DataFrame:
-    """``function(documents, answers)`` for each block that has documents."""
-
-    def one_block(documents: pa.Table, own: pa.Table) -> pa.Table:
-        return function(documents, own)
-
-    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(one_block, schema)
-
-
-def seen_in(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
-    """Positions of ``keys`` in ``sorted_keys``, which holds them all."""
-    return np.searchsorted(sorted_keys, keys)
-
-
-def batches(rows: Iterator[pa.RecordBatch], function: Callable[[pa.RecordBatch], pa.RecordBatch]):
-    """Apply ``function`` to each batch that has rows."""
-    return (function(b) for b in rows if b.num_rows)

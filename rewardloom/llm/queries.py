@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardloom.llm import decontamination, language_id, packing, quality, token_files, toxicity
+from rewardloom.llm import decontamination, interpolated_lm, language_id, packing, quality, substring_dedup, token_files, toxicity
 from rewardloom.llm.labelled import fold
 from rewardloom.session import fresh_folder
 
@@ -68,7 +68,17 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    raise NotImplementedError
+    """What is left of every text without windows of 20 words that stand earlier in the corpus."""
+    found = substring_dedup.remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("document.doc_id", "n_words", "n_removed",
+                        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
-text_log_probabilities = similar_vectors = near_copies = repeated_passages
+def text_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Every text's log probability, by a model of six folds of seven."""
+    scored = interpolated_lm.score_texts(table(spark, root, "documents"), fold(7) != 2)
+    return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+similar_vectors = near_copies = repeated_passages
