@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardloom.llm import decontamination, interpolated_lm, language_id, packing, quality, substring_dedup, token_files, toxicity
+from rewardloom.llm import decontamination, embedding_dedup, interpolated_lm, language_id, ngram_join, packing, quality, substring_dedup, token_files, toxicity
 from rewardloom.llm.labelled import fold
 from rewardloom.session import fresh_folder
 
@@ -81,4 +81,11 @@ def text_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
                          "base_score", "score")
 
 
-similar_vectors = near_copies = repeated_passages
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their 4-word shingles."""
+    return ngram_join.link_similar(table(spark, root, "documents"), width=4, percent=85)
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of 0.93 or more."""
+    return embedding_dedup.link_vectors(table(spark, root, "embeddings"))
