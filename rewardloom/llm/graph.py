@@ -29,7 +29,7 @@ def tiles(rows: DataFrame, group: str, item: str, largest: int) -> DataFrame:
     """
     sizes = rows.groupBy(group).count().where("count > 1")
     chunks = F.when(F.col("count") <= largest, 1).otherwise(F.ceil(F.sqrt("count") / 2)).cast("int")
-    dealt = rows.join(sizes, group).withColumn("chunk", F.pmod(F.xxhash64(item), chunks))
+    dealt = rows.join(sizes, group).withColumn("chunk", F.pmod(F.xxhash64(item), chunks)).repartition(group, "chunk")
     columns = [c for c in rows.columns if c != group]
     packed = dealt.groupBy(group, "chunk", (chunks > 1).alias("split")).agg(
         F.collect_list(F.struct(*columns)).alias("rows"))

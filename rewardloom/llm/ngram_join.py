@@ -151,7 +151,10 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     posts = (classes.where("shingles IS NOT NULL").select("node", band.alias("band"), F.explode("prefix").alias("gram"))
              .select("node", "gram", F.explode(F.array("band", F.col("band") + 1)).alias("band")))
     leaders = posts.groupBy("gram", "band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    meeting = components(posts.join(leaders, ["gram", "band"]).where("node != b").select(F.col("node").alias("a"), "b"))
+    # A document and all its leaders hang together through the smallest of them.
+    met = posts.join(leaders, ["gram", "band"]).groupBy("node").agg(F.collect_set("b").alias("leaders"))
+    meeting = components(met.select(F.array_min("leaders").alias("b"),
+                                    F.explode(F.array_union("leaders", F.array("node"))).alias("a")).distinct())
 
     members = (classes.where("shingles IS NOT NULL").select("node", "shingles").join(meeting, "node")
                .select(F.col("component").alias("meeting"), "node", "shingles"))
