@@ -55,11 +55,6 @@ class RewardConfig:
     window_seconds: int = 600
     # Fee paid per confirmed transaction, in SOL.
     fee_per_transaction: float = 0.000005
-    # Retry budget of one window fetch.
-    max_fetch_tries: int = 10
-    # Width in seconds of the time buckets the lag is computed in. Smaller buckets
-    # give more parallelism for the sort; the result does not depend on it.
-    lag_bucket_seconds: int = 3600
 
 
 DEFAULT = RewardConfig()

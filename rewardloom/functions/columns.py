@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from rewardloom.config import CONSUME_CLASS, DEFAULT, OTHER_CLASS, UNKNOWN_TYPE, RewardConfig
 
 # Block and window times arrive as text in exactly this shape.
-ISO_SECOND_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+ISO_SECOND_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 WINDOW_ID_FORMAT = "yyyyMMdd'T'HHmmss"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_iso_second(text: Column) -> Column:

@@ -79,8 +79,8 @@ def rewards_report(queries: DataFrame, totals_snapshot: DataFrame) -> DataFrame:
     return (rows.select("query_id", "address", reward_text.alias("reward_text"),
                         as_of_text.alias("as_of_text"))
             .withColumn("message",
-                        F.format_string("Your wallet has earned %s tokens as of %s",
-                                        F.col("reward_text"), F.col("as_of_text"))))
+                        F.format_string("Total rewards up to %s: %s tokens",
+                                        F.col("as_of_text"), F.col("reward_text"))))
 
 
 def stats_report(queries: DataFrame, stats_snapshot: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rewardloom import schemas
 from rewardloom.config import CONSUME_CLASS, DEFAULT, OTHER_CLASS, RewardConfig
+from rewardloom.session import fresh_folder
 
 
 def transaction_counts(rows: DataFrame, cfg: RewardConfig = DEFAULT) -> DataFrame:
@@ -68,11 +69,14 @@ def ordinal_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     A window with no partition would sort everything in one task. Here rows are
     range-partitioned by the order and ranked within their partition; each
     partition's offset is the count of rows in the partitions before it, taken
-    from a table with one row per partition.
+    from a table with one row per partition. Range partitioning samples its input and
+    may cut it differently each time, so rows and offsets come from one stored copy.
     """
     part = "_rank_part"
-    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn(part, F.spark_partition_id()))
+    ranged = df.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
+    path = fresh_folder(df.sparkSession, "rank")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(part).orderBy(*order)))
     sizes = local.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

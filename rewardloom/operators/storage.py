@@ -19,10 +19,17 @@ from rewardloom.functions import columns as C
 from rewardloom.operators.fetches import validate_fetches, window_grid
 
 _ISO = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z"
-WINDOW_OBJECT_PATTERN = rf"^raw/(\d{{4}}-\d{{2}}-\d{{2}})/({_ISO})-({_ISO})\.parquet$"
+WINDOW_OBJECT_PATTERN = rf"^raw/(\d{{4}}-\d{{2}}-\d{{2}})/({_ISO})-({_ISO})\.parquet\z"
 DAY_FOLDER_PATTERN = r"^raw/(\d{4}-\d{2}-\d{2})/"
 
 
+def _names_a_window() -> F.Column:
+    """Whether ``name`` has the form of a window file and real dates in it."""
+    part = lambda i: F.regexp_extract("name", WINDOW_OBJECT_PATTERN, i)
+    return (F.col("name").rlike(WINDOW_OBJECT_PATTERN) & C.parse_day(part(1)).isNotNull()
+            & C.parse_iso_second(part(2)).isNotNull() & C.parse_iso_second(part(3)).isNotNull())
+
+
 def raw_object_windows(objects: DataFrame, cfg: RewardConfig = DEFAULT) -> DataFrame:
     """Window files of the bucket: day folder and window bounds parsed from the name."""
     name = F.col("name")
@@ -32,8 +39,7 @@ def raw_object_windows(objects: DataFrame, cfg: RewardConfig = DEFAULT) -> DataF
         C.parse_iso_second(F.regexp_extract(name, WINDOW_OBJECT_PATTERN, 2)).alias("window_after"),
         C.parse_iso_second(F.regexp_extract(name, WINDOW_OBJECT_PATTERN, 3)).alias("window_till"),
         "size_bytes", "updated")
-    parsed = parsed.where(F.col("folder_day").isNotNull() & F.col("window_after").isNotNull()
-                          & F.col("window_till").isNotNull())
+    parsed = parsed.where(_names_a_window())
     consistent = ((F.col("folder_day") == F.to_date("window_after"))
                   & (F.col("window_till") == C.window_end(F.col("window_after"), cfg)))
     return parsed.select("name", "folder_day", "window_after", "window_till",
@@ -49,7 +55,7 @@ def raw_day_listing(objects: DataFrame) -> DataFrame:
             .withColumn("folder_day", C.parse_day(day_text))
             .where(F.col("folder_day").isNotNull())
             .withColumn("_marker", name == F.concat(F.lit("raw/"), day_text, F.lit("/")))
-            .withColumn("_window", name.rlike(WINDOW_OBJECT_PATTERN)))
+            .withColumn("_window", _names_a_window()))
     member = ~F.col("_marker")
     return (rows.groupBy("folder_day")
             .agg(F.count_if(member).alias("objects"),

@@ -141,56 +141,6 @@ TOTAL_REWARDS_AS_OF_DAY = "WITH " + _R + """
 SELECT DATE '2026-03-20' AS as_of_date, keeper_address, sum(daily_keeper_reward) AS total_keeper_reward
 FROM r WHERE date <= DATE '2026-03-20' GROUP BY keeper_address"""
 
-_COUNTS_SELECT = """
-SELECT keeper_address,
-       count(DISTINCT transaction_id) AS total_transactions_confirmed,
-       count(DISTINCT CASE WHEN instruction_type = 'CachePerpMarkets' THEN transaction_id END) AS CachePerpMarkets_txns,
-       count(DISTINCT CASE WHEN instruction_type = 'CachePrices' THEN transaction_id END) AS CachePrices_txns,
-       count(DISTINCT CASE WHEN instruction_type = 'CacheRootBanks' THEN transaction_id END) AS CacheRootBanks_txns,
-       count(DISTINCT CASE WHEN instruction_type = 'UpdateRootBank' THEN transaction_id END) AS UpdateRootBank_txns,
-       count(DISTINCT CASE WHEN instruction_type = 'UpdateFunding' THEN transaction_id END) AS UpdateFunding_txns,
-       count(DISTINCT CASE WHEN instruction_type = 'ConsumeEvents' THEN transaction_id END) AS ConsumeEvents_txns,
-       count(DISTINCT transaction_id) * 0.000005::DOUBLE AS total_sol_burn
-FROM lag WHERE CAST(date_time AS DATE) <= DATE '2026-03-20'
-GROUP BY keeper_address"""
-
-KEEPER_TXN_COUNTS_AS_OF_DAY = "WITH " + _L + _COUNTS_SELECT
-
-_REWARD_STATS_SELECT = """
-SELECT keeper_address,
-  min(date) AS first_keeper_day,
-  count(DISTINCT date) AS number_of_days_keeping,
-  avg(CASE WHEN instruction_type = 'ConsumeEvents' THEN daily_keeper_reward END) AS avg_daily_consume_events_reward,
-  avg(CASE WHEN instruction_type = 'OtherEvents' THEN daily_keeper_reward END) AS avg_daily_other_events_reward,
-  max(CASE WHEN instruction_type = 'ConsumeEvents' THEN daily_keeper_reward END) AS best_consume_events_reward,
-  max(CASE WHEN instruction_type = 'OtherEvents' THEN daily_keeper_reward END) AS best_other_events_reward,
-  min(CASE WHEN instruction_type = 'ConsumeEvents' THEN daily_keeper_reward END) AS worst_consume_events_reward,
-  min(CASE WHEN instruction_type = 'OtherEvents' THEN daily_keeper_reward END) AS worst_other_events_reward,
-  avg(CASE WHEN instruction_type = 'ConsumeEvents' THEN pct_of_time END) AS avg_daily_consume_events_pct_of_time,
-  avg(CASE WHEN instruction_type = 'OtherEvents' THEN pct_of_time END) AS avg_daily_other_events_pct_of_time,
-  max(CASE WHEN instruction_type = 'ConsumeEvents' THEN pct_of_time END) AS best_consume_events_pct_of_time,
-  max(CASE WHEN instruction_type = 'OtherEvents' THEN pct_of_time END) AS best_other_events_pct_of_time,
-  min(CASE WHEN instruction_type = 'ConsumeEvents' THEN pct_of_time END) AS worst_consume_events_pct_of_time,
-  min(CASE WHEN instruction_type = 'OtherEvents' THEN pct_of_time END) AS worst_other_events_pct_of_time
-FROM r WHERE date <= DATE '2026-03-20' GROUP BY keeper_address"""
-
-KEEPER_REWARD_STATS_AS_OF_DAY = "WITH " + _R + _REWARD_STATS_SELECT
-
-KEEPER_STATS_AS_OF_DAY = "WITH " + _R + """,
-counts AS (""" + _COUNTS_SELECT + """),
-stats AS (""" + _REWARD_STATS_SELECT + """)
-SELECT c.keeper_address, s.first_keeper_day, s.number_of_days_keeping,
-  s.avg_daily_consume_events_reward, s.avg_daily_other_events_reward,
-  s.best_consume_events_reward, s.best_other_events_reward,
-  s.worst_consume_events_reward, s.worst_other_events_reward,
-  s.avg_daily_consume_events_pct_of_time, s.avg_daily_other_events_pct_of_time,
-  s.best_consume_events_pct_of_time, s.best_other_events_pct_of_time,
-  s.worst_consume_events_pct_of_time, s.worst_other_events_pct_of_time,
-  c.total_transactions_confirmed, c.CachePerpMarkets_txns, c.CachePrices_txns,
-  c.CacheRootBanks_txns, c.UpdateRootBank_txns, c.UpdateFunding_txns, c.ConsumeEvents_txns,
-  c.total_sol_burn
-FROM counts c LEFT JOIN stats s USING (keeper_address)"""
-
 VALIDATED_FETCHES = f"""
 SELECT fetch_id,
        strptime(window_after, {_ISO}) AS window_after,
@@ -305,9 +255,6 @@ BY_REPORT = {
     "daily_rewards": DAILY_REWARDS_ON_REPORT_DAY,
     "daily_time_share": DAILY_TIME_SHARE_ON_REPORT_DAY,
     "total_rewards_as_of": TOTAL_REWARDS_AS_OF_DAY,
-    "keeper_txn_counts": KEEPER_TXN_COUNTS_AS_OF_DAY,
-    "keeper_reward_stats": KEEPER_REWARD_STATS_AS_OF_DAY,
-    "keeper_stats": KEEPER_STATS_AS_OF_DAY,
     "validated_fetches": VALIDATED_FETCHES,
     "completed_days": COMPLETED_DAYS,
     "classified_instructions": CLASSIFIED_INSTRUCTIONS,

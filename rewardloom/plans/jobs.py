@@ -69,9 +69,9 @@ def publish_daily_rewards(rewards: DataFrame, table: str, dated: str, days: Data
     """Overwrite each day's partition of the rewards table, then write each day's
     dated copy under its month folder from what was just written."""
     spark = rewards.sparkSession
-    W.write_partitions(rewards, table, ["date"])
+    W.write_days(rewards, table, ["date"], days)
     written = _read_rewards(spark, table).join(days, "date", "left_semi")
-    W.write_partitions(written.withColumn("month", _month("date")), dated, ["month", "date"])
+    W.write_days(written.withColumn("month", _month("date")), dated, ["month", "date"], days)
 
 
 def run_daily_rewards_job(data: KeeperData, table: str, dated: str, day=None) -> DataFrame:
@@ -119,11 +119,10 @@ def publish_totals(totals: DataFrame, table: str, dated: str, snapshot: str,
     and replace the current snapshot when the newest published as-of day is among
     ``days``."""
     spark = totals.sparkSession
-    W.write_partitions(totals, table, ["as_of_date"])
+    W.write_days(totals, table, ["as_of_date"], days)
     published = _read_totals(spark, table)
     written = published.join(days.select(F.col("date").alias("as_of_date")), "as_of_date", "left_semi")
-    W.write_partitions(written.withColumn("month", _month("as_of_date")), dated,
-                       ["month", "as_of_date"])
+    W.write_days(written.withColumn("month", _month("as_of_date")), dated, ["month", "as_of_date"], days)
     newest = published.agg(F.max("as_of_date")).first()[0]
     if newest is not None and days.where(F.col("date") == F.lit(newest)).limit(1).count():
         W.write_snapshot(published.where(F.col("as_of_date") == F.lit(newest)), snapshot)
@@ -322,14 +321,18 @@ def daily_compaction(spark: SparkSession, root: str, files_per_day: int = 1) ->
 
 
 def run_api_ingest(data: KeeperData, start: dt.datetime, end: dt.datetime, responses: str,
-                   table: str, manifest: str, **source_options: str) -> DataFrame:
+                   table: str, manifest: str, request_log: str | None = None,
+                   **source_options: str) -> DataFrame:
     """Fetch every window of ``[start, end)`` from the API and land it.
 
-    The responses are written once to ``responses`` (partitioned by window start
-    day), so the API is called once per window; keeper rows and manifest entries
-    are derived from that landed copy. ``source_options`` go to the
+    The responses are written once to ``responses``, partitioned by window, so the API
+    is called once per window and a later run leaves other windows' responses alone;
+    keeper rows and manifest entries are derived from that landed copy. The answered
+    requests are then appended to ``request_log``, which live ingest reads as a stream:
+    a request is logged only when its response can be read. ``source_options`` go to the
     ``keeper_api`` source (transport, endpoint, retries, partitioning).
     """
+    from rewardloom.functions import columns as C
     from rewardloom.sources import keeper_api
 
     spark = data.spark
@@ -339,11 +342,20 @@ def run_api_ingest(data: KeeperData, start: dt.datetime, end: dt.datetime, respo
                .option("end", end.strftime(keeper_api.ISO))
                .option("program_id", data.program_id)
                .options(**source_options).load())
-    W.write_partitions(fetched.withColumn("window_date", F.to_date("window_after")), responses,
-                       ["window_date"])
+    stored = fetched.withColumn("window_date", F.to_date("window_after")).withColumn(
+        "window_id", C.window_id(F.col("window_after")))
+    W.write_partitions(stored, responses, ["window_date", "window_id"])
     landed = spark.read.schema(keeper_api.SCHEMA).parquet(responses).where(
         (F.col("window_after") >= F.lit(start)) & (F.col("window_after") < F.lit(end)))
-    chosen = landed.select("fetch_id", "window_after", "window_till").distinct()
+    requests = landed.groupBy("fetch_id", "window_after", "window_till").agg(
+        F.max("tries").alias("attempt"), F.max("requested_at").alias("requested_at"))
+    if request_log is not None:
+        W.append(requests.select(
+            "fetch_id", C.format_iso_second(F.col("window_after")).alias("window_after"),
+            C.format_iso_second(F.col("window_till")).alias("window_till"), "attempt", "requested_at",
+            F.lit(200).alias("http_status"), F.lit(None).cast("string").alias("errors"),
+            F.lit("live").alias("run_kind")), request_log)
+    chosen = requests.select("fetch_id", "window_after", "window_till")
     flat = landed.where(F.col("response_rows") > 0).select(*schemas.FLAT_INSTRUCTION_COLUMNS)
     windows = fetch_ops.window_grid_between(spark, start, end, data.cfg)
     land_windows(data, chosen, windows, table, manifest, flat=flat)

@@ -27,6 +27,27 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+def write_days(df: DataFrame, path: str, partition_by: list[str], days: DataFrame) -> None:
+    """Replace the partitions of ``days`` (column ``date``), also of days without rows.
+
+    The last column of ``partition_by`` is the day; a ``month`` may stand before it. A
+    published day that ``df`` has no rows for is overwritten with an empty file.
+    """
+    spark, column, published = df.sparkSession, partition_by[-1], {}
+    if path_exists(spark, path):
+        for row in days.select("date").distinct().collect():  # calendar-sized
+            values = {"month": f"{row.date:%Y-%m}", column: row.date.isoformat()}
+            folder = "/".join([path.rstrip("/"), *(f"{name}={values[name]}" for name in partition_by)])
+            if path_exists(spark, folder):
+                published[row.date] = folder
+    write_partitions(df, path, partition_by)
+    if published:
+        filled = {r[0] for r in df.where(F.col(column).isin(*published)).select(column).distinct().collect()}
+        for day in published.keys() - filled:
+            (df.where(F.lit(False)).drop(*partition_by).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").parquet(published[day]))
+
+
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append")
     if partition_by:

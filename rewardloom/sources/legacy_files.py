@@ -27,13 +27,12 @@ from pyspark.sql import types as T
 from rewardloom.operators import storage
 
 # Old column names (dotted paths and earlier keeper column names) and the
-# ingest column each becomes.
+# ingest column each becomes. Programs also put their own name before ``keeper_address``.
 OLD_COLUMN_NAMES = {
     "block.height": "block_height",
     "block_height": "block_height",
     "block.timestamp.iso8601": "block_timestamp_iso8601",
     "block_timestamp_iso8601": "block_timestamp_iso8601",
-    "entropy_keeper_address": "keeper_address",
     "transaction.feePayer": "keeper_address",
     "keeper_address": "keeper_address",
     "instruction_type": "instruction_type",
@@ -77,7 +76,7 @@ def _decode_file(path: str) -> pa.Table:
         return pa.table(cols, schema=_ARROW)
     renamed = {}
     for name in table.column_names:
-        target = OLD_COLUMN_NAMES.get(name)
+        target = OLD_COLUMN_NAMES.get(name) or ("keeper_address" if name.endswith("_keeper_address") else None)
         if target and target not in renamed:
             renamed[target] = table.column(name)
     cols = {"path": pa.array([path] * n), "file_columns": pa.array([table.num_columns] * n, pa.int32()),

@@ -27,6 +27,7 @@ against bounded watermark state.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,18 +110,19 @@ def counter_increments(delta: DataFrame, previous: DataFrame, cfg: RewardConfig
                 .join(previous.select("keeper_address", "transaction_id").distinct(),
                       ["keeper_address", "transaction_id"], "left_anti")
                 .groupBy("keeper_address").agg(F.count(F.lit(1)).alias("total_transactions_confirmed")))
-    per_type = pairs.groupBy("keeper_address").agg(
+    new_types = pairs.join(previous.select(pairs.columns).distinct(), pairs.columns, "left_anti")
+    per_type = new_types.groupBy("keeper_address").agg(
         *[F.count_if(F.col("instruction_type") == F.lit(t)).alias(f"{t}_txns") for t in cfg.keeper_types])
-    return (per_type.join(new_txns, "keeper_address", "left")
+    return (per_type.join(new_txns, "keeper_address", "full")
             .select("keeper_address",
                     F.coalesce("total_transactions_confirmed", F.lit(0)).alias("total_transactions_confirmed"),
-                    *[f"{t}_txns" for t in cfg.keeper_types]))
+                    *[F.coalesce(f"{t}_txns", F.lit(0)).alias(f"{t}_txns") for t in cfg.keeper_types]))
 
 
 class IngestBatch:
     """The ``foreachBatch`` body of the live ingest stream."""
 
-    def __init__(self, responses: DataFrame, rates: DataFrame | None, layout: IngestLayout,
+    def __init__(self, responses: Callable[[], DataFrame], rates: DataFrame | None, layout: IngestLayout,
                  program_id: str, cfg: RewardConfig = DEFAULT):
         self.responses = responses
         self.rates = rates
@@ -148,7 +150,7 @@ class IngestBatch:
         ids = [r.fetch_id for r in fetched]
         touched = sorted({r.window_after.strftime("%Y%m%dT%H%M%S") for r in fetched})
         arrived_at = batch.agg(F.max("requested_at")).first()[0]
-        rows = ins.land_from(self.responses.where(F.col("fetch_id").isin(ids)), good, len(fetched))
+        rows = ins.land_from(self.responses().where(F.col("fetch_id").isin(ids)), good, len(fetched))
         new = (txn.keeper_rows(rows, self.program_id, self.cfg)
                .withColumn("window_date", _window_date())
                .select(*[f.name for f in INGEST_TABLE_SCHEMA.fields]))
@@ -229,8 +231,9 @@ class IngestBatch:
         seeds = (edges.where(F.col("date") < F.lit(since))
                  .groupBy("instruction_type").agg(F.max("last_time").alias("last_time")))
         shares = attribution.daily_shares(lag_after_seeds(recent, seeds))
-        W.write_partitions(rew.price_shares(shares, self.rates, strict=True), self.layout.rewards,
-                           ["date"])
+        days = spark.range(1).select(F.explode(F.sequence(
+            F.lit(since), F.date_sub(F.lit(last_day), 1))).alias("date"))
+        W.write_days(rew.price_shares(shares, self.rates, strict=True), self.layout.rewards, ["date"], days)
 
 
 def lag_after_seeds(rows: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -256,14 +259,15 @@ def lag_after_seeds(rows: DataFrame, seeds: DataFrame) -> DataFrame:
     return lagged.where(~F.col("_seed")).select(*attribution.LAG_COLUMNS)
 
 
-def start_ingest_stream(spark: SparkSession, fetch_log: str, responses: DataFrame, out: str,
+def start_ingest_stream(spark: SparkSession, fetch_log: str, responses: Callable[[], DataFrame], out: str,
                         program_id: str, rates: DataFrame | None = None,
                         files_per_batch: int = 1, available_now: bool = True,
                         cfg: RewardConfig = DEFAULT) -> StreamingQuery:
     """Start live ingest over the request-log folder ``fetch_log``.
 
-    ``responses`` is the flat response store (``flatten_instructions`` of the
-    landed API responses); ``out`` receives the ingest table, manifest, counters,
+    ``responses`` opens the flat response store (``flatten_instructions`` of the
+    landed API responses); every batch opens it anew, so responses stored after the
+    start are found; ``out`` receives the ingest table, manifest, counters,
     rewards (when ``rates`` is given) and the stream checkpoint.
     """
     layout = IngestLayout(out)

@@ -10,7 +10,6 @@ ALWAYS = {
     "keeper_transactions": IR.keeper_transactions,
     "txn_time_lag": RR.txn_time_lag,
     "daily_time_share": RR.daily_time_share,
-    "keeper_txn_counts": RR.keeper_txn_counts,
     "validated_fetches": IR.validated_fetches,
     "completed_days": IR.completed_days,
     "classified_instructions": IR.classified_instructions,
@@ -25,8 +24,6 @@ PRICED = {
     "daily_rewards": RR.daily_rewards,
     "daily_rewards_all_days": RR.daily_rewards_all_days,
     "total_rewards_as_of": RR.total_rewards_as_of,
-    "keeper_reward_stats": RR.keeper_reward_stats,
-    "keeper_stats": RR.keeper_stats,
     "keeper_share_concentration": RR.keeper_share_concentration,
 }
 

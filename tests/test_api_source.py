@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from rewardloom import schemas
 from rewardloom.plans import jobs
 from rewardloom.plans.context import KeeperData
 from rewardloom.session import fresh_folder
@@ -83,3 +84,15 @@ def test_api_ingest_lands_rows_and_manifest(spark, recorded, sf001):
         ("s1", "ConsumeEvents", "20260313T120000"), ("s3", "CachePrices", "20260313T122000")]
     manifest = {r.window_id: r.row_count for r in W.current_manifest(spark, f"{out}/m").collect()}
     assert manifest == {"20260313T120000": 1, "20260313T121000": 0, "20260313T122000": 1}
+
+
+def test_consecutive_runs_keep_each_others_responses_and_log_them(spark, recorded, sf001):
+    data, out = KeeperData(spark, sf001, program_id=PROG), fresh_folder(spark, "test-api")
+    start, width = dt.datetime(2026, 3, 13, 12, 0, tzinfo=UTC), dt.timedelta(minutes=10)
+    for i in range(3):
+        jobs.run_api_ingest(data, start + i * width, start + (i + 1) * width, f"{out}/responses", f"{out}/i",
+                            f"{out}/m", f"{out}/log", **_options(recorded))
+    assert spark.read.parquet(f"{out}/responses").select("window_id").distinct().count() == 3
+    logged = spark.read.schema(schemas.FETCHES).parquet(f"{out}/log").orderBy("window_after").collect()
+    assert [(r.window_after, r.attempt, r.http_status) for r in logged] == [
+        ("2026-03-13T12:00:00Z", 3, 200), ("2026-03-13T12:10:00Z", 1, 200), ("2026-03-13T12:20:00Z", 1, 200)]

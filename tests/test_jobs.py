@@ -28,6 +28,15 @@ def test_daily_job_rerun_leaves_one_copy(spark):
     assert dated.count() == len(before) and dated.select("month").distinct().first()[0] == "2026-03"
 
 
+def test_days_that_became_empty_lose_their_rows(spark):
+    out = fresh_folder(spark, "test-empty-day")
+    days = spark.sql("SELECT explode(array(DATE '2026-03-12', DATE '2026-03-13')) AS date")
+    rows = days.selectExpr("'k' AS keeper", "date_format(date, 'yyyy-MM') AS month", "date")
+    W.write_days(rows, out, ["month", "date"], days)
+    W.write_days(rows.where("date < '2026-03-13'"), out, ["month", "date"], days.where("date > '2026-03-12'"))
+    assert [str(r.date) for r in spark.read.parquet(out).collect()] == ["2026-03-12"]
+
+
 def test_snapshot_is_replaced_whole(spark):
     out = fresh_folder(spark, "test-snapshot")
     W.write_snapshot(spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double"), out)

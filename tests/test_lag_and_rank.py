@@ -68,3 +68,12 @@ def test_ordinal_rank_matches_sorted_positions(spark):
     got = {r.keeper_address: r.r for r in ranked.collect()}
     expected_order = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(expected_order)}
+
+
+def test_ranks_have_no_gaps_or_repeats_over_many_partitions(spark):
+    from rewardloom.operators.stats import ordinal_rank
+
+    rows = spark.range(0, 1_200_000, 1, 16).selectExpr("pmod(xxhash64(id), 1000) AS points", "id")
+    ranked = ordinal_rank(rows, [F.desc("points"), F.asc("id")], "rank")
+    found = ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(found) == (1_200_000, 1, 1_200_000)

@@ -28,7 +28,7 @@ def test_stream_lands_each_row_once_and_survives_restart(spark):
     pattern = _stage(spark)
     responses = ins.flatten_instructions(spark.createDataFrame(INSTRUCTIONS, schemas.INSTRUCTIONS))
     out = fresh_folder(spark, "test-live")
-    q = live.start_ingest_stream(spark, pattern, responses, out, PROG)
+    q = live.start_ingest_stream(spark, pattern, lambda: responses, out, PROG)
     q.awaitTermination()
     first = spark_rows(live.landed_rows(spark, out))
     # s1 came in fetch 2 and again in fetch 3: kept once. s2 is on the end boundary.
@@ -38,11 +38,39 @@ def test_stream_lands_each_row_once_and_survives_restart(spark):
     counters = live.live_counters(spark, out).collect()
     assert [(r.keeper_address, r.total_transactions_confirmed) for r in counters] == [("keeperA", 2)]
     # Restarting from the checkpoint with no new input changes nothing.
-    q = live.start_ingest_stream(spark, pattern, responses, out, PROG)
+    q = live.start_ingest_stream(spark, pattern, lambda: responses, out, PROG)
     q.awaitTermination()
     assert spark_rows(live.landed_rows(spark, out)) == first
 
 
+def test_responses_stored_after_the_start_are_found(spark):
+    """The first batch sees the store without fetch 4's rows; they are stored before the second."""
+    log, store, out = _stage(spark), fresh_folder(spark, "test-store"), fresh_folder(spark, "test-live")
+    rows = ins.flatten_instructions(spark.createDataFrame(INSTRUCTIONS, schemas.INSTRUCTIONS))
+    late = {r[0] for r in rows.select("fetch_id").distinct().collect()} - {1, 2}
+    rows.where(~F.col("fetch_id").isin(*late)).write.parquet(store)
+    opened = []
+
+    def responses():
+        if len(opened) == 1:
+            rows.where(F.col("fetch_id").isin(*late)).write.mode("append").parquet(store)
+        opened.append(True)
+        return spark.read.schema(rows.schema).parquet(store)
+
+    live.start_ingest_stream(spark, log, responses, out, PROG).awaitTermination()
+    whole = fresh_folder(spark, "test-live")
+    live.start_ingest_stream(spark, log, lambda: rows, whole, PROG).awaitTermination()
+    assert len(opened) > 1 and spark_rows(live.landed_rows(spark, out)) == spark_rows(live.landed_rows(spark, whole))
+
+
+def test_type_counters_skip_transactions_counted_before(spark):
+    columns = "keeper_address string, transaction_id string, instruction_type string"
+    before = spark.createDataFrame([("k", "t1", "CachePrices")], columns)
+    again = spark.createDataFrame([("k", "t1", "CachePrices"), ("k", "t1", "ConsumeEvents")], columns)
+    row = live.counter_increments(again, before).first()
+    assert (row.total_transactions_confirmed, row.CachePrices_txns, row.ConsumeEvents_txns) == (0, 0, 1)
+
+
 def _arrivals(spark, batches):
     from rewardloom.streaming.watermark import ARRIVALS_SCHEMA
 
