@@ -70,7 +70,7 @@ def _verify(threshold: float, shared: int):
         nodes_a, nodes_b = (s.field("node").to_numpy() for s in sides)
         copies_a, copies_b = (s.field("copies").to_numpy() for s in sides)
         links_a, links_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-        joined, offset, edges = Forest(len(a) + len(b)), 0 if same else len(a), []
+        joined, offset, edges = Forest(np.arange(len(a) + len(b))), 0 if same else len(a), []
         for start in range(0, len(a), _ROWS):
             part = slice(start, start + _ROWS)
             common = mask_a[part, None] & mask_b

@@ -12,34 +12,45 @@ from rewardloom.llm.scratch import stored
 class Forest:
     """Joins items and tells whether they are joined already."""
 
-    def __init__(self, size: int):
-        self.group = np.arange(size)
+    def __init__(self, groups: np.ndarray):
+        self.group = groups.copy()
 
     def join(self, a: int, b: int) -> None:
         self.group[self.group == self.group[a]] = self.group[b]
 
 
-def tiles(rows: DataFrame, group: str, item: str, largest: int) -> DataFrame:
-    """Pairs of chunks that together compare all members of each group.
+def chunks(rows: DataFrame, group: str, item: str, largest: int) -> DataFrame:
+    """The members of each group of two or more as an array ``rows``, in chunks.
 
-    A group of up to ``largest`` rows is one chunk. A larger one is dealt into chunks by
-    ``item``, about twice the root of its size each, and every pair of chunks is a row of
-    its own, so no task ever holds a whole large group. Returns ``group`` and the arrays
-    ``left`` and ``right``; a chunk is also paired with itself, where ``same`` is true.
+    A group of up to ``largest`` rows is one chunk. A larger one is ``split``: dealt into
+    chunks by ``item``, about twice the root of its size each, so no task ever holds a
+    whole large group.
     """
     sizes = rows.groupBy(group).count().where("count > 1")
-    chunks = F.when(F.col("count") <= largest, 1).otherwise(F.ceil(F.sqrt("count") / 2)).cast("int")
-    dealt = rows.join(sizes, group).withColumn("chunk", F.pmod(F.xxhash64(item), chunks)).repartition(group, "chunk")
+    number = F.when(F.col("count") <= largest, 1).otherwise(F.ceil(F.sqrt("count") / 2)).cast("int")
+    dealt = rows.join(sizes, group).withColumn("chunk", F.pmod(F.xxhash64(item), number)).repartition(group, "chunk")
     columns = [c for c in rows.columns if c != group]
-    packed = dealt.groupBy(group, "chunk", (chunks > 1).alias("split")).agg(
+    return dealt.groupBy(group, "chunk", (number > 1).alias("split")).agg(
         F.collect_list(F.struct(*columns)).alias("rows"))
-    packed = stored(packed, "chunks")
-    split = packed.where("split")
-    pairs = (split.select(group, "chunk", F.col("rows").alias("left"))
-             .join(split.select(group, F.col("chunk").alias("other"), F.col("rows").alias("right")), group)
-             .where("chunk < other"))
+
+
+def chunk_pairs(packed: DataFrame, group: str, *columns: str) -> DataFrame:
+    """Every pair of chunks of a split group, a row each: ``left_`` and ``right_`` before the columns."""
+    left, right = (packed.where("split").select(group, *(F.col(c).alias(f"{side}_{c}") for c in ("chunk", *columns)))
+                   for side in ("left", "right"))
+    return left.join(right, group).where("left_chunk < right_chunk")
+
+
+def tiles(rows: DataFrame, group: str, item: str, largest: int) -> DataFrame:
+    """Pairs of chunks that together compare all members of each group.
+
+    Returns ``group`` and the arrays ``left`` and ``right``; a chunk is also paired with
+    itself, where ``same`` is true.
+    """
+    packed = stored(chunks(rows, group, item, largest), "chunks")
     alone = packed.select(group, F.col("rows").alias("left"), F.slice("rows", 1, 0).alias("right"), F.lit(True).alias("same"))
-    return alone.unionByName(pairs.select(group, "left", "right", F.lit(False).alias("same")))
+    return alone.unionByName(chunk_pairs(packed, group, "rows").select(
+        group, F.col("left_rows").alias("left"), F.col("right_rows").alias("right"), F.lit(False).alias("same")))
 
 
 def components(edges: DataFrame) -> DataFrame:

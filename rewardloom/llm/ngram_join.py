@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rewardloom.llm import exchange
-from rewardloom.llm.graph import Forest, components, tiles
+from rewardloom.llm.graph import Forest, chunk_pairs, chunks, components
 from rewardloom.llm.scratch import stored
 from rewardloom.llm.words import LOWER, WordHashes, shingle_set, texts_of
 
@@ -88,9 +89,12 @@ class Sets:
         self.slices = np.stack([np.bincount(s % _SLICES, minlength=_SLICES) for s in sets])
 
 
-def linked_pairs(left: Sets, right: Sets, same: bool, percent: int, distinct: int) -> Iterator[tuple[int, int]]:
-    """Links that join everything the chunks' similar sets join; pairs joined already are skipped."""
-    joined = Forest(len(left.nodes) + (0 if same else len(right.nodes)))
+def linked_pairs(left: Sets, right: Sets, joined: Forest, percent: int, distinct: int) -> Iterator[tuple[int, int]]:
+    """Links that join everything the chunks' similar sets join; pairs joined already are skipped.
+
+    ``joined`` holds the members of ``left``, then those of ``right`` unless both are one chunk.
+    """
+    same = left is right
     offset = 0 if same else len(left.nodes)
     place = np.full(distinct, -1)
     for i, own in enumerate(left.sets):
@@ -113,22 +117,46 @@ def linked_pairs(left: Sets, right: Sets, same: bool, percent: int, distinct: in
         place[own] = -1
 
 
-def _verify(percent: int):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _numbered(chunks: list[list[dict]], percent: int) -> tuple[list[Sets], int]:
+    """The chunks' sets in common numbers, and how many distinct shingles they have."""
+    sets = [[np.frombuffer(row["shingles"], np.uint64) for row in rows] for rows in chunks]
+    keys, which = np.unique(np.concatenate([s for chunk in sets for s in chunk]), return_inverse=True)
+    numbers = iter(np.split(which, np.cumsum([len(s) for chunk in sets for s in chunk])[:-1]))
+    return [Sets([row["node"] for row in rows], [next(numbers) for _ in rows], percent) for rows in chunks], len(keys)
+
+
+def _join_within(percent: int):
+    """Adds ``parts``: for each member of a chunk, the smallest one it hangs together with there."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for rows in batch.column("rows"):
+                (own,), distinct = _numbered([rows.as_py()], percent)
+                joined, nodes = Forest(np.arange(len(own.nodes))), np.array(own.nodes)
+                for _ in linked_pairs(own, own, joined, percent, distinct):
+                    pass
+                smallest = np.full(len(nodes), np.iinfo(np.int64).max)
+                np.minimum.at(smallest, joined.group, nodes)
+                parts.append(smallest[joined.group].tolist())
+            yield batch.append_column("parts", pa.array(parts, pa.list_(pa.int64())))
+
+    return join
+
+
+def _join_across(percent: int):
+    """Links between two chunks, except where their parts are joined already."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
             for row in range(batch.num_rows):
-                left, right = (batch.column(c)[row].as_py() for c in ("left", "right"))
-                same = batch.column("same")[row].as_py()
-                sets = [np.frombuffer(r["shingles"], np.uint64) for r in left + right]
-                keys, which = np.unique(np.concatenate(sets), return_inverse=True)
-                numbered = np.split(which, np.cumsum([len(s) for s in sets])[:-1])
-                a = Sets([r["node"] for r in left], numbered[:len(left)], percent)
-                b = a if same else Sets([r["node"] for r in right], numbered[len(left):], percent)
-                links += linked_pairs(a, b, same, percent, len(keys))
+                left, right, *parts = (batch.column(c)[row].as_py() for c in ("left_rows", "right_rows", "left_parts", "right_parts"))
+                (a, b), distinct = _numbered([left, right], percent)
+                links += linked_pairs(a, b, Forest(np.concatenate(parts)), percent, distinct)
             yield pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return verify
+    return join
 
 
 def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -158,8 +186,12 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
 
     members = (classes.where("shingles IS NOT NULL").select("node", "shingles").join(meeting, "node")
                .select(F.col("component").alias("meeting"), "node", "shingles"))
-    links = tiles(members, "meeting", "node", LARGEST_GROUP).select("left", "right", "same").mapInArrow(
-        _verify(percent), "a bigint, b bigint")
+    packed = chunks(members, "meeting", "node", LARGEST_GROUP)
+    schema = T.StructType(packed.schema.fields + [T.StructField("parts", T.ArrayType(T.LongType()))])
+    packed = stored(packed.mapInArrow(_join_within(percent), schema), "chunks")
+    within = packed.select(F.explode(F.arrays_zip(F.col("rows.node").alias("a"), F.col("parts").alias("b")))).select("col.a", "col.b")
+    across = chunk_pairs(packed, "meeting", "rows", "parts").mapInArrow(_join_across(percent), "a bigint, b bigint")
+    links = within.where("a != b").union(across)
     named = classes.select("set_id", "node").join(components(links), "node", "left").select(
         "set_id", F.coalesce("component", "node").alias("component_id"))
     return (sets.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
