@@ -69,9 +69,14 @@ def filter_program_success(flat: DataFrame, program_id: str) -> DataFrame:
 
 
 def window_filter(flat: DataFrame, after: dt.datetime, till: dt.datetime) -> DataFrame:
-    """Rows whose block time lies in ``(after, till]``, from any response."""
-    t = C.parse_iso_second(F.col("block_timestamp_iso8601"))
-    return (flat.withColumn("block_time", t)
+    """Rows whose block time lies in ``(after, till]``, from any response.
+
+    The time's text sorts like the time, so a range of texts is tested first: that
+    filter reaches the file scan.
+    """
+    text = F.col("block_timestamp_iso8601")
+    first, last = (C.format_iso_second(F.lit(bound)) for bound in (after, till))
+    return (flat.where((text > first) & (text <= last)).withColumn("block_time", C.parse_iso_second(text))
             .where((F.col("block_time") > F.lit(after)) & (F.col("block_time") <= F.lit(till))))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rewardloom import schemas
 from rewardloom.config import CONSUME_CLASS, DEFAULT, OTHER_CLASS, RewardConfig
-from rewardloom.session import fresh_folder
+from rewardloom.session import written_once
 
 
 def transaction_counts(rows: DataFrame, cfg: RewardConfig = DEFAULT) -> DataFrame:
@@ -73,10 +73,7 @@ def ordinal_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     may cut it differently each time, so rows and offsets come from one stored copy.
     """
     part = "_rank_part"
-    ranged = df.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
-    path = fresh_folder(df.sparkSession, "rank")
-    ranged.write.parquet(path)
-    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
+    ranged = written_once(df.repartitionByRange(*order).withColumn(part, F.spark_partition_id()), "rank")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(part).orderBy(*order)))
     sizes = local.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

@@ -3,10 +3,11 @@
     instructions + fetches -> flat -> landed -> K (keeper transactions)
     K -> L (time lag) -> daily shares -> R (daily rewards of completed days)
 
-Nothing here runs a Spark job except three small scalar look-ups, each done at
-most once per instance: the request-log row count (the broadcast bound of every
-join against the log), the two latest landed days, and the default program id,
-which is also remembered per version of the instruction files.
+The time lag reads the keeper rows twice, and rewards and statistics both read the
+lag, so the first use of the lag writes K to the shared folder: the instructions are
+scanned once however many results follow. The only other jobs run here are three
+small scalar look-ups, each done at most once per instance: the request-log row count (the broadcast bound of every
+join against the log), the two latest landed days, and the default program id.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from rewardloom.config import DEFAULT, RewardConfig
 from rewardloom.operators import attribution, fetches as fetch_ops, instructions as ins
 from rewardloom.operators import rewards as rew, transactions as txn
-from rewardloom.session import use_utc
+from rewardloom.session import use_utc, written_once
 from rewardloom.sources import tables
 
 UTC = dt.timezone.utc
@@ -91,9 +92,14 @@ class KeeperData:
     def k(self) -> DataFrame:
         return txn.keeper_transactions(self.landed, self.program_id, cfg=self.cfg)
 
+    @cached_property
+    def stored_k(self) -> DataFrame:
+        """K, computed once and read back."""
+        return written_once(self.k, "keeper-transactions")
+
     @cached_property
     def lag(self) -> DataFrame:
-        return attribution.txn_time_lag(self.k)
+        return attribution.txn_time_lag(self.stored_k)
 
     @cached_property
     def _latest_days(self) -> tuple:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rewardloom.operators import attribution, fetches as fetch_ops, reports, rewards as rew
 from rewardloom.operators import stats as st
 from rewardloom.plans.context import AS_OF_DAY, REPORT_DAY, KeeperData
+from rewardloom.session import written_once
 
 
 def txn_time_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -18,12 +19,12 @@ def txn_time_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def txn_time_lag_by_class(spark: SparkSession, root: str) -> DataFrame:
     """The time credit measured within each reward class."""
-    return attribution.txn_time_lag_by_class(KeeperData(spark, root).k)
+    return attribution.txn_time_lag_by_class(KeeperData(spark, root).stored_k)
 
 
 def zero_gap_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows that earn nothing because an earlier row of their type shares the second."""
-    return attribution.zero_gap_rows(KeeperData(spark, root).k)
+    return attribution.zero_gap_rows(KeeperData(spark, root).stored_k)
 
 
 def daily_time_share(spark: SparkSession, root: str, day=REPORT_DAY) -> DataFrame:
@@ -80,7 +81,7 @@ def rewards_restatement(spark: SparkSession, root: str) -> DataFrame:
     d = KeeperData(spark, root)
     first_landed = ins.land_from(d.flat, fetch_ops.first_good_fetches(d.fetches), d.fetch_rows)
     old_k = txn.keeper_transactions(first_landed, d.program_id, cfg=d.cfg)
-    old = d.rewards(strict=False, lag=attribution.txn_time_lag(old_k))
+    old = d.rewards(strict=False, lag=attribution.txn_time_lag(written_once(old_k, "first-responses")))
     return rew.rewards_restatement(old, d.rewards(strict=False))
 
 

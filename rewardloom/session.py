@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC calendar, adaptive execution (runtime
 # coalescing, skew splitting and broadcast of sides measured small), ANSI SQL.
@@ -66,3 +66,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/rewardloom/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once into a fresh folder and read back, for plans that use it more than once."""
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
