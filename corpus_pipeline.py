@@ -20,8 +20,15 @@ from rewardloom.llm.toxicity import toxicity
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier does not reject."""
+    """Documents that the toxicity classifier does not reject.
+
+    Raises ``ValueError`` if there are documents but the labels teach no classifier: its
+    scores would then say nothing about the texts.
+    """
     weights = toxicity_model(docs, table(spark, sf_dir, "labels"))
+    if not weights.any() and not docs.isEmpty():
+        raise ValueError(f"{sf_dir}/labels.parquet marks no document of this corpus as free of toxicity, "
+                         "so no toxicity classifier can be trained to filter it")
     return docs.where(toxicity(docs, weights) < TOXIC_SCORE)
 
 

@@ -110,7 +110,8 @@ def train(docs: DataFrame, labels: DataFrame, terms: Sequence[str] = IDENTITY_TE
           penalty: float = 1.0, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Fit the classifier in one task to a bounded sample of labelled documents.
 
-    Without labelled documents all weights are 0, and every text scores 0.5.
+    Without labelled documents, or with toxic ones only, there is nothing to tell apart:
+    all weights are 0, and every text scores 0.5.
     """
 
     names = [t.encode() for t in terms]
@@ -126,7 +127,8 @@ def train(docs: DataFrame, labels: DataFrame, terms: Sequence[str] = IDENTITY_TE
     def fit_sample(sample: pa.Table) -> pa.Table:
         unpack = lambda name: [None if r is None else np.frombuffer(r, np.int32)
                                for r in sample.column(name).to_pylist()]
-        weights = fit(unpack("features"), unpack("copy"), sample.column("label").to_numpy(), penalty)
+        labels = sample.column("label").to_numpy()
+        weights = np.zeros(FEATURES + 1) if labels.all() else fit(unpack("features"), unpack("copy"), labels, penalty)
         return pa.table({"weights": pa.array([weights.astype(np.float32).tobytes()], pa.binary())})
 
     sample = labelled_sample(docs, labels, sample_rows).mapInArrow(

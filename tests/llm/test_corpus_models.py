@@ -44,6 +44,15 @@ def test_neutral_mentions_of_a_group_score_low(spark, documents):
     assert fair < plain
 
 
+@pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(1, 1), (2, 1)], [(99, 0)]])
+def test_toxicity_stage_refuses_labels_that_teach_nothing(spark, documents, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents([(i, f"a kind word number{i}") for i in range(8)])
+    with pytest.raises(ValueError, match="no toxicity classifier"):
+        corpus_pipeline.without_toxic(spark, docs, str(tmp_path))
+    assert corpus_pipeline.without_toxic(spark, docs.where("false"), str(tmp_path)).count() == 0
+
+
 def test_pipeline_packs_clean_documents(spark):
     pieces = corpus_pipeline.run(spark, SMALL)
     kept, every = pieces.select("doc_id").distinct().count(), queries.table(spark, SMALL, "documents").count()
