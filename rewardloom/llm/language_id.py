@@ -8,6 +8,7 @@ sphere, and a text takes the language of the centroid with the largest cosine.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,19 @@ from rewardloom.llm.words import texts_of
 
 FEATURES = 1 << 12
 UNKNOWN = "und"
+#: Tasks' counts are added up to this many sums in the cluster, and those where the model is built.
+_SUMS = 64
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
+class Model(NamedTuple):
+    """IDF weights, centroids and the language of each centroid."""
+
+    idf: np.ndarray
+    centroids: np.ndarray
+    languages: list[str]
+
+
 def counts(text: bytes) -> np.ndarray:
     """How often each hashed trigram occurs; blanks are squeezed."""
     letters = np.frombuffer(b" " + b" ".join(text.translate(_LETTERS).split()) + b" ", np.uint8).astype(np.int32)
@@ -50,17 +61,37 @@ def clustered(points: np.ndarray, clusters: int, rounds: int = 8) -> np.ndarray:
     return centroids
 
 
-def train(docs: DataFrame, clusters: int = 3, sample_rows: int = 1000) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """IDF weights, centroids and each centroid's language, from the column ``lang``.
+def document_frequencies(docs: DataFrame) -> np.ndarray:
+    """In how many texts each hashed trigram occurs; every task adds up its own."""
+
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(FEATURES, np.int64)
+        for batch in batches:
+            for text in texts_of(batch):
+                total += counts(text) > 0
+        yield pa.record_batch({"seen": pa.array([total.tobytes()], pa.binary())})
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(r, np.int64) for r in parts.column("seen").to_pylist())
+        return pa.table({"seen": pa.array([total.tobytes()], pa.binary())})
 
-    The fit sees about ``sample_rows`` documents of each language, drawn by a hash of id
-    and text. Documents without text or language teach nothing; if there are no others,
-    there are no centroids and every text is rejected.
+    parts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(seen, "seen binary")
+    sums = parts.groupBy(F.spark_partition_id() % _SUMS).applyInArrow(add, "seen binary").collect()
+    return sum((np.frombuffer(r[0], np.int64) for r in sums), np.zeros(FEATURES, np.int64))
+
+
+def train(docs: DataFrame, clusters: int = 3, sample_rows: int = 1000) -> Model:
+    """The model of the languages in the column ``lang``.
+
+    All documents count for the IDF weights. The clustering sees about ``sample_rows``
+    documents of each language, drawn by a hash of id and text. Documents without text or
+    language teach nothing; if there are no others, there are no centroids and every text
+    is rejected.
     """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}  # a row per language
     if not sizes:
-        return np.ones(FEATURES, np.float32), np.empty((0, FEATURES), np.float32), []
+        return Model(np.ones(FEATURES, np.float32), np.empty((0, FEATURES), np.float32), [])
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_rows / n))))
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
 
@@ -69,32 +100,22 @@ def train(docs: DataFrame, clusters: int = 3, sample_rows: int = 1000) -> tuple[
             rows = [np.minimum(counts(t), 65535).astype(np.uint16).tobytes() for t in texts_of(batch)]
             yield pa.record_batch({"lang": batch.column("lang"), "counts": pa.array(rows, pa.binary())})
 
-    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rows = np.zeros(FEATURES, np.int64), 0
-        for batch in batches:
-            for r in batch.column("counts").to_pylist():
-                total += np.frombuffer(r, np.uint16) > 0
-                rows += 1
-        yield pa.record_batch({"rows": pa.array([rows]), "seen": pa.array([total.tobytes()], pa.binary())})
-
     sample = stored(known.where(drawn).select("lang", F.col("text").cast("string").alias("text"))
                     .mapInArrow(count, "lang string, counts binary"), "language-sample")
-    parts = sample.mapInArrow(seen, "rows bigint, seen binary").collect()  # a small row per task
-    rows, df = sum(r[0] for r in parts), sum(np.frombuffer(r[1], np.int64) for r in parts)
-    idf = (np.log((1 + rows) / (1 + df)) + 1).astype(np.float32)
+    idf = (np.log((1 + sum(sizes.values())) / (1 + document_frequencies(known))) + 1).astype(np.float32)
 
     def cluster(own: pa.Table) -> pa.Table:
         points = vectors(np.stack([np.frombuffer(r, np.uint16) for r in own.column("counts").to_pylist()]), idf)
-        found = [c.astype(np.float32).tobytes() for c in clustered(points, clusters)]
+        centroids = clustered(points, clusters)
+        found = [c.astype(np.float32).tobytes() for c in centroids]
         return pa.table({"lang": own.column("lang").slice(0, 1).combine_chunks().take(pa.array([0] * len(found))),
                          "centroid": pa.array(found, pa.binary())})
 
     fitted = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid binary").orderBy("lang").collect()
-    return idf, np.stack([np.frombuffer(r[1], np.float32) for r in fitted]), [r[0] for r in fitted]
+    return Model(idf, np.stack([np.frombuffer(r[1], np.float32) for r in fitted]), [r[0] for r in fitted])
 
 
-def identify(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, list[str]],
-             least_similarity: float = 0.0) -> DataFrame:
+def identify(docs: DataFrame, model: Model, least_similarity: float = 0.0) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, the cosine to the nearest centroid, of every text.
 
     Null texts, texts without a letter and texts farther from every centroid than

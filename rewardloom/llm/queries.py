@@ -44,9 +44,12 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's language, by a model that sees three folds of four."""
+    """Every document's language, by a model that sees three folds of four.
+
+    Every text with a letter gets one of the learned languages, however far it is from them.
+    """
     docs = table(spark, root, "documents")
-    found = language_id.identify(docs, language_id.train(docs.where(fold(4) != 2)))
+    found = language_id.identify(docs, language_id.train(docs.where(fold(4) != 2)), least_similarity=0.0)
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 

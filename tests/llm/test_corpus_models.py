@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +34,15 @@ def test_odd_texts_are_scored(spark, documents):
     assert [r.score for r in scores] == [0.5] * 6
 
 
+def test_every_document_counts_for_trigram_weights(spark):
+    """Made-up texts, most of them in one language."""
+    rows = [(i, f"word{chr(97 + i % 26)} text", "de" if i % 10 == 0 else "en") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    seen = sum((language_id.counts(t.encode()) > 0).astype(int) for _, t, _ in rows)
+    idf = language_id.train(docs, sample_rows=5).idf
+    assert np.allclose(idf, np.log((1 + len(rows)) / (1 + seen)) + 1)
+
+
 def test_neutral_mentions_of_a_group_score_low(spark, documents):
     """Made-up sentences: insults name one group, and so do few harmless ones."""
     rows = [(i, f"awful nasty refugee number{i}") for i in range(40)]
