@@ -26,11 +26,12 @@ _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 el
 
 
 class Model(NamedTuple):
-    """IDF weights, centroids and the language of each centroid."""
+    """IDF weights, and for each centroid its language and the least similarity usual there."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    usual: list[float]
 
 
 def counts(text: bytes) -> np.ndarray:
@@ -80,6 +81,24 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     return sum((np.frombuffer(r[0], np.int64) for r in sums), np.zeros(FEATURES, np.int64))
 
 
+def least_usual(points: np.ndarray, centroids: np.ndarray) -> float:
+    """The cosine to the nearest centroid that all but 1 % of the clustered points reach.
+
+    A point's own share in its centroid does not count, so a few points do not seem
+    nearer than other texts of their language would be.
+    """
+    points = points[points.any(axis=1)]
+    if not len(points):
+        return 0.0
+    cosines = points @ centroids.T
+    nearest = cosines.argmax(axis=1)
+    for k in np.unique(nearest):
+        own = points[nearest == k]
+        others = own.sum(axis=0) - own
+        cosines[nearest == k, k] = (own * others).sum(axis=1) / np.maximum(np.linalg.norm(others, axis=1), 1e-12)
+    return float(np.quantile(cosines.max(axis=1), 0.01, method="lower"))
+
+
 def train(docs: DataFrame, clusters: int = 3, sample_rows: int = 1000) -> Model:
     """The model of the languages in the column ``lang``.
 
@@ -91,7 +110,7 @@ def train(docs: DataFrame, clusters: int = 3, sample_rows: int = 1000) -> Model:
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}  # a row per language
     if not sizes:
-        return Model(np.ones(FEATURES, np.float32), np.empty((0, FEATURES), np.float32), [])
+        return Model(np.ones(FEATURES, np.float32), np.empty((0, FEATURES), np.float32), [], [])
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_rows / n))))
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
 
@@ -109,22 +128,26 @@ def train(docs: DataFrame, clusters: int = 3, sample_rows: int = 1000) -> Model:
         centroids = clustered(points, clusters)
         found = [c.astype(np.float32).tobytes() for c in centroids]
         return pa.table({"lang": own.column("lang").slice(0, 1).combine_chunks().take(pa.array([0] * len(found))),
-                         "centroid": pa.array(found, pa.binary())})
+                         "centroid": pa.array(found, pa.binary()),
+                         "least": pa.array([least_usual(points, centroids)] * len(found), pa.float64())})
 
-    fitted = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid binary").orderBy("lang").collect()
-    return Model(idf, np.stack([np.frombuffer(r[1], np.float32) for r in fitted]), [r[0] for r in fitted])
+    fitted = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid binary, least double").orderBy("lang").collect()
+    return Model(idf, np.stack([np.frombuffer(r[1], np.float32) for r in fitted]), [r[0] for r in fitted], [r[2] for r in fitted])
 
 
-def identify(docs: DataFrame, model: Model, least_similarity: float = 0.0) -> DataFrame:
+def identify(docs: DataFrame, model: Model, least_similarity: float | None = None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, the cosine to the nearest centroid, of every text.
 
     Null texts, texts without a letter and texts farther from every centroid than
-    ``least_similarity`` are rejected as ``und``.
+    ``least_similarity`` are rejected as ``und``. By default that is the least similarity
+    usual among the training texts of the nearest centroid's language; 0 rejects no text
+    with a letter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        idf, centroids, languages = shared.value
+        idf, centroids, languages, usual = shared.value
+        least = usual if least_similarity is None else [least_similarity] * len(languages)
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
                 part = batch.slice(i, 1000)
@@ -132,7 +155,7 @@ def identify(docs: DataFrame, model: Model, least_similarity: float = 0.0) -> Da
                 cosines = np.column_stack([np.full(len(rows), -1.0), rows @ centroids.T])
                 nearest, best = cosines[:, 1:].argmax(axis=1) if languages else None, cosines.max(axis=1)
                 lettered = [has_letter(t) for t in part.column("text").to_pylist()]
-                names = [languages[nearest[k]] if languages and ok and best[k] >= least_similarity else UNKNOWN
+                names = [languages[nearest[k]] if languages and ok and best[k] >= least[nearest[k]] else UNKNOWN
                          for k, ok in enumerate(lettered)]
                 yield pa.record_batch({"doc_id": part.column("doc_id").cast(pa.int64()), "lang_pred": pa.array(names),
                                        "score": pa.array(np.where(lettered, np.clip(best, 0.0, 1.0), 0.0))})

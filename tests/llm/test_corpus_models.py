@@ -43,6 +43,15 @@ def test_every_document_counts_for_trigram_weights(spark):
     assert np.allclose(idf, np.log((1 + len(rows)) / (1 + seen)) + 1)
 
 
+def test_far_texts_have_no_language(spark):
+    rows = queries.table(spark, SMALL, "documents").where("lang = 'en'")
+    model = language_id.train(rows)
+    far = spark.createDataFrame([(1, "щука жила под мостом"), (2, "zqx qxz xzq zzqx")], "doc_id bigint, text string")
+    assert [r.lang_pred for r in language_id.identify(far, model).collect()] == ["und", "und"]
+    assert [r.lang_pred for r in language_id.identify(far, model, 0.0).collect()] == ["en", "en"]
+    assert language_id.identify(rows, model).where("lang_pred = 'en'").count() >= 0.97 * rows.where("text IS NOT NULL").count()
+
+
 def test_neutral_mentions_of_a_group_score_low(spark, documents):
     """Made-up sentences: insults name one group, and so do few harmless ones."""
     rows = [(i, f"awful nasty refugee number{i}") for i in range(40)]
