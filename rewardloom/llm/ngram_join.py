@@ -78,8 +78,8 @@ def shingled(docs: DataFrame, width: int, percent: int) -> DataFrame:
 class Sets:
     """Sets of one chunk as numbers that keep the order from rare to common."""
 
-    def __init__(self, nodes: list[int], sets: list[np.ndarray], percent: int):
-        self.nodes, self.sets = nodes, sets
+    def __init__(self, nodes: list[int], copies: list[int], sets: list[np.ndarray], percent: int):
+        self.nodes, self.copies, self.sets = np.array(nodes), np.array(copies), sets
         self.sizes = np.array([len(s) for s in sets])
         self.prefixes = [s[:len(s) - -(-percent * len(s) // 100) + 1] for s in sets]
         lengths = np.array([len(p) for p in self.prefixes])
@@ -89,13 +89,18 @@ class Sets:
         self.slices = np.stack([np.bincount(s % _SLICES, minlength=_SLICES) for s in sets])
 
 
-def linked_pairs(left: Sets, right: Sets, joined: Forest, percent: int, distinct: int) -> Iterator[tuple[int, int]]:
-    """Links that join everything the chunks' similar sets join; pairs joined already are skipped.
+def compared(left: Sets, right: Sets, joined: Forest, percent: int,
+             distinct: int) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
+    """Compare the sets of two chunks, or of one with itself.
 
-    ``joined`` holds the members of ``left``, then those of ``right`` unless both are one chunk.
+    Returns links that join everything the similar sets join, without those between members
+    joined already, and for each member of ``left`` and of ``right`` the number of documents
+    on the other side that it links with. ``joined`` holds the members of ``left``, then
+    those of ``right`` unless both are one chunk.
     """
     same = left is right
     offset = 0 if same else len(left.nodes)
+    edges, links_left, links_right = [], np.zeros(len(left.nodes), np.int64), np.zeros(len(right.nodes), np.int64)
     place = np.full(distinct, -1)
     for i, own in enumerate(left.sets):
         size = len(own)
@@ -110,11 +115,19 @@ def linked_pairs(left: Sets, right: Sets, joined: Forest, percent: int, distinct
         possible &= np.minimum(left.slices[i], right.slices).sum(axis=1) >= need  # the rest, slice by slice
         if same:
             possible[:i + 1] = False
-        for j in np.flatnonzero(possible):
-            if joined.group[i] != joined.group[offset + j] and (place[right.sets[j]] >= 0).sum() >= need[j]:
-                joined.join(i, offset + j)
-                yield left.nodes[i], right.nodes[j]
+        found = np.flatnonzero(possible)
+        if len(found):
+            shared = place[np.concatenate([right.sets[j] for j in found])] >= 0
+            sizes = right.sizes[found]
+            found = found[np.add.reduceat(shared, np.cumsum(sizes) - sizes, dtype=np.int64) >= need[found]]
+            links_left[i] += right.copies[found].sum()
+            links_right[found] += left.copies[i]
+            for j in found[joined.group[offset + found] != joined.group[i]]:
+                if joined.group[i] != joined.group[offset + j]:
+                    joined.join(i, offset + j)
+                    edges.append((left.nodes[i], right.nodes[j]))
         place[own] = -1
+    return edges, links_left, links_right
 
 
 def _numbered(chunks: list[list[dict]], percent: int) -> tuple[list[Sets], int]:
@@ -122,56 +135,69 @@ def _numbered(chunks: list[list[dict]], percent: int) -> tuple[list[Sets], int]:
     sets = [[np.frombuffer(row["shingles"], np.uint64) for row in rows] for rows in chunks]
     keys, which = np.unique(np.concatenate([s for chunk in sets for s in chunk]), return_inverse=True)
     numbers = iter(np.split(which, np.cumsum([len(s) for chunk in sets for s in chunk])[:-1]))
-    return [Sets([row["node"] for row in rows], [next(numbers) for _ in rows], percent) for rows in chunks], len(keys)
+    return [Sets([row["node"] for row in rows], [row["copies"] for row in rows],
+                 [next(numbers) for _ in rows], percent) for rows in chunks], len(keys)
 
 
 def _join_within(percent: int):
-    """Adds ``parts``: for each member of a chunk, the smallest one it hangs together with there."""
+    """Adds for each member of a chunk the smallest one it hangs together with there, and its links there."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
+            parts, links = [], []
             for rows in batch.column("rows"):
                 (own,), distinct = _numbered([rows.as_py()], percent)
-                joined, nodes = Forest(np.arange(len(own.nodes))), np.array(own.nodes)
-                for _ in linked_pairs(own, own, joined, percent, distinct):
-                    pass
-                smallest = np.full(len(nodes), np.iinfo(np.int64).max)
-                np.minimum.at(smallest, joined.group, nodes)
+                joined = Forest(np.arange(len(own.nodes)))
+                _, later, earlier = compared(own, own, joined, percent, distinct)
+                smallest = np.full(len(own.nodes), np.iinfo(np.int64).max)
+                np.minimum.at(smallest, joined.group, own.nodes)
                 parts.append(smallest[joined.group].tolist())
-            yield batch.append_column("parts", pa.array(parts, pa.list_(pa.int64())))
+                links.append((later + earlier).tolist())
+            yield (batch.append_column("parts", pa.array(parts, pa.list_(pa.int64())))
+                   .append_column("links", pa.array(links, pa.list_(pa.int64()))))
 
     return join
 
 
 def _join_across(percent: int):
-    """Links between two chunks, except where their parts are joined already."""
+    """Links ``a`` - ``b`` between two chunks, except where their parts are joined already.
+
+    Rows without ``b`` hold in ``links`` how many documents of other chunks ``a`` links with.
+    """
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = []
+            edges, nodes, links = [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for row in range(batch.num_rows):
                 left, right, *parts = (batch.column(c)[row].as_py() for c in ("left_rows", "right_rows", "left_parts", "right_parts"))
                 (a, b), distinct = _numbered([left, right], percent)
-                links += linked_pairs(a, b, Forest(np.concatenate(parts)), percent, distinct)
-            yield pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+                found, *counts = compared(a, b, Forest(np.concatenate(parts)), percent, distinct)
+                edges += found
+                nodes += [a.nodes, b.nodes]
+                links += counts
+            linked, which = np.unique(np.concatenate(nodes), return_inverse=True)
+            total = np.bincount(which, np.concatenate(links), len(linked)).astype(np.int64)
+            rows = edges + [(n, None) for n in linked[total > 0]]
+            yield pa.record_batch([*(pa.array([x[i] for x in rows], pa.int64()) for i in (0, 1)),
+                                   pa.array([0] * len(edges) + total[total > 0].tolist(), pa.int64())], names=["a", "b", "links"])
 
     return join
 
 
 def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
 
     A document's set holds its distinct shingles of ``width`` words, the whole of a shorter
     text, or nothing without words. Documents link when their sets' intersection is at
-    least ``percent`` of the union; a component is named for its smallest ``doc_id``. Null
-    and empty texts link with nothing. Rows without a ``doc_id`` have no component.
+    least ``percent`` of the union; a component is named for its smallest ``doc_id``, and
+    ``n_links`` counts the other documents that a document links with itself. Null and
+    empty texts link with nothing. Rows without a ``doc_id`` have no component and no links.
     """
     sets = stored(shingled(docs, width, percent), "shingle-sets")
     # One document stands for all with the same set.
     classes = stored(sets.where("doc_id IS NOT NULL").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "n_shingles", "prefix", "shingles")).alias("first"))
-        .select("set_id", F.col("first.doc_id").alias("node"), "first.n_shingles", "first.prefix", "first.shingles"),
+        F.min(F.struct("doc_id", "n_shingles", "prefix", "shingles")).alias("first"), F.count("*").alias("copies"))
+        .select("set_id", "copies", F.col("first.doc_id").alias("node"), "first.n_shingles", "first.prefix", "first.shingles"),
         "shingle-classes")
 
     # Similar sets differ in size by less than a band, so they meet in one of two bands.
@@ -184,15 +210,20 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     meeting = components(met.select(F.array_min("leaders").alias("b"),
                                     F.explode(F.array_union("leaders", F.array("node"))).alias("a")).distinct())
 
-    members = (classes.where("shingles IS NOT NULL").select("node", "shingles").join(meeting, "node")
-               .select(F.col("component").alias("meeting"), "node", "shingles"))
+    members = (classes.where("shingles IS NOT NULL").select("node", "copies", "shingles").join(meeting, "node")
+               .select(F.col("component").alias("meeting"), "node", "copies", "shingles"))
     packed = chunks(members, "meeting", "node", LARGEST_GROUP)
-    schema = T.StructType(packed.schema.fields + [T.StructField("parts", T.ArrayType(T.LongType()))])
+    schema = T.StructType(packed.schema.fields + [T.StructField(c, T.ArrayType(T.LongType())) for c in ("parts", "links")])
     packed = stored(packed.mapInArrow(_join_within(percent), schema), "chunks")
-    within = packed.select(F.explode(F.arrays_zip(F.col("rows.node").alias("a"), F.col("parts").alias("b")))).select("col.a", "col.b")
-    across = chunk_pairs(packed, "meeting", "rows", "parts").mapInArrow(_join_across(percent), "a bigint, b bigint")
-    links = within.where("a != b").union(across)
-    named = classes.select("set_id", "node").join(components(links), "node", "left").select(
-        "set_id", F.coalesce("component", "node").alias("component_id"))
+    within = packed.select(F.explode(F.arrays_zip(F.col("rows.node").alias("a"), F.col("parts").alias("b"), "links"))).select("col.*")
+    across = chunk_pairs(packed, "meeting", "rows", "parts").mapInArrow(_join_across(percent), "a bigint, b bigint, links bigint")
+    found = stored(within.union(across), "links")
+    links = found.where("links > 0").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    groups = components(found.where("a != b").select("a", "b"))
+    named = classes.join(groups, "node", "left").join(links, "node", "left").select(
+        "set_id", F.coalesce("component", "node").alias("component_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     return (sets.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
+                    F.when(can_link, F.col("n_links")).otherwise(0).alias("n_links")))

@@ -86,7 +86,8 @@ def text_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their 4-word shingles."""
-    return ngram_join.link_similar(table(spark, root, "documents"), width=4, percent=85)
+    found = ngram_join.link_similar(table(spark, root, "documents"), width=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:

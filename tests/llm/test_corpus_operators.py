@@ -86,13 +86,15 @@ def test_similar_sets_are_linked(documents):
     sets = [(d, frozenset(tuple(w[k:k + 4]) for k in range(max(len(w) - 3, 1))) if (w := split(t, LOWER)) else frozenset())
             for d, t in rows]
     component = {d: d for d, _ in rows}
+    links = [sum(100 * len(x & y) >= 85 * len(x | y) > 0 for _, y in sets) - bool(x) for _, x in sets]
     for a, x in sets:
         for b, y in sets:
             if a < b and 100 * len(x & y) >= 85 * len(x | y) > 0:
                 old, new = sorted((component[a], component[b]), reverse=True)
                 component = {d: new if c == old else c for d, c in component.items()}
     got = ngram_join.link_similar(documents(rows), 4, 85).collect()
-    assert sorted(map(tuple, got)) == sorted((d, len(s), component[d]) for d, s in sets)
+    assert sorted(map(tuple, got)) == sorted((d, len(s), component[d], n) for (d, s), n in zip(sets, links))
+    assert max(links) > ngram_join.LARGEST_GROUP  # some are found across chunks
 
 
 def test_interpolated_model_counts_and_beats_the_base(documents):
