@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardloom.llm import decontamination, embedding_dedup, interpolated_lm, language_id, ngram_join, packing, quality, substring_dedup, token_files, toxicity
+from rewardloom.llm import (byte_pairs, decontamination, embedding_dedup, fill_in_middle, importance, interpolated_lm, language_id,
+                            ngram_join, packing, quality, substring_dedup, token_files, toxicity)
 from rewardloom.llm.labelled import fold
 from rewardloom.session import fresh_folder
 
@@ -93,3 +94,22 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings with equal labels and a cosine of 0.93 or more."""
     return embedding_dedup.link_vectors(table(spark, root, "embeddings"))
+
+
+def middles_to_fill_in(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of all documents rearranged for filling in the middle, and of the texts restored from that."""
+    return fill_in_middle.digests(fill_in_middle.output_chunks(table(spark, root, "documents")))
+
+
+def importance_sample(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with their score; the tenth that is most like the benchmark texts is ranked."""
+    drawn = importance.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def byte_pair_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    coded = byte_pairs.decode(byte_pairs.encode(table(spark, root, "documents")))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
