@@ -81,7 +81,7 @@ def ordinal_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
         F.coalesce(F.sum("_n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
     return (local.join(offsets.select(part, "_offset"), part)
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop(part, "_local", "_offset"))
 
 
@@ -95,4 +95,5 @@ def keeper_rankings(stats: DataFrame) -> DataFrame:
     ranked = ordinal_rank(ranked, [F.desc_nulls_last("avg_daily_consume_events_reward"),
                                    F.asc("keeper_address")], "consume_rank")
     return ranked.select("keeper_address", "total_transactions_confirmed",
-                         "avg_daily_consume_events_reward", "txn_rank", "consume_rank")
+                         "avg_daily_consume_events_reward", F.col("txn_rank").cast("int"),
+                         F.col("consume_rank").cast("int"))
