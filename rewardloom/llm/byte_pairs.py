@@ -14,7 +14,6 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from hashlib import blake2b
 from heapq import heapify, heappop, heappush
 from itertools import count
 
@@ -27,9 +26,13 @@ from pyspark.sql import functions as F
 
 #: Cuts a text into pre-tokens: contractions, words, numbers and marks with a space before, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct pre-tokens a task remembers before it starts afresh, which bounds its memory.
-REMEMBERED_PIECES = 400_000
+#: Distinct pieces of text a process remembers before it starts afresh, which bounds its memory.
+REMEMBERED_PIECES = 1_000_000
 ROWS_AT_ONCE = 500
+FIRST_MODULUS = 1 << 30
+_SPREAD = (1 << 89) - 1
+#: Most of what stands between two spaces: a word, and marks that are a pre-token of their own.
+_MARKS = ".,;:!?"
 ENCODED = "doc_id bigint, ids array<int>"
 DECODED = "doc_id bigint, ids array<int>, decoded binary"
 
@@ -45,52 +48,46 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _number(key: bytes) -> int:
+    """A different number for each byte string, spread far beyond all moduli."""
+    return int.from_bytes(key + b"\1", "little") * _SPREAD
+
+
 class PerfectHash:
     """A minimal perfect hash of byte strings: ``n`` keys fill exactly ``n`` slots.
 
     Keys are dealt into small groups. The largest groups choose first: each stores the
-    first move that takes all its keys to free slots. Groups of one key take what is left
-    and store their slot itself, as a negative number. A probe compares the key it finds,
-    so strings that are not keys give None.
+    first modulus that takes all its keys to different free slots. Groups of one key take
+    what is left and store their slot itself, as a negative number. A probe compares the
+    key it finds, so strings that are not keys give None.
     """
 
     def __init__(self, values: dict[bytes, int]):
-        self.size = len(values)
-        self.moves: list[int] = [0] * (self.size // 2 + 1)
-        self.slots: list[tuple[bytes, int] | None] = [None] * self.size
-        groups = defaultdict(list)
+        size = len(values)
+        self.moduli: list[int] = [FIRST_MODULUS] * (size // 2 + 1)
+        self.slots: list[tuple[bytes, int | None]] = [(b"", None)] * max(size, 1)
+        groups, taken = defaultdict(list), [False] * size
         for key in values:
-            groups[self._hash(key)[0]].append(key)
-        free = (slot for slot in range(self.size) if self.slots[slot] is None)
+            groups[_number(key) % len(self.moduli)].append(key)
+        free = (slot for slot in range(size) if not taken[slot])
         for group, keys in sorted(groups.items(), key=lambda item: -len(item[1])):
             if len(keys) == 1:
                 slots = [next(free)]
-                self.moves[group] = -1 - slots[0]
+                self.moduli[group] = -1 - slots[0]
             else:
-                hashes = [self._hash(key)[1:] for key in keys]
-                for move in count():
-                    slots = [self._moved(*h, move) for h in hashes]
-                    if len(set(slots)) == len(slots) and all(self.slots[s] is None for s in slots):
+                for modulus in count(FIRST_MODULUS):
+                    slots = [_number(key) % modulus % size for key in keys]
+                    if len(set(slots)) == len(slots) and not any(taken[slot] for slot in slots):
                         break
-                self.moves[group] = move
+                self.moduli[group] = modulus
             for slot, key in zip(slots, keys):
-                self.slots[slot] = (key, values[key])
-
-    def _hash(self, key: bytes) -> tuple[int, int, int]:
-        number = int.from_bytes(blake2b(key, digest_size=12).digest(), "little")
-        return (number & 0xFFFFFFFF) % len(self.moves), number >> 32 & 0xFFFFFFFF, number >> 64
-
-    def _moved(self, start: int, step: int, move: int) -> int:
-        turns, shift = move % self.size, move // self.size
-        return (start + turns * (step + shift)) % self.size
+                self.slots[slot], taken[slot] = (key, values[key]), True
 
     def get(self, key: bytes) -> int | None:
-        if not self.size:
-            return None
-        group, start, step = self._hash(key)
-        move = self.moves[group]
-        found = self.slots[-1 - move if move < 0 else self._moved(start, step, move)]
-        return found[1] if found[0] == key else None
+        number = _number(key)
+        modulus = self.moduli[number % len(self.moduli)]
+        found, value = self.slots[-1 - modulus if modulus < 0 else number % modulus % len(self.slots)]
+        return value if found == key else None
 
 
 def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -103,8 +100,7 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """
     end, rank = len(piece), ranks.get
     after, before = [*range(1, end + 1)], [*range(-1, end)]
-    pair = [rank(piece[i:i + 2], -1) * end + i for i in range(end)]
-    pair[-1] = -1
+    pair = [rank(piece[i:i + 2], -1) * end + i for i in range(end - 1)] + [-1]
     heap = [merge for merge in pair if merge >= 0]
     heapify(heap)
     while heap:
@@ -133,20 +129,6 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class PieceIds(dict):
-    """The packed 32-bit ids of distinct pre-tokens, each encoded when first met."""
-
-    def __init__(self, ranks: dict[bytes, int], whole: PerfectHash):
-        super().__init__()
-        self.ranks, self.whole = ranks, whole
-
-    def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode()
-        known = self.whole.get(raw)
-        ids = self[piece] = array("i", merged(raw, self.ranks) if known is None else [known]).tobytes()
-        return ids
-
-
 def newer_characters() -> str:
     """A pattern for letters and numbers that the tiktoken library does not know as such.
 
@@ -166,17 +148,68 @@ def newer_characters() -> str:
     return f"[{''.join(f'{a}-{b}' for a, b in spans)}]" if spans else r"(?!)"
 
 
-class Splitter:
-    """Cuts texts into pre-tokens as the tiktoken library does."""
+class PieceIds(dict):
+    """The packed 32-bit ids of distinct pre-tokens, each encoded when first met."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks, self.whole = ranks, PerfectHash(ranks)
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.encode(piece)
+        return ids
+
+    def encode(self, piece: str) -> bytes:
+        raw = piece.encode()
+        known = self.whole.get(raw)
+        return array("i", merged(raw, self.ranks) if known is None else [known]).tobytes()
+
+
+class TextIds(dict):
+    """Encodes texts, and remembers the ids of what stands between two spaces.
+
+    A space that follows no white space starts a pre-token, so what stands between can be
+    cut by itself. Runs of white space may be cut elsewhere: their ids are None, and the
+    whole text is cut at once. Tasks of one Python process share what is remembered.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
+        super().__init__()
+        self.pieces, self.pattern, self.newer = PieceIds(ranks), regex.compile(pattern), re.compile(newer_characters())
+
+    def __missing__(self, rest: str) -> bytes | None:
+        if self.is_word(rest):
+            ids = self.pieces.encode(" " + rest)
+        elif not rest or rest[0].isspace():
+            ids = None
+        elif self.is_word(word := rest.rstrip(_MARKS)):
+            ids = self[word] + self.pieces[rest[len(word):]]
+        else:
+            ids = self.cut(" " + rest)
+        self[rest] = ids
+        return ids
 
-    def __init__(self, pattern: str, newer: str):
-        self.pattern, self.newer = regex.compile(pattern), re.compile(newer)
+    def is_word(self, text: str) -> bool:
+        """Whether a text is letters only."""
+        return text.isalpha() and (text.isascii() or not self.newer.search(text))
 
-    def __call__(self, text: str) -> list[str]:
+    def cut(self, text: str) -> bytes:
+        """The ids of a text, pre-token by pre-token."""
         if text.isascii() or not self.newer.search(text):
-            return self.pattern.findall(text)
-        neither = self.newer.sub("\ue000", text)  # a private character: no letter, number or space
-        return [text[m.start():m.end()] for m in self.pattern.finditer(neither)]
+            found = self.pattern.findall(text)
+        else:
+            neither = self.newer.sub("\ue000", text)  # a private character: no letter, number or space
+            found = [text[m.start():m.end()] for m in self.pattern.finditer(neither)]
+        return b"".join(map(self.pieces.__getitem__, found))
+
+    def encode(self, text: str) -> bytes:
+        """The packed 32-bit ids of a text."""
+        for known in (self, self.pieces):
+            if len(known) > REMEMBERED_PIECES:
+                known.clear()
+        first, *others = text.split(" ")
+        ids = list(map(self.__getitem__, others))
+        return self.cut(text) if None in ids else self.cut(first) + b"".join(ids)
 
 
 def encode(docs: DataFrame, ranks: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -185,22 +218,17 @@ def encode(docs: DataFrame, ranks: str | None = None, pattern: str = SPLIT_PATTE
     A null or empty text has no ids. Each row of ``docs`` gives one row, repeated rows too;
     other columns are left out.
     """
-    context = docs.sparkSession.sparkContext
-    vocabulary = read_ranks(ranks)
-    shared = context.broadcast((vocabulary, PerfectHash(vocabulary), pattern, newer_characters()))
+    shared = docs.sparkSession.sparkContext.broadcast(TextIds(read_ranks(ranks), pattern))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_token, whole, *patterns = shared.value
-        cut, known = Splitter(*patterns), PieceIds(by_token, whole)
+        encoded = shared.value.encode
         for batch in batches:
             for i in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(i, ROWS_AT_ONCE)
-                ids = [b"".join(map(known.__getitem__, cut(t or ""))) for t in rows.column("text").to_pylist()]
+                ids = [encoded(t or "") for t in rows.column("text").to_pylist()]
                 starts = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(starts, np.frombuffer(b"".join(ids), np.int32))
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), lists], ["doc_id", "ids"])
-                if len(known) > REMEMBERED_PIECES:
-                    known.clear()
 
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(encode_batches, ENCODED)
@@ -218,7 +246,10 @@ def decode(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
         for batch in batches:
             for i in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(i, ROWS_AT_ONCE)
-                texts = [b"".join(map(token, ids or ())) for ids in rows.column("ids").to_pylist()]
+                lists = rows.column("ids")
+                ids = lists.flatten().to_numpy().tolist()
+                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+                texts = [b"".join(map(token, ids[a:b])) for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.binary())],
                                                  ["doc_id", "ids", "decoded"])
 

@@ -115,9 +115,9 @@ def test_nothing_to_sample(documents, spark):
 
 def test_perfect_hash_fills_all_slots():
     ranks = byte_pairs.read_ranks()
-    for keys in (ranks, {}, {b"one": 1}, {b"a": 0, b"b": 5}):
+    for keys in (ranks, {}, {b"one": 1}, {bytes([i]) * n: i for i in range(9) for n in (1, 2, 3)}):
         found = byte_pairs.PerfectHash(keys)
-        assert sorted(found.slots) == sorted(keys.items())
+        assert sorted(found.slots) == sorted(keys.items() or [(b"", None)])
         assert all(found.get(key) == value for key, value in keys.items())
         assert found.get(b"surely not a token") is None
 
