@@ -161,6 +161,20 @@ def land_from(flat: DataFrame, chosen_fetches: DataFrame, side_rows: int | None
             .drop("_after", "_till"))
 
 
+def only_fetches(flat: DataFrame, chosen_fetches: DataFrame, most_ids: int = 10_000) -> DataFrame:
+    """Rows of the chosen responses, by a filter that reaches the file scan.
+
+    Up to ``most_ids`` responses (ten weeks of windows) are named one by one. For more, the
+    filter keeps what lies between the first and the last id, and some other rows stay.
+    """
+    fetch_id = F.col("fetch_id")
+    ids = [r.fetch_id for r in chosen_fetches.select("fetch_id").limit(most_ids + 1).collect()]
+    if len(ids) <= most_ids:
+        return flat.where(fetch_id.isin(ids))
+    first, last = chosen_fetches.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    return flat.where(fetch_id.between(first, last))
+
+
 def quarantine_instructions(flat: DataFrame, fetches: DataFrame, side_rows: int | None = None) -> DataFrame:
     """Rows that cannot land, each with the first reason it fails."""
     return (with_landing(flat, fetches, side_rows).where(F.col("reason").isNotNull())

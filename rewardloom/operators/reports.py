@@ -102,3 +102,19 @@ def wallet_lookup(queries: DataFrame, totals_snapshot: DataFrame) -> DataFrame:
                                   "total_keeper_reward", "as_of_date")
     return asked.join(snap, "address").select("address", "times_asked", "total_keeper_reward",
                                               "as_of_date")
+
+
+def replies_as_asked(queries: DataFrame, totals: DataFrame) -> DataFrame:
+    """For each ``rewards`` question, the wallet's total as of the day before it was asked.
+
+    ``totals`` holds stored totals by ``as_of_date``. Without a total for the very day
+    before, the latest earlier day of the whole table counts. Questions about wallets that
+    had no total then get no row.
+    """
+    rewards = queries.where(F.col("command") == F.lit("rewards")).withColumn("_asked_on", F.to_date("asked_at"))
+    stored_days = [row.as_of_date for row in totals.select("as_of_date").distinct().collect()]  # calendar-sized
+    earlier = F.filter(F.lit(stored_days).cast("array<date>"), lambda day: day < F.col("_asked_on"))
+    days = rewards.select("_asked_on").distinct().withColumn("as_of_date", F.array_max(earlier))
+    known = totals.select("as_of_date", F.col("keeper_address").alias("address"), "total_keeper_reward")
+    return (rewards.join(days, "_asked_on").join(known, ["as_of_date", "address"])
+            .select("query_id", "asked_at", "address", "as_of_date", "total_keeper_reward"))

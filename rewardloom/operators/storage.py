@@ -23,7 +23,7 @@ WINDOW_OBJECT_PATTERN = rf"^raw/(\d{{4}}-\d{{2}}-\d{{2}})/({_ISO})-({_ISO})\.par
 DAY_FOLDER_PATTERN = r"^raw/(\d{4}-\d{2}-\d{2})/"
 
 
-def _names_a_window() -> F.Column:
+def names_a_window() -> F.Column:
     """Whether ``name`` has the form of a window file and real dates in it."""
     part = lambda i: F.regexp_extract("name", WINDOW_OBJECT_PATTERN, i)
     return (F.col("name").rlike(WINDOW_OBJECT_PATTERN) & C.parse_day(part(1)).isNotNull()
@@ -39,7 +39,7 @@ def raw_object_windows(objects: DataFrame, cfg: RewardConfig = DEFAULT) -> DataF
         C.parse_iso_second(F.regexp_extract(name, WINDOW_OBJECT_PATTERN, 2)).alias("window_after"),
         C.parse_iso_second(F.regexp_extract(name, WINDOW_OBJECT_PATTERN, 3)).alias("window_till"),
         "size_bytes", "updated")
-    parsed = parsed.where(_names_a_window())
+    parsed = parsed.where(names_a_window())
     consistent = ((F.col("folder_day") == F.to_date("window_after"))
                   & (F.col("window_till") == C.window_end(F.col("window_after"), cfg)))
     return parsed.select("name", "folder_day", "window_after", "window_till",
@@ -55,7 +55,7 @@ def raw_day_listing(objects: DataFrame) -> DataFrame:
             .withColumn("folder_day", C.parse_day(day_text))
             .where(F.col("folder_day").isNotNull())
             .withColumn("_marker", name == F.concat(F.lit("raw/"), day_text, F.lit("/")))
-            .withColumn("_window", _names_a_window()))
+            .withColumn("_window", names_a_window()))
     member = ~F.col("_marker")
     return (rows.groupBy("folder_day")
             .agg(F.count_if(member).alias("objects"),

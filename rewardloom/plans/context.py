@@ -31,6 +31,9 @@ UTC = dt.timezone.utc
 REPORT_DAY = dt.date(2026, 3, 13)
 AS_OF_DAY = dt.date(2026, 3, 20)
 INGEST_WINDOW_AFTER = dt.datetime(2026, 3, 13, 12, 0, tzinfo=UTC)
+OUTAGE_END = dt.datetime(2026, 3, 8, 9, 30, tzinfo=UTC)
+PAYOUT_MADE_AT = dt.datetime(2026, 3, 15, 12, 0, tzinfo=UTC)
+PAID_THROUGH, PAYOUT_DAY = dt.date(2026, 3, 14), dt.date(2026, 3, 21)
 BACKFILL_START = dt.datetime(2026, 3, 12, 0, 0, tzinfo=UTC)
 BACKFILL_END = dt.datetime(2026, 3, 15, 0, 0, tzinfo=UTC)
 
@@ -51,6 +54,12 @@ class KeeperData:
         self.cfg = cfg
         self._program_id = program_id
 
+    def known_at(self, moment: dt.datetime) -> KeeperData:
+        """The same root with only the responses that had been requested before ``moment``."""
+        earlier = KeeperData(self.spark, self.root, self.program_id, self.cfg)
+        earlier.fetches = self.fetches.where(F.col("requested_at") < F.lit(moment))
+        return earlier
+
     @cached_property
     def instructions(self) -> DataFrame:
         return tables.instructions(self.spark, self.root)

@@ -68,12 +68,6 @@ def classified_instructions(spark: SparkSession, root: str) -> DataFrame:
     return ins.classify_instructions(d.flat, d.cfg)
 
 
-def quarantined_instructions(spark: SparkSession, root: str) -> DataFrame:
-    """Rows that cannot land, with the first reason each fails."""
-    d = KeeperData(spark, root)
-    return ins.quarantine_instructions(d.flat, d.fetches, d.fetch_rows)
-
-
 def keeper_transactions(spark: SparkSession, root: str) -> DataFrame:
     """K: distinct keeper transaction rows of each window's latest good response."""
     return KeeperData(spark, root).k

@@ -19,7 +19,7 @@ from rewardloom.operators import fetches as fetch_ops, instructions as ins
 from rewardloom.operators import rewards as rew, stats as st, transactions as txn
 from rewardloom.plans.context import (AS_OF_DAY, BACKFILL_END, BACKFILL_START,
                                       INGEST_WINDOW_AFTER, REPORT_DAY, KeeperData, yesterday_utc)
-from rewardloom.session import fresh_folder
+from rewardloom.session import fresh_folder, written_once
 from rewardloom.sinks import writers as W
 
 REWARDS_TABLE_SCHEMA = T.StructType([
@@ -128,14 +128,19 @@ def publish_totals(totals: DataFrame, table: str, dated: str, snapshot: str,
         W.write_snapshot(published.where(F.col("as_of_date") == F.lit(newest)), snapshot)
 
 
+def run_total_rewards_job(data: KeeperData, table: str, dated: str, snapshot: str, as_of=None) -> DataFrame:
+    """The scheduled totals job: publish every keeper's total as of ``as_of`` (default:
+    yesterday, UTC) to the totals table, the dated folder and, if newest, the snapshot."""
+    as_of = as_of or yesterday_utc()
+    days = data.spark.range(1).select(F.lit(as_of).cast("date").alias("date"))
+    publish_totals(rew.total_rewards_as_of(data.r, as_of), table, dated, snapshot, days)
+    return _read_totals(data.spark, table).where(F.col("as_of_date") == F.lit(as_of).cast("date"))
+
+
 def total_rewards_job(spark: SparkSession, root: str, as_of=AS_OF_DAY) -> DataFrame:
-    """Totals as of one day: dated partition, dated file and (if newest) snapshot."""
+    """The totals job for one day, published to a fresh table and read back."""
     out = fresh_folder(spark, "total-rewards-job")
-    data = KeeperData(spark, root)
-    totals = rew.total_rewards_as_of(data.r, as_of)
-    days = spark.range(1).select(F.lit(as_of).cast("date").alias("date"))
-    publish_totals(totals, f"{out}/totals", f"{out}/cumulative", f"{out}/current", days)
-    return _read_totals(spark, f"{out}/totals").where(F.col("as_of_date") == F.lit(as_of).cast("date"))
+    return run_total_rewards_job(KeeperData(spark, root), f"{out}/totals", f"{out}/cumulative", f"{out}/current", as_of)
 
 
 def total_rewards_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -158,16 +163,20 @@ def current_totals_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return W.read_snapshot(spark, f"{out}/current").select(*schemas.TOTAL_REWARD_COLUMNS)
 
 
+def run_keeper_stats_job(data: KeeperData, snapshot: str, as_of=None) -> DataFrame:
+    """The scheduled statistics job: rebuild the keeper profile as of ``as_of`` (default:
+    yesterday, UTC) and replace the snapshot that lookups read."""
+    as_of = as_of or yesterday_utc()
+    W.write_snapshot(st.keeper_stats(st.keeper_txn_counts(data.lag, as_of, data.cfg),
+                                     st.keeper_reward_stats(data.r, as_of)), snapshot)
+    return W.read_snapshot(data.spark, snapshot).select(*schemas.KEEPER_STATS_COLUMNS)
+
+
 def keeper_stats_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Rebuild the keeper profile (default: as of the latest completed day, which is
-    yesterday when ingest is current) and replace the statistics snapshot."""
-    out = fresh_folder(spark, "keeper-stats-job")
+    """The statistics job as of a day (default: the latest completed one), read back."""
     data = KeeperData(spark, root)
-    as_of = as_of or data.latest_completed_day()
-    profile = st.keeper_stats(st.keeper_txn_counts(data.lag, as_of, data.cfg),
-                              st.keeper_reward_stats(data.r, as_of))
-    W.write_snapshot(profile, f"{out}/current")
-    return W.read_snapshot(spark, f"{out}/current").select(*schemas.KEEPER_STATS_COLUMNS)
+    return run_keeper_stats_job(data, f"{fresh_folder(spark, 'keeper-stats-job')}/current",
+                                as_of or data.latest_completed_day())
 
 
 def publish_rewards(spark: SparkSession, root: str) -> DataFrame:
@@ -213,13 +222,14 @@ def land_windows(data: KeeperData, chosen: DataFrame, windows: DataFrame, table:
     spark = data.spark
     chosen = chosen.join(windows.select(F.col("window_start").alias("window_after")),
                          "window_after", "left_semi")
-    flat = data.flat if flat is None else flat
+    flat = ins.only_fetches(data.flat if flat is None else flat, chosen)
     k = txn.keeper_transactions(ins.land_from(flat, chosen, side_rows), data.program_id, cfg=data.cfg)
     W.write_partitions(k.withColumn("window_date", _window_date()), table,
                        ["window_date", "window_id"])
-    ids = windows.select("window_id")
+    first, last = windows.agg(F.min("date"), F.max("date")).first()
     counts = (spark.read.schema(INGEST_TABLE_SCHEMA).parquet(table)
-              .join(ids, "window_id", "left_semi")
+              .where(F.col("window_date").between(F.lit(first), F.lit(last)))
+              .join(windows.select("window_id"), "window_id", "left_semi")
               .groupBy("window_id").agg(F.count(F.lit(1)).alias("_rows")))
     entries = (windows.join(chosen.select(F.col("window_after").alias("window_start"), "fetch_id"),
                             "window_start", "left")
@@ -237,6 +247,15 @@ def read_ingested(spark: SparkSession, table: str, manifest: str) -> DataFrame:
     return rows.join(live, "window_id", "left_semi").select(*schemas.INGEST_COLUMNS)
 
 
+def read_windows_between(spark: SparkSession, table: str, manifest: str, start: dt.datetime,
+                         end: dt.datetime) -> DataFrame:
+    """The ingested rows of the windows that start in ``[start, end)``."""
+    first, last = (t.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") for t in (start, end))
+    if start >= end:
+        return spark.createDataFrame([], INGEST_TABLE_SCHEMA).select(*schemas.INGEST_COLUMNS)
+    return read_ingested(spark, table, manifest).where((F.col("window_id") >= first) & (F.col("window_id") < last))
+
+
 def run_ingest_window(data: KeeperData, after: dt.datetime, table: str, manifest: str,
                       now: dt.datetime | None = None) -> DataFrame:
     """Land one window from its latest good response, then record it.
@@ -258,8 +277,7 @@ def run_ingest_window(data: KeeperData, after: dt.datetime, table: str, manifest
         raise RuntimeError(f"no good response for window after {after}")
     windows = fetch_ops.window_grid_between(data.spark, after, after + width, data.cfg)
     land_windows(data, chosen, windows, table, manifest)
-    return read_ingested(data.spark, table, manifest).where(
-        F.col("window_id") == after.strftime("%Y%m%dT%H%M%S"))
+    return read_windows_between(data.spark, table, manifest, after, after + width)
 
 
 def ingest_window(spark: SparkSession, root: str, after: dt.datetime = INGEST_WINDOW_AFTER) -> DataFrame:
@@ -273,9 +291,7 @@ def run_ingest_backfill(data: KeeperData, start: dt.datetime, end: dt.datetime,
     windows = fetch_ops.window_grid_between(data.spark, start, end, data.cfg)
     land_windows(data, fetch_ops.latest_good_fetches(data.fetches), windows, table, manifest,
                  side_rows=data.fetch_rows)
-    lo, hi = start.strftime("%Y%m%dT%H%M%S"), end.strftime("%Y%m%dT%H%M%S")
-    return read_ingested(data.spark, table, manifest).where(
-        (F.col("window_id") >= lo) & (F.col("window_id") < hi))
+    return read_windows_between(data.spark, table, manifest, start, end)
 
 
 def ingest_backfill(spark: SparkSession, root: str, start: dt.datetime = BACKFILL_START,
@@ -303,103 +319,90 @@ def merge_refetched_windows(spark: SparkSession, root: str) -> DataFrame:
     return read_ingested(spark, table, manifest)
 
 
-def daily_compaction(spark: SparkSession, root: str, files_per_day: int = 1) -> DataFrame:
-    """Merge each day's window outputs into one output per window start day, the
-    open day included, without dedup. ``files_per_day`` > 1 spreads a large day
-    over several files (rows are salted by transaction id)."""
-    out = fresh_folder(spark, "daily-compaction")
-    data = KeeperData(spark, root)
-    rows = data.k.withColumn("window_date", _window_date())
-    if files_per_day > 1:
-        salt = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_day))
-        rows = rows.repartition("window_date", salt)
-    else:
-        rows = rows.repartition("window_date")
-    W.write_partitions(rows, f"{out}/daily", ["window_date"])
-    return (spark.read.schema(INGEST_TABLE_SCHEMA).parquet(f"{out}/daily")
+def run_daily_compaction(k: DataFrame, out: str, files_per_day: int = 1) -> DataFrame:
+    """Merge the ingested rows ``k`` into one output per window start day, without dedup.
+
+    A day that is compacted again is replaced. ``files_per_day`` > 1 spreads a large day
+    over several files (rows are salted by transaction id).
+    """
+    rows = k.withColumn("window_date", _window_date())
+    salt = [F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_day))] if files_per_day > 1 else []
+    W.write_partitions(rows.repartition("window_date", *salt), out, ["window_date"])
+    return (k.sparkSession.read.schema(INGEST_TABLE_SCHEMA).parquet(out)
             .select(*schemas.INGEST_COLUMNS, "window_date"))
 
 
-def run_api_ingest(data: KeeperData, start: dt.datetime, end: dt.datetime, responses: str,
-                   table: str, manifest: str, request_log: str | None = None,
-                   **source_options: str) -> DataFrame:
-    """Fetch every window of ``[start, end)`` from the API and land it.
-
-    The responses are written once to ``responses``, partitioned by window, so the API
-    is called once per window and a later run leaves other windows' responses alone;
-    keeper rows and manifest entries are derived from that landed copy. The answered
-    requests are then appended to ``request_log``, which live ingest reads as a stream:
-    a request is logged only when its response can be read. ``source_options`` go to the
-    ``keeper_api`` source (transport, endpoint, retries, partitioning).
+def daily_compaction(spark: SparkSession, root: str, files_per_day: int = 1) -> DataFrame:
+    """Every day compacted into a fresh folder, the open day included."""
+    return run_daily_compaction(KeeperData(spark, root).k, f"{fresh_folder(spark, 'daily-compaction')}/daily",
+                                files_per_day)
+
+
+def run_api_requests(spark: SparkSession, program_id: str, start: dt.datetime, end: dt.datetime, responses: str,
+                     request_log: str | None = None, **source_options: str) -> DataFrame:
+    """Request every window of ``[start, end)`` from the API; returns the requests made.
+
+    Good responses are added to ``responses``, which holds them by window day and ``fetch_id``:
+    neither other windows' nor the window's earlier responses change. All requests, bad answers
+    included, are then appended to ``request_log``, which live ingest reads as a stream: a good
+    request is logged only when its response can be read. ``source_options`` go to the ``keeper_api``
+    source (transport, endpoint, retries, partitioning).
     """
     from rewardloom.functions import columns as C
     from rewardloom.sources import keeper_api
 
-    spark = data.spark
     keeper_api.register(spark)
-    fetched = (spark.read.format("keeper_api")
-               .option("start", start.strftime(keeper_api.ISO))
-               .option("end", end.strftime(keeper_api.ISO))
-               .option("program_id", data.program_id)
-               .options(**source_options).load())
-    stored = fetched.withColumn("window_date", F.to_date("window_after")).withColumn(
-        "window_id", C.window_id(F.col("window_after")))
-    W.write_partitions(stored, responses, ["window_date", "window_id"])
-    landed = spark.read.schema(keeper_api.SCHEMA).parquet(responses).where(
-        (F.col("window_after") >= F.lit(start)) & (F.col("window_after") < F.lit(end)))
-    requests = landed.groupBy("fetch_id", "window_after", "window_till").agg(
-        F.max("tries").alias("attempt"), F.max("requested_at").alias("requested_at"))
+    # Kept first, since every further reading of the source would request the windows again.
+    answers = written_once(spark.read.format("keeper_api")
+                           .option("start", start.astimezone(dt.timezone.utc).strftime(keeper_api.ISO))
+                           .option("end", end.astimezone(dt.timezone.utc).strftime(keeper_api.ISO))
+                           .option("program_id", program_id).options(**source_options).load(), "api-answers")
+    stored = (answers.where(F.col("response_rows").isNotNull()).drop("http_status", "errors")
+              .withColumn("window_id", C.window_id(F.col("window_after")))
+              .withColumn("window_date", F.to_date("window_after")))
+    W.append(stored.hint("rebalance", "window_date"), responses, ["window_date"])
+    requests = answers.select(
+        "fetch_id", C.format_iso_second(F.col("window_after")).alias("window_after"),
+        C.format_iso_second(F.col("window_till")).alias("window_till"), F.col("request_no").alias("attempt"),
+        "requested_at", "http_status", "errors", F.lit("live").alias("run_kind")).distinct()
     if request_log is not None:
-        W.append(requests.select(
-            "fetch_id", C.format_iso_second(F.col("window_after")).alias("window_after"),
-            C.format_iso_second(F.col("window_till")).alias("window_till"), "attempt", "requested_at",
-            F.lit(200).alias("http_status"), F.lit(None).cast("string").alias("errors"),
-            F.lit("live").alias("run_kind")), request_log)
-    chosen = requests.select("fetch_id", "window_after", "window_till")
-    flat = landed.where(F.col("response_rows") > 0).select(*schemas.FLAT_INSTRUCTION_COLUMNS)
-    windows = fetch_ops.window_grid_between(spark, start, end, data.cfg)
-    land_windows(data, chosen, windows, table, manifest, flat=flat)
-    lo, hi = start.strftime("%Y%m%dT%H%M%S"), end.strftime("%Y%m%dT%H%M%S")
-    return read_ingested(spark, table, manifest).where(
-        (F.col("window_id") >= lo) & (F.col("window_id") < hi))
+        W.append(requests, request_log)
+    return requests
+
 
+def read_responses(spark: SparkSession, responses: str, start: dt.datetime | None = None,
+                   end: dt.datetime | None = None) -> DataFrame:
+    """The stored responses of the windows that start in ``[start, end)``, or all."""
+    stored = spark.read.parquet(responses)
+    if start is not None:
+        stored = stored.where(F.col("window_date") >= F.lit(start.astimezone(dt.timezone.utc).date()))
+        stored = stored.where(F.col("window_after") >= F.lit(start))
+    return stored if end is None else stored.where(F.col("window_after") < F.lit(end))
 
-def run_legacy_import(spark: SparkSession, raw_root: str, table: str, manifest: str,
-                      dedup: bool = True) -> DataFrame:
-    """Import old-layout window files into the ingest table and manifest.
 
-    Rows get ``date`` and ``window_id`` from their block time, as live ingest
-    gives them; each listed window file gets a manifest entry with its row count,
-    0 for an empty (zero-column) file.
+def run_api_ingest(data: KeeperData, start: dt.datetime, end: dt.datetime, responses: str,
+                   table: str, manifest: str, request_log: str | None = None,
+                   **source_options: str) -> DataFrame:
+    """Request every window of ``[start, end)`` as :func:`run_api_requests` does, and land it.
+
+    Keeper rows and manifest entries are derived from the stored responses.
     """
-    from rewardloom.functions import columns as C
-    from rewardloom.sources import legacy_files
-
-    decoded = legacy_files.read_legacy_rows(spark, raw_root)
-    t = C.parse_iso_second(F.col("block_timestamp_iso8601"))
-    rows = (decoded.where(F.col("file_rows") > 0)
-            .withColumn("_t", t)
-            .select(*schemas.KEEPER_TRANSACTION_COLUMNS,
-                    F.to_date("_t").alias("date"),
-                    C.window_id(C.window_start(F.col("_t"))).alias("window_id"))
-            .repartition("window_id"))
-    if dedup:
-        rows = rows.distinct()
-    W.write_partitions(rows.withColumn("window_date", _window_date()), table,
-                       ["window_date", "window_id"])
-    windows = decoded.select("window_after", "window_till").distinct()
-    counts = (spark.read.schema(INGEST_TABLE_SCHEMA).parquet(table)
-              .groupBy("window_id").agg(F.count(F.lit(1)).alias("_rows")))
-    entries = (windows.select(F.col("window_after").alias("window_start"),
-                              F.col("window_till").alias("window_end"),
-                              C.window_id(F.col("window_after")).alias("window_id"),
-                              F.to_date("window_after").alias("date"))
-               .join(counts, "window_id", "left")
-               .select("window_start", "window_end", "window_id", "date",
-                       F.lit(None).cast("bigint").alias("fetch_id"),
-                       F.coalesce("_rows", F.lit(0)).cast("bigint").alias("row_count")))
-    W.append_manifest(entries, manifest)
-    return read_ingested(spark, table, manifest)
+    spark = data.spark
+    requests = run_api_requests(spark, data.program_id, start, end, responses, request_log, **source_options)
+    chosen = fetch_ops.latest_good_fetches(requests)
+    landed = read_responses(spark, responses, start, end).where(F.col("response_rows") > 0)
+    windows = fetch_ops.window_grid_between(spark, start, end, data.cfg)
+    land_windows(data, chosen, windows, table, manifest, flat=landed.select(*schemas.FLAT_INSTRUCTION_COLUMNS))
+    return read_windows_between(spark, table, manifest, start, end)
+
+
+def request_outcomes(request_log: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per request made: its answer, whether it was good, and the rows of its stored response."""
+    checked = fetch_ops.validate_fetches(request_log, full=True)
+    rows = responses.groupBy("fetch_id").agg(F.max("response_rows").cast("bigint").alias("response_rows"))
+    return checked.join(rows, "fetch_id", "left").select(
+        "window_after", F.col("attempt").cast("bigint").alias("request_no"), "fetch_id", "http_status", "good",
+        "response_rows")
 
 
 # --- daily rewards from the ingest table -----------------------------------------

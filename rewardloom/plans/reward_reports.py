@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from rewardloom.operators import attribution, fetches as fetch_ops, reports, rewards as rew
 from rewardloom.operators import stats as st
+from rewardloom.plans import jobs
 from rewardloom.plans.context import AS_OF_DAY, REPORT_DAY, KeeperData
 from rewardloom.session import written_once
+from rewardloom.sinks import writers as W
+from rewardloom.sources import tables
 
 
 def txn_time_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -111,39 +114,41 @@ def keeper_rankings(spark: SparkSession, root: str, as_of=AS_OF_DAY) -> DataFram
     return st.keeper_rankings(_keeper_stats(KeeperData(spark, root), as_of))
 
 
-def _current_totals(d: KeeperData) -> DataFrame:
-    latest = d.latest_completed_day()
-    if latest is None:
-        return rew.total_rewards_as_of(d.r.where(F.lit(False)), None)
-    return rew.total_rewards_as_of(d.r, latest)
+def current_totals(spark: SparkSession, root: str, snapshot: str | None = None) -> DataFrame:
+    """The totals that lookups read: the newest version of the published ``snapshot``.
 
+    Without one, the totals of the latest completed day are published first.
+    """
+    return jobs.current_totals_snapshot(spark, root) if snapshot is None else W.read_snapshot(spark, snapshot)
 
-def _current_stats(d: KeeperData) -> DataFrame:
-    latest = d.latest_completed_day()
-    return _keeper_stats(d, latest)
 
+def current_stats(spark: SparkSession, root: str, snapshot: str | None = None) -> DataFrame:
+    """The same for the keeper statistics."""
+    return jobs.keeper_stats_job(spark, root) if snapshot is None else W.read_snapshot(spark, snapshot)
 
-def current_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Every keeper's total as of the latest completed day (what lookups read)."""
-    return _current_totals(KeeperData(spark, root))
 
+def wallet_lookup(spark: SparkSession, root: str, snapshot: str | None = None) -> DataFrame:
+    """The current total of every asked wallet found in the totals snapshot."""
+    return reports.wallet_lookup(tables.wallet_queries(spark, root), current_totals(spark, root, snapshot))
 
-def wallet_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """The current total of every asked wallet found in the snapshot."""
-    d = KeeperData(spark, root)
-    return reports.wallet_lookup(d.wallet_queries, _current_totals(d))
 
+def rewards_report(spark: SparkSession, root: str, snapshot: str | None = None) -> DataFrame:
+    """A formatted reply to every rewards lookup of a wallet in the totals snapshot."""
+    return reports.rewards_report(tables.wallet_queries(spark, root), current_totals(spark, root, snapshot))
 
-def rewards_report(spark: SparkSession, root: str) -> DataFrame:
-    """A formatted reply to every rewards lookup of a known wallet."""
-    d = KeeperData(spark, root)
-    return reports.rewards_report(d.wallet_queries, _current_totals(d))
 
+def stats_report(spark: SparkSession, root: str, snapshot: str | None = None) -> DataFrame:
+    """A formatted reply with 22 statistics to every stats lookup of a wallet in the statistics snapshot."""
+    return reports.stats_report(tables.wallet_queries(spark, root), current_stats(spark, root, snapshot))
 
-def stats_report(spark: SparkSession, root: str) -> DataFrame:
-    """A formatted reply with 22 statistics to every stats lookup of a known wallet."""
-    d = KeeperData(spark, root)
-    return reports.stats_report(d.wallet_queries, _current_stats(d))
+
+def replies_as_asked(spark: SparkSession, root: str, totals: str | None = None) -> DataFrame:
+    """What each rewards question was answered from: the stored totals of the day before.
+
+    ``totals`` is the folder of the totals table; without one, all days are published first.
+    """
+    stored = jobs.total_rewards_backfill(spark, root) if totals is None else spark.read.parquet(totals)
+    return reports.replies_as_asked(tables.wallet_queries(spark, root), stored)
 
 
 def keeper_share_concentration(spark: SparkSession, root: str) -> DataFrame:

@@ -72,6 +72,11 @@ WALLET_QUERIES = T.StructType([
     T.StructField("address", T.StringType()),
 ])
 
+WINDOW_FILES = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 EVENTS = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("ts", T.TimestampNTZType()),
@@ -87,6 +92,7 @@ INPUTS: dict[str, T.StructType] = {
     "raw_objects": RAW_OBJECTS,
     "reward_rates": REWARD_RATES,
     "wallet_queries": WALLET_QUERIES,
+    "window_files": WINDOW_FILES,
     "events": EVENTS,
 }
 

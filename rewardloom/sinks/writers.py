@@ -60,10 +60,11 @@ def new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def write_snapshot(df: DataFrame, path: str, version: str | None = None) -> str:
+def write_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new version of the snapshot at ``path``; returns the version."""
-    version = version or new_version()
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{VERSION_COLUMN}={version}")
+    version = new_version()
+    (df.write.mode("errorifexists").partitionBy(*partition_by)
+     .parquet(f"{path.rstrip('/')}/{VERSION_COLUMN}={version}"))
     return version
 
 

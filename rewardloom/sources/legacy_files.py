@@ -1,4 +1,4 @@
-"""Import window files written in the old landing layout.
+"""Window files of the old landing layout, decoded inside tasks.
 
 The old layout stores one Parquet file per window at
 ``raw/<day>/<after>-<till>.parquet``, with colons in the names, columns named by
@@ -6,23 +6,21 @@ their dotted JSON path (``block.height``, ``block.timestamp.iso8601``), the fee
 payer renamed to a program-specific keeper column, a pandas index column, and a
 file with no columns at all for an empty window.
 
-Spark's Parquet reader cannot take those files directly (colon names, empty
-schemas), and Hadoop's local checksum file system cannot even open them. They are
-listed with the ``binaryFile`` source (paths only, no content) and each file is
-read by path with pyarrow inside ``mapInArrow`` tasks, so listing and decoding are
-spread over the cluster, one file per row.
+Files come as rows of ``name`` and ``content``: from an archive table that holds them,
+or read from a folder by :func:`files_under`. Spark's Parquet reader cannot open them
+where they lie (colon names, empty schemas), so tasks decode them with pyarrow.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rewardloom.operators import storage
 
@@ -40,75 +38,70 @@ OLD_COLUMN_NAMES = {
     "transaction_id": "transaction_id",
 }
 
-DECODED = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("file_columns", T.IntegerType()),
-    T.StructField("file_rows", T.LongType()),
-    T.StructField("block_height", T.LongType()),
-    T.StructField("block_timestamp_iso8601", T.StringType()),
-    T.StructField("keeper_address", T.StringType()),
-    T.StructField("instruction_type", T.StringType()),
-    T.StructField("transaction_id", T.StringType()),
-])
-
-_TARGETS = [f.name for f in DECODED.fields[3:]]
-_ARROW = pa.schema([(f.name, pa.int64() if isinstance(f.dataType, T.LongType)
-                     else pa.int32() if isinstance(f.dataType, T.IntegerType) else pa.string())
-                    for f in DECODED.fields])
-
-
-def _read(path: str) -> pa.Table:
-    if path.startswith("file:"):
-        local = path[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return pq.read_table(local)
-    fs, inner = pafs.FileSystem.from_uri(path)
-    return pq.read_table(inner, filesystem=fs)
-
-
-def _decode_file(path: str) -> pa.Table:
-    table = _read(path)
-    n = table.num_rows if table.num_columns else 0
-    if n == 0:
-        cols = {"path": [path], "file_columns": [table.num_columns], "file_rows": [0]}
-        cols.update({t: [None] for t in _TARGETS})
-        return pa.table(cols, schema=_ARROW)
-    renamed = {}
-    for name in table.column_names:
-        target = OLD_COLUMN_NAMES.get(name) or ("keeper_address" if name.endswith("_keeper_address") else None)
-        if target and target not in renamed:
-            renamed[target] = table.column(name)
-    cols = {"path": pa.array([path] * n), "file_columns": pa.array([table.num_columns] * n, pa.int32()),
-            "file_rows": pa.array([n] * n, pa.int64())}
-    for t in _TARGETS:
-        field = _ARROW.field(t)
-        cols[t] = renamed[t].cast(field.type) if t in renamed else pa.nulls(n, field.type)
-    return pa.table(cols, schema=_ARROW)
-
-
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path in batch.column("path").to_pylist():
-            yield from _decode_file(path).to_batches()
-
-
-def list_window_files(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Window files under ``raw_root`` (the folder holding ``raw/``), parsed like
-    the bucket listing: name, day folder, window bounds, size and write time."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(f"{raw_root.rstrip('/')}/raw").select("path", "length", "modificationTime"))
-    named = files.select(
-        F.regexp_extract("path", r"(raw/[^/]+/[^/]+)$", 1).alias("name"),
-        F.col("length").alias("size_bytes"), F.col("modificationTime").alias("updated"), "path")
-    return storage.raw_object_windows(named).join(named.select("name", "path"), "name")
-
-
-def read_legacy_rows(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Decoded rows of every window file, with its window; one row with NULL
-    fields and ``file_rows = 0`` for an empty file."""
-    windows = list_window_files(spark, raw_root)
-    # One path per row; spread them so the decoding runs in parallel.
-    paths = windows.select("path").repartition("path")
-    decoded = paths.mapInArrow(_decode, DECODED)
-    return decoded.join(windows, "path")
+ROWS = pa.schema({"name": pa.string(), "block_height": pa.int64(), "block_timestamp_iso8601": pa.string(),
+                  "keeper_address": pa.string(), "instruction_type": pa.string(), "transaction_id": pa.string()})
+COUNTS = pa.schema({"name": pa.string(), "stored_rows": pa.int64()})
+
+
+def _rows(name: str, file: pq.ParquetFile) -> Iterator[pa.RecordBatch]:
+    """A file's rows under today's column names; columns it lacks are null."""
+    places = {}
+    for i, column in enumerate(file.schema_arrow.names):
+        target = OLD_COLUMN_NAMES.get(column) or ("keeper_address" if column.endswith("_keeper_address") else None)
+        places.setdefault(target, i)
+    for batch in file.iter_batches() if file.metadata.num_rows else ():
+        columns = [batch.column(places[f.name]).cast(f.type) if f.name in places else pa.nulls(batch.num_rows, f.type)
+                   for f in list(ROWS)[1:]]
+        yield pa.RecordBatch.from_arrays([pa.array([name] * batch.num_rows), *columns], schema=ROWS)
+
+
+def _count(name: str, file: pq.ParquetFile) -> Iterator[pa.RecordBatch]:
+    yield pa.RecordBatch.from_arrays([[name], pa.array([file.metadata.num_rows])], schema=COUNTS)
+
+
+def _decoded(files: DataFrame, read, schema: pa.Schema) -> DataFrame:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column("name"), batch.column("content")):
+                yield from read(name.as_py(), pq.ParquetFile(pa.BufferReader(content.as_buffer())))
+
+    return files.select("name", "content").mapInArrow(decode, from_arrow_schema(schema))
+
+
+def window_files(files: DataFrame) -> DataFrame:
+    """The files whose name is that of a window; markers, uploads and copies are left out."""
+    return files.where(storage.names_a_window())
+
+
+def stored_rows(files: DataFrame) -> DataFrame:
+    """Every row of every window file with the file's ``name``, repeats included."""
+    return _decoded(window_files(files), _rows, ROWS)
+
+
+def stored_counts(files: DataFrame) -> DataFrame:
+    """``name`` and ``stored_rows`` of every window file, from its footer alone."""
+    return _decoded(window_files(files), _count, COUNTS)
+
+
+def _content(path: str) -> bytes:
+    system, inner = pafs.FileSystem.from_uri(path)
+    with system.open_input_file(inner) as file:
+        return file.read()
+
+
+def files_under(spark: SparkSession, raw_root: str) -> DataFrame:
+    """``name`` and ``content`` of the window files under ``raw_root``, the folder holding ``raw/``.
+
+    Only paths are listed with Spark's ``binaryFile`` source: Hadoop's local file system
+    cannot open names with colons. Tasks read the files by path.
+    """
+    paths = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{raw_root.rstrip('/')}/raw").select("path"))
+    named = paths.select(F.regexp_extract("path", r"(raw/[^/]+/[^/]+)$", 1).alias("name"), "path")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, path in zip(*(column.to_pylist() for column in batch.columns)):
+                yield pa.RecordBatch.from_arrays([[name], pa.array([_content(path)], pa.binary())], ["name", "content"])
+
+    return named.where(storage.names_a_window()).repartition("path").mapInArrow(read, "name string, content binary")

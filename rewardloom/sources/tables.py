@@ -36,5 +36,9 @@ def wallet_queries(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "wallet_queries")
 
 
+def window_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "window_files")
+
+
 def events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "events")

@@ -54,12 +54,13 @@ def test_source_retries_until_good_and_keeps_empty_windows(spark, recorded):
     df = (spark.read.format("keeper_api").option("start", "2026-03-13T12:00:00Z")
           .option("end", "2026-03-13T12:30:00Z").option("program_id", PROG)
           .options(**_options(recorded)).load())
-    rows = df.select("window_after", "tries", "response_rows", "transaction_signature").collect()
+    rows = df.select("window_after", "request_no", "response_rows", "transaction_signature", "errors").collect()
     by_window = {}
     for r in rows:
-        by_window.setdefault(r.window_after.strftime("%H:%M"), []).append((r.tries, r.response_rows,
+        by_window.setdefault(r.window_after.strftime("%H:%M"), []).append((r.request_no, r.response_rows,
                                                                            r.transaction_signature))
-    assert sorted(by_window["12:00"]) == [(3, 3, "s1"), (3, 3, "s1"), (3, 3, "s2")]
+    assert sorted(by_window["12:00"]) == [(1, None, None), (2, None, None), (3, 3, "s1"), (3, 3, "s1"), (3, 3, "s2")]
+    assert [r.errors for r in rows if r.errors] == ['[{"message": "Query timeout exceeded"}]']
     assert by_window["12:10"] == [(1, 0, None)]
     assert by_window["12:20"] == [(1, 1, "s3")]
 
@@ -94,5 +95,30 @@ def test_consecutive_runs_keep_each_others_responses_and_log_them(spark, recorde
                             f"{out}/m", f"{out}/log", **_options(recorded))
     assert spark.read.parquet(f"{out}/responses").select("window_id").distinct().count() == 3
     logged = spark.read.schema(schemas.FETCHES).parquet(f"{out}/log").orderBy("window_after").collect()
-    assert [(r.window_after, r.attempt, r.http_status) for r in logged] == [
-        ("2026-03-13T12:00:00Z", 3, 200), ("2026-03-13T12:10:00Z", 1, 200), ("2026-03-13T12:20:00Z", 1, 200)]
+    assert sorted((r.window_after, r.attempt, r.http_status, r.errors is None) for r in logged) == [
+        ("2026-03-13T12:00:00Z", 1, 429, True), ("2026-03-13T12:00:00Z", 2, 200, False),
+        ("2026-03-13T12:00:00Z", 3, 200, True), ("2026-03-13T12:10:00Z", 1, 200, True),
+        ("2026-03-13T12:20:00Z", 1, 200, True)]
+
+
+def test_windows_fetched_again_keep_both_responses(spark, recorded, sf001):
+    data, out = KeeperData(spark, sf001, program_id=PROG), fresh_folder(spark, "test-api")
+    start = dt.datetime(2026, 3, 13, 12, 20, tzinfo=UTC)
+    for _ in range(2):
+        got = jobs.run_api_ingest(data, start, start + dt.timedelta(minutes=10), f"{out}/responses", f"{out}/i",
+                                  f"{out}/m", f"{out}/log", **_options(recorded))
+    assert [r.transaction_id for r in got.collect()] == ["s3"]
+    stored = jobs.read_responses(spark, f"{out}/responses")
+    assert stored.select("fetch_id").distinct().count() == stored.count() == 2
+    outcomes = jobs.request_outcomes(spark.read.parquet(f"{out}/log"), stored).collect()
+    assert [(r.request_no, r.good, r.response_rows) for r in outcomes] == [(1, True, 1)] * 2
+
+
+def test_windows_without_a_good_answer_can_be_reported(spark, recorded, sf001):
+    out = fresh_folder(spark, "test-api")
+    start = dt.datetime(2026, 3, 13, 12, tzinfo=UTC)
+    jobs.run_api_requests(spark, PROG, start, start + dt.timedelta(minutes=20), f"{out}/responses", f"{out}/log",
+                          **_options(recorded, max_tries="2", failed_windows="report"))
+    outcomes = jobs.request_outcomes(spark.read.parquet(f"{out}/log"), jobs.read_responses(spark, f"{out}/responses"))
+    assert sorted((r.window_after.minute, r.request_no, r.good, r.response_rows) for r in outcomes.collect()) == [
+        (0, 1, False, None), (0, 2, False, None), (10, 1, True, 0)]

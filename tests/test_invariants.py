@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from rewardloom.plans import ingest_reports as IR, reward_reports as RR
+from rewardloom.plans import ingest_reports as IR, responses, reward_reports as RR
 
 
 @pytest.fixture(scope="module")
@@ -67,4 +67,4 @@ def test_quarantine_and_landing_cover_the_input(spark, root):
     from rewardloom.plans.context import KeeperData
 
     d = KeeperData(spark, root)
-    assert IR.quarantined_instructions(spark, root).count() + d.landed.count() == d.instructions.count()
+    assert responses.quarantined_instructions(spark, root).count() + d.landed.count() == d.instructions.count()
