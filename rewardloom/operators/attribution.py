@@ -11,9 +11,12 @@ every window of the history.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rewardloom.config import DEFAULT, RewardConfig
 from rewardloom.functions import columns as C
 
 LAG_COLUMNS = ("keeper_address", "instruction_type", "transaction_id", "block_height",
@@ -25,13 +28,14 @@ def _date_time() -> Column:
     return F.date_trunc("second", t)
 
 
-def lag_within(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+def lag_within(rows: DataFrame, key: str, order: list[str], history: DataFrame | None = None) -> DataFrame:
     """Add ``seconds_since_last_txn``: seconds since the previous row with the same
     ``key`` in ``order`` (which starts with ``date_time``), over all history.
-    ``rows`` needs ``window_id`` and ``date_time``."""
+    ``rows`` needs ``window_id`` and ``date_time``. If it holds whole windows of a longer
+    ``history``, only the last times of the other windows are taken from there."""
     within = Window.partitionBy(key, "window_id").orderBy(*order)
     rows = rows.withColumn("_prev", F.lag("date_time").over(within))
-    edges = (rows.groupBy(key, "window_id").agg(F.max("date_time").alias("_last"))
+    edges = ((rows if history is None else history).groupBy(key, "window_id").agg(F.max("date_time").alias("_last"))
              .withColumn("_prev_last",
                          F.lag("_last").over(Window.partitionBy(key).orderBy("window_id")))
              .select(key, "window_id", "_prev_last"))
@@ -54,6 +58,33 @@ def txn_time_lag(k: DataFrame) -> DataFrame:
                    ["date_time", "block_height", "transaction_id"]).select(*LAG_COLUMNS)
 
 
+def txn_time_lag_on(k: DataFrame, days: list[dt.date], cfg: RewardConfig = DEFAULT) -> DataFrame:
+    """The rows of :func:`txn_time_lag` on the given days, without computing the others."""
+    history = k.withColumn("date_time", _date_time())
+    # A window that ends at midnight holds rows of two days.
+    end = C.window_end(C.window_start(F.col("date_time"), cfg), cfg)
+    rows = history.where(F.col("date").isin(days) | F.to_date(end).isin(days))
+    lagged = lag_within(rows, "instruction_type", ["date_time", "block_height", "transaction_id"], history)
+    return lagged.where(F.col("date").isin(days)).select(*LAG_COLUMNS)
+
+
+def days_affected_by(windows: DataFrame, k: DataFrame, cfg: RewardConfig = DEFAULT) -> DataFrame:
+    """The days whose credited time can change when the rows of ``windows`` change.
+
+    Those are the days of the windows (``window_after``, ``window_till``) themselves, and per
+    instruction type the day of the next row after each window, whose gap may start in it.
+    """
+    types = F.explode(F.lit(list(cfg.keeper_types))).alias("instruction_type")
+    marks = windows.select(C.window_id(F.col("window_after")).alias("window_id"), F.lit(True).alias("changed"), types)
+    first_days = k.groupBy("window_id", "instruction_type").agg(F.min("date").alias("day"))
+    # One row per window and type, whatever the traffic.
+    later = Window.partitionBy("instruction_type").orderBy("window_id").rowsBetween(1, Window.unboundedFollowing)
+    following = (marks.join(first_days, ["window_id", "instruction_type"], "full")
+                 .select("changed", F.first("day", ignorenulls=True).over(later).alias("date")).where("changed"))
+    own = windows.select(F.explode(F.array(F.to_date("window_after"), F.to_date("window_till"))).alias("date"))
+    return own.union(following.select("date")).where(F.col("date").isNotNull()).distinct()
+
+
 def txn_time_lag_by_class(k: DataFrame) -> DataFrame:
     """The same credit with the gap measured within each reward class."""
     rows = (k.withColumn("date_time", _date_time())

@@ -65,6 +65,13 @@ def first_good_fetches(fetches: DataFrame) -> DataFrame:
             .select("fetch_id", "window_after", "window_till", "requested_at"))
 
 
+def refetched_windows(fetches: DataFrame) -> DataFrame:
+    """One row per window with several good responses: the earliest of them."""
+    return (validate_fetches(fetches, full=True)
+            .where((F.col("good_rank") == 1) & (F.col("good_fetches") > 1))
+            .select("fetch_id", "window_after", "window_till", "requested_at"))
+
+
 def fetch_retry_summary(fetches: DataFrame) -> DataFrame:
     """Per requested window: attempts, failures, good responses and landing delay."""
     v = validate_fetches(fetches, full=True)

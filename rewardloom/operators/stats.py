@@ -11,8 +11,9 @@ from rewardloom.config import CONSUME_CLASS, DEFAULT, OTHER_CLASS, RewardConfig
 from rewardloom.session import written_once
 
 
-def transaction_counts(rows: DataFrame, cfg: RewardConfig = DEFAULT) -> DataFrame:
-    """Distinct transactions per keeper, in total and per keeper type, and fees.
+def transaction_counts(rows: DataFrame, cfg: RewardConfig = DEFAULT,
+                       by: tuple[str, ...] = ("keeper_address",)) -> DataFrame:
+    """Distinct transactions per keeper (or other columns), in total and per keeper type, and fees.
 
     Seven exact distinct counts would make Spark expand every row seven times.
     Instead rows are first reduced to one per (keeper, transaction) with a flag
@@ -21,14 +22,14 @@ def transaction_counts(rows: DataFrame, cfg: RewardConfig = DEFAULT) -> DataFram
     one partial row per task).
     """
     flags = [F.max(F.col("instruction_type") == F.lit(t)).alias(f"_{t}") for t in cfg.keeper_types]
-    per_txn = rows.groupBy("keeper_address", "transaction_id").agg(*flags)
+    per_txn = rows.groupBy(*by, "transaction_id").agg(*flags)
     counts = [F.count_if(F.col(f"_{t}")).alias(f"{t}_txns") for t in cfg.keeper_types]
-    return (per_txn.groupBy("keeper_address")
+    return (per_txn.groupBy(*by)
             .agg(F.count(F.lit(1)).alias("total_transactions_confirmed"), *counts)
             .withColumn("total_sol_burn",
                         F.col("total_transactions_confirmed").cast("double")
                         * F.lit(cfg.fee_per_transaction))
-            .select("keeper_address", *schemas.TXN_COUNT_COLUMNS))
+            .select(*by, *schemas.TXN_COUNT_COLUMNS))
 
 
 def keeper_txn_counts(lag: DataFrame, as_of, cfg: RewardConfig = DEFAULT) -> DataFrame:

@@ -55,11 +55,11 @@ def _month(col: str) -> F.Column:
     return F.date_format(col, "yyyy-MM")
 
 
-def _read_rewards(spark: SparkSession, table: str) -> DataFrame:
+def read_rewards(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(REWARDS_TABLE_SCHEMA).parquet(table).select(*schemas.DAILY_REWARD_COLUMNS)
 
 
-def _read_totals(spark: SparkSession, table: str) -> DataFrame:
+def read_totals(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(TOTALS_TABLE_SCHEMA).parquet(table).select(*schemas.TOTAL_REWARD_COLUMNS)
 
 
@@ -70,7 +70,7 @@ def publish_daily_rewards(rewards: DataFrame, table: str, dated: str, days: Data
     dated copy under its month folder from what was just written."""
     spark = rewards.sparkSession
     W.write_days(rewards, table, ["date"], days)
-    written = _read_rewards(spark, table).join(days, "date", "left_semi")
+    written = read_rewards(spark, table).join(days, "date", "left_semi")
     W.write_days(written.withColumn("month", _month("date")), dated, ["month", "date"], days)
 
 
@@ -84,7 +84,7 @@ def run_daily_rewards_job(data: KeeperData, table: str, dated: str, day=None) ->
     rewards = data.daily_rewards(day)
     days = data.spark.range(1).select(F.lit(day).cast("date").alias("date"))
     publish_daily_rewards(rewards, table, dated, days)
-    return _read_rewards(data.spark, table).where(F.col("date") == F.lit(day).cast("date"))
+    return read_rewards(data.spark, table).where(F.col("date") == F.lit(day).cast("date"))
 
 
 def daily_rewards_job(spark: SparkSession, root: str, day=REPORT_DAY) -> DataFrame:
@@ -100,7 +100,7 @@ def daily_rewards_rerun(spark: SparkSession, root: str) -> DataFrame:
     data = KeeperData(spark, root)
     for day in (dt.date(2026, 3, 12), REPORT_DAY, REPORT_DAY):
         run_daily_rewards_job(data, f"{out}/rewards", f"{out}/daily", day)
-    return _read_rewards(spark, f"{out}/rewards")
+    return read_rewards(spark, f"{out}/rewards")
 
 
 def daily_rewards_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +108,7 @@ def daily_rewards_backfill(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_folder(spark, "daily-rewards-backfill")
     data = KeeperData(spark, root)
     publish_daily_rewards(data.r, f"{out}/rewards", f"{out}/daily", data.completed_days)
-    return _read_rewards(spark, f"{out}/rewards")
+    return read_rewards(spark, f"{out}/rewards")
 
 
 # --- cumulative totals -------------------------------------------------------------
@@ -120,7 +120,7 @@ def publish_totals(totals: DataFrame, table: str, dated: str, snapshot: str,
     ``days``."""
     spark = totals.sparkSession
     W.write_days(totals, table, ["as_of_date"], days)
-    published = _read_totals(spark, table)
+    published = read_totals(spark, table)
     written = published.join(days.select(F.col("date").alias("as_of_date")), "as_of_date", "left_semi")
     W.write_days(written.withColumn("month", _month("as_of_date")), dated, ["month", "as_of_date"], days)
     newest = published.agg(F.max("as_of_date")).first()[0]
@@ -134,7 +134,7 @@ def run_total_rewards_job(data: KeeperData, table: str, dated: str, snapshot: st
     as_of = as_of or yesterday_utc()
     days = data.spark.range(1).select(F.lit(as_of).cast("date").alias("date"))
     publish_totals(rew.total_rewards_as_of(data.r, as_of), table, dated, snapshot, days)
-    return _read_totals(data.spark, table).where(F.col("as_of_date") == F.lit(as_of).cast("date"))
+    return read_totals(data.spark, table).where(F.col("as_of_date") == F.lit(as_of).cast("date"))
 
 
 def total_rewards_job(spark: SparkSession, root: str, as_of=AS_OF_DAY) -> DataFrame:
@@ -150,7 +150,7 @@ def total_rewards_backfill(spark: SparkSession, root: str) -> DataFrame:
     totals = rew.total_rewards_backfill(data.r, data.completed_days)
     publish_totals(totals, f"{out}/totals", f"{out}/cumulative", f"{out}/current",
                    data.completed_days)
-    return _read_totals(spark, f"{out}/totals")
+    return read_totals(spark, f"{out}/totals")
 
 
 def current_totals_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -486,4 +486,4 @@ def run_daily_rewards_from_ingest(spark: SparkSession, ingest_table: str, rates:
     rewards = daily_rewards_from_ingest(spark, ingest_table, rates, day, manifest)
     days = spark.range(1).select(F.lit(day).cast("date").alias("date"))
     publish_daily_rewards(rewards, table, dated, days)
-    return _read_rewards(spark, table).where(F.col("date") == F.lit(day).cast("date"))
+    return read_rewards(spark, table).where(F.col("date") == F.lit(day).cast("date"))

@@ -6,11 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardloom.operators import attribution, fetches as fetch_ops, reports, rewards as rew
+from rewardloom.operators import attribution, reports, rewards as rew
 from rewardloom.operators import stats as st
-from rewardloom.plans import jobs
+from rewardloom.plans import jobs, restatement
 from rewardloom.plans.context import AS_OF_DAY, REPORT_DAY, KeeperData
-from rewardloom.session import written_once
 from rewardloom.sinks import writers as W
 from rewardloom.sources import tables
 
@@ -79,13 +78,10 @@ def total_rewards_all_days(spark: SparkSession, root: str) -> DataFrame:
 
 def rewards_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Daily rewards that change once re-fetched windows replace the first responses."""
-    from rewardloom.operators import instructions as ins, transactions as txn
-
-    d = KeeperData(spark, root)
-    first_landed = ins.land_from(d.flat, fetch_ops.first_good_fetches(d.fetches), d.fetch_rows)
-    old_k = txn.keeper_transactions(first_landed, d.program_id, cfg=d.cfg)
-    old = d.rewards(strict=False, lag=attribution.txn_time_lag(written_once(old_k, "first-responses")))
-    return rew.rewards_restatement(old, d.rewards(strict=False))
+    data = KeeperData(spark, root)
+    days = restatement.affected_days(data)
+    old, new = (restatement.rewards_on(data, k, days) for k in (restatement.first_k(data), data.stored_k))
+    return rew.rewards_restatement(old, new)
 
 
 def keeper_txn_counts(spark: SparkSession, root: str, as_of=AS_OF_DAY) -> DataFrame:
