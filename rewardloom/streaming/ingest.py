@@ -56,6 +56,7 @@ class IngestLayout:
         self.rewards = f"{root}/rewards"
         self.arrivals = f"{root}/arrivals"
         self.checkpoint = f"{root}/checkpoint"
+        self.origin = f"{root}/origin"
 
 
 def _window_date() -> F.Column:
@@ -123,7 +124,8 @@ class IngestBatch:
     """The ``foreachBatch`` body of the live ingest stream."""
 
     def __init__(self, responses: Callable[[], DataFrame], rates: DataFrame | None, layout: IngestLayout,
-                 program_id: str, cfg: RewardConfig = DEFAULT):
+                 program_id: str, cfg: RewardConfig = DEFAULT, first_batch: int = 0):
+        self.first_batch = first_batch
         self.responses = responses
         self.rates = rates
         self.layout = layout
@@ -174,7 +176,7 @@ class IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lay = self.layout
+        lay, batch_id = self.layout, self.first_batch + batch_id
         stage = self._committed_attempt(spark, batch_id) or self._stage(batch, batch_id)
         if stage is None:
             return
@@ -259,21 +261,47 @@ def lag_after_seeds(rows: DataFrame, seeds: DataFrame) -> DataFrame:
     return lagged.where(~F.col("_seed")).select(*attribution.LAG_COLUMNS)
 
 
+def stream_origin(spark: SparkSession, layout: IngestLayout, start: dt.datetime | None) -> tuple[int, dt.datetime | None]:
+    """The number of the stream's first batch, and the first window it takes (None: all).
+
+    Both are fixed when a stream starts without a checkpoint. Where windows have landed, all
+    of the log is read again: known rows are found in place and change nothing. An empty
+    store needs an explicit start time, since the log's history may be long. Batches are
+    numbered on from those of a stream whose checkpoint was lost.
+    """
+    if not W.path_exists(spark, layout.checkpoint):
+        landed = W.path_exists(spark, layout.manifest)
+        if not landed and start is None:
+            raise ValueError("no checkpoint and no landed window; give an explicit start time")
+        used = [int(name.removeprefix("batch_id=")) for name in _children(spark, layout.staging)]
+        origin = [(max(used, default=-1) + 1, None if landed else start)]
+        W.write_snapshot(spark.createDataFrame(origin, "first_batch long, since timestamp"), layout.origin)
+    known = W.read_snapshot(spark, layout.origin)
+    if known is None:
+        return 0, None
+    first_batch, since = known.select("first_batch", F.unix_seconds("since")).first()
+    return first_batch, None if since is None else dt.datetime.fromtimestamp(since, dt.timezone.utc)
+
+
 def start_ingest_stream(spark: SparkSession, fetch_log: str, responses: Callable[[], DataFrame], out: str,
                         program_id: str, rates: DataFrame | None = None,
                         files_per_batch: int = 1, available_now: bool = True,
-                        cfg: RewardConfig = DEFAULT) -> StreamingQuery:
-    """Start live ingest over the request-log folder ``fetch_log``.
+                        cfg: RewardConfig = DEFAULT, start: dt.datetime | None = None) -> StreamingQuery:
+    """Start or resume live ingest over the request-log folder ``fetch_log``.
 
     ``responses`` opens the flat response store (``flatten_instructions`` of the
     landed API responses); every batch opens it anew, so responses stored after the
     start are found; ``out`` receives the ingest table, manifest, counters,
-    rewards (when ``rates`` is given) and the stream checkpoint.
+    rewards (when ``rates`` is given) and the stream checkpoint. A first start needs
+    ``start``, the start of the first window to take; later ones go on from the checkpoint.
     """
     layout = IngestLayout(out)
+    first_batch, since = stream_origin(spark, layout, start)
     log = (spark.readStream.schema(schemas.FETCHES)
            .option("maxFilesPerTrigger", files_per_batch).parquet(fetch_log))
-    writer = (log.writeStream.foreachBatch(IngestBatch(responses, rates, layout, program_id, cfg))
+    if since is not None:
+        log = log.where(C.parse_iso_second(F.col("window_after")) >= F.lit(since))
+    writer = (log.writeStream.foreachBatch(IngestBatch(responses, rates, layout, program_id, cfg, first_batch))
               .option("checkpointLocation", layout.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

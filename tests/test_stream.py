@@ -2,7 +2,10 @@
 responses merge, and a restart from the checkpoint changes nothing."""
 
 import datetime as dt
+import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -13,6 +16,7 @@ from rewardloom.streaming import ingest as live
 from test_landing import FETCHES, INSTRUCTIONS, PROG
 
 UTC = dt.timezone.utc
+START = dt.datetime(2026, 3, 13, tzinfo=UTC)
 
 
 def _stage(spark):
@@ -28,7 +32,9 @@ def test_stream_lands_each_row_once_and_survives_restart(spark):
     pattern = _stage(spark)
     responses = ins.flatten_instructions(spark.createDataFrame(INSTRUCTIONS, schemas.INSTRUCTIONS))
     out = fresh_folder(spark, "test-live")
-    q = live.start_ingest_stream(spark, pattern, lambda: responses, out, PROG)
+    with pytest.raises(ValueError, match="explicit start"):
+        live.start_ingest_stream(spark, pattern, lambda: responses, out, PROG)
+    q = live.start_ingest_stream(spark, pattern, lambda: responses, out, PROG, start=START)
     q.awaitTermination()
     first = spark_rows(live.landed_rows(spark, out))
     # s1 came in fetch 2 and again in fetch 3: kept once. s2 is on the end boundary.
@@ -41,6 +47,41 @@ def test_stream_lands_each_row_once_and_survives_restart(spark):
     q = live.start_ingest_stream(spark, pattern, lambda: responses, out, PROG)
     q.awaitTermination()
     assert spark_rows(live.landed_rows(spark, out)) == first
+    # So does reading the whole log again after the checkpoint was lost.
+    counted = spark_rows(live.live_counters(spark, out))
+    layout = live.IngestLayout(out)
+    os.rename(layout.checkpoint.removeprefix("file:"), layout.checkpoint.removeprefix("file:") + "-lost")
+    live.start_ingest_stream(spark, pattern, lambda: responses, out, PROG).awaitTermination()
+    assert spark_rows(live.landed_rows(spark, out)) == first
+    assert spark_rows(live.live_counters(spark, out)) == counted
+
+
+def test_windows_before_the_start_are_left_out(spark):
+    out = fresh_folder(spark, "test-live")
+    responses = ins.flatten_instructions(spark.createDataFrame(INSTRUCTIONS, schemas.INSTRUCTIONS))
+    for _ in range(2):
+        live.start_ingest_stream(spark, _stage(spark), lambda: responses, out, PROG,
+                                 start=dt.datetime(2026, 3, 13, 12, 20, tzinfo=UTC)).awaitTermination()
+    assert sorted(r.window_id for r in live.live_manifest(spark, out).collect()) == ["20260313T122000", "20260314T000000"]
+
+
+def test_an_interrupted_batch_is_applied_once(spark, monkeypatch):
+    """The first batch dies after its rows are written and before its manifest entries are."""
+    out, log = fresh_folder(spark, "test-live"), _stage(spark)
+    responses = ins.flatten_instructions(spark.createDataFrame(INSTRUCTIONS, schemas.INSTRUCTIONS))
+
+    def die(*_):
+        raise OSError("lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(live.IngestBatch, "_append_manifest", die)
+        with pytest.raises(StreamingQueryException):
+            live.start_ingest_stream(spark, log, lambda: responses, out, PROG, start=START).awaitTermination()
+    live.start_ingest_stream(spark, log, lambda: responses, out, PROG).awaitTermination()
+    whole = fresh_folder(spark, "test-live")
+    live.start_ingest_stream(spark, log, lambda: responses, whole, PROG, start=START).awaitTermination()
+    for read in (live.landed_rows, live.live_manifest, live.live_counters):
+        assert spark_rows(read(spark, out)) == spark_rows(read(spark, whole))
 
 
 def test_responses_stored_after_the_start_are_found(spark):
@@ -57,9 +98,9 @@ def test_responses_stored_after_the_start_are_found(spark):
         opened.append(True)
         return spark.read.schema(rows.schema).parquet(store)
 
-    live.start_ingest_stream(spark, log, responses, out, PROG).awaitTermination()
+    live.start_ingest_stream(spark, log, responses, out, PROG, start=START).awaitTermination()
     whole = fresh_folder(spark, "test-live")
-    live.start_ingest_stream(spark, log, lambda: rows, whole, PROG).awaitTermination()
+    live.start_ingest_stream(spark, log, lambda: rows, whole, PROG, start=START).awaitTermination()
     assert len(opened) > 1 and spark_rows(live.landed_rows(spark, out)) == spark_rows(live.landed_rows(spark, whole))
 
 
