@@ -21,12 +21,16 @@ from rewardloom.llm.scratch import shuffle_files_freed, stored
 from rewardloom.llm.words import LOWER, WordHashes, mixed, texts_of
 
 #: Contexts are grouped by the number of binary digits of their count.
-BUCKETS = 33
+BUCKETS = 65
 #: Held-out tokens are summed up by their estimates, rounded to this part of a power of two.
 STEPS = 8
+#: More than an estimate can have: it is at least one over the number of tokens, below 2 ** 64.
+MOST_STEPS = 64 * STEPS + 2
 SCORES = ("doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
 _END = np.uint64(0x5BD1E995)
 _PAIR = np.uint64(1)
+#: Counts travel in 32 bits. Few keys can be as frequent as this: their counts are sent apart.
+LARGE = 0xFFFFFFFF
 
 
 @dataclass
@@ -69,14 +73,29 @@ class Block:
 
 
 def _total_counts(keys: np.ndarray, blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The keys' counts in all blocks; :data:`LARGE` stands for those that do not fit."""
     _, which = np.unique(keys, return_inverse=True)
-    return np.minimum(np.bincount(which, weights), 0xFFFFFFFF).astype(np.uint32)[which]
+    return np.minimum(np.bincount(which, weights), LARGE).astype(np.uint32)[which]
 
 
-def _tokens_and_words(keys: np.ndarray, blocks: np.ndarray, weights: np.ndarray) -> bytes:
-    """Training tokens and distinct training words among the keys."""
+def _summary(keys: np.ndarray, blocks: np.ndarray, weights: np.ndarray) -> bytes:
+    """Training tokens and distinct training words among the keys, then every large key and its count."""
     used = (weights > 0) & (keys & _PAIR == 0)
-    return np.array([weights[used].sum(dtype=np.int64), len(np.unique(keys[used]))], np.int64).tobytes()
+    distinct, which = np.unique(keys, return_inverse=True)
+    counts = np.bincount(which, weights).astype(np.uint64)
+    large = counts >= LARGE
+    sums = np.array([weights[used].sum(dtype=np.uint64), len(np.unique(keys[used]))], np.uint64)
+    return np.concatenate((sums, np.stack((distinct[large], counts[large]), axis=1).ravel())).tobytes()
+
+
+def exact_counts(counts: np.ndarray, keys: np.ndarray, large: dict[int, int]) -> np.ndarray:
+    """A block's counts with the large ones in full."""
+    if not large:
+        return counts
+    counts = counts.astype(np.int64)
+    for i in np.flatnonzero(counts == LARGE):
+        counts[i] = large[int(keys[i])]
+    return counts
 
 
 def learned_weights(cells: list[tuple[int, float, float, int]], uniform: float, rounds: int = 60) -> np.ndarray:
@@ -124,9 +143,11 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         return exchange.packed(table.column("block")[0].as_py(), block.keys, blocks, block.counts())
 
     counts = stored(exchange.answered(rows.groupBy("block").applyInArrow(send_counts, exchange.MESSAGE),
-                                      _total_counts, _tokens_and_words), "ngram-counts")
-    sums = counts.where(F.col("block") == exchange.SUMMARY).select("answers").collect()  # 16 bytes per key range
-    total, words = (int(n) for n in sum((np.frombuffer(r[0], np.int64) for r in sums), np.zeros(2, np.int64)))
+                                      _total_counts, _summary), "ngram-counts")
+    sums = counts.where(F.col("block") == exchange.SUMMARY).select("answers").collect()  # 16 bytes per key range, and large keys
+    sums = [np.frombuffer(r[0], np.uint64).tolist() for r in sums]
+    total, words = sum(s[0] for s in sums), sum(s[1] for s in sums)
+    large = {key: count for s in sums for key, count in zip(s[2::2], s[3::2])}
     uniform = 1 / (words + 1)
     by_block = rows.groupBy("block")
     answers = counts.where(F.col("block") != exchange.SUMMARY).groupBy("block")
@@ -134,22 +155,23 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     def held_out(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block.of(table)
         own = block.counts()
-        others = exchange.received(answers, np.uint32) - own
+        others = exact_counts(exchange.received(answers, np.uint32), block.keys, large) - own
         bucket, pair, word = block.estimates(others, total - int(block.training.sum()))
-        cells = np.stack((bucket, _rounded(pair), _rounded(word)), axis=1)[block.training]
-        cells, tokens = np.unique(cells, axis=0, return_counts=True)
-        return pa.table([*(pa.array(c, pa.int32()) for c in cells.T), pa.array(tokens, pa.int64())],
+        cells = ((bucket * MOST_STEPS + _rounded(pair)) * MOST_STEPS + _rounded(word))[block.training]
+        cells, tokens = np.unique(cells, return_counts=True)
+        parts = cells // MOST_STEPS ** 2, cells // MOST_STEPS % MOST_STEPS, cells % MOST_STEPS
+        return pa.table([*(pa.array(p, pa.int32()) for p in parts), pa.array(tokens, pa.int64())],
                         names=["bucket", "pair", "word", "tokens"])
 
     with shuffle_files_freed(docs.sparkSession):
-        # Bounded by the rounding: at most some hundred steps for either estimate and 33 buckets.
+        # Bounded by the rounding: at most some hundred steps for either estimate and 65 buckets.
         cells = (by_block.cogroup(answers).applyInArrow(held_out, "bucket int, pair int, word int, tokens bigint")
                  .groupBy("bucket", "pair", "word").agg(F.sum("tokens")).collect())
     weights = learned_weights([(b, _restored(p), _restored(w), n) for b, p, w, n in cells], uniform)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block.of(table)
-        counts = exchange.received(answers, np.uint32)
+        counts = exact_counts(exchange.received(answers, np.uint32), block.keys, large)
         bucket, pair, word = block.estimates(counts, total)
         mix = weights[bucket]
         seen = counts[block.word].astype(np.int64)

@@ -116,7 +116,7 @@ def train(docs: DataFrame, clusters: int = 3, sample_rows: int = 1000) -> Model:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.minimum(counts(t), 65535).astype(np.uint16).tobytes() for t in texts_of(batch)]
+            rows = [counts(t).astype(np.uint32).tobytes() for t in texts_of(batch)]
             yield pa.record_batch({"lang": batch.column("lang"), "counts": pa.array(rows, pa.binary())})
 
     sample = stored(known.where(drawn).select("lang", F.col("text").cast("string").alias("text"))
@@ -124,7 +124,7 @@ def train(docs: DataFrame, clusters: int = 3, sample_rows: int = 1000) -> Model:
     idf = (np.log((1 + sum(sizes.values())) / (1 + document_frequencies(known))) + 1).astype(np.float32)
 
     def cluster(own: pa.Table) -> pa.Table:
-        points = vectors(np.stack([np.frombuffer(r, np.uint16) for r in own.column("counts").to_pylist()]), idf)
+        points = vectors(np.stack([np.frombuffer(r, np.uint32) for r in own.column("counts").to_pylist()]), idf)
         centroids = clustered(points, clusters)
         found = [c.astype(np.float32).tobytes() for c in centroids]
         return pa.table({"lang": own.column("lang").slice(0, 1).combine_chunks().take(pa.array([0] * len(found))),

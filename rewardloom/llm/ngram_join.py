@@ -35,8 +35,9 @@ def _sets(table: pa.Table, width: int) -> list[np.ndarray]:
 
 
 def _document_counts(keys: np.ndarray, blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """In how many documents each key is; the order of the most frequent ones does not matter."""
     _, which = np.unique(keys, return_inverse=True)
-    return np.bincount(which, weights).astype(np.uint32)[which]
+    return np.minimum(np.bincount(which, weights), 0xFFFFFFFF).astype(np.uint32)[which]
 
 
 def least_overlap(size: np.ndarray | int, other: np.ndarray | int, percent: int) -> np.ndarray | int:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardloom.llm.scratch import stored
-from rewardloom.llm.tokens import TextEncoder, ids_crc32, shared_tokenizer
+from rewardloom.llm.tokens import ids_crc32, shared_tokenizer, text_encoder
 
 ENCODED = "doc_id bigint, part int, first bigint, n_tokens bigint, ids binary"
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -28,7 +28,7 @@ def encoded(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> DataF
     shared = shared_tokenizer(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = text_encoder(shared.value)
         end = np.array([end_id], encoder.type).tobytes()
         part, first = TaskContext.get().partitionId(), 0
         for batch in batches:

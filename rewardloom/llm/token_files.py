@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardloom.llm.scratch import shuffle_files_freed
-from rewardloom.llm.tokens import TextEncoder, ids_crc32, shared_tokenizer
+from rewardloom.llm.tokens import ids_crc32, shared_tokenizer, text_encoder
 
 INDEX = "doc_id bigint, file string, first bigint, n_tokens bigint"
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
@@ -115,7 +115,7 @@ def write_token_files(docs: DataFrame, folder: str, length: int = 2048, end_id:
     system.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, first = TextEncoder(shared.value), None, 0
+        encoder, writer, first = text_encoder(shared.value), None, 0
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.arrows"
         width = np.dtype(encoder.type).itemsize
         end = np.array([end_id], encoder.type).tobytes()

@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from array import array
+from functools import lru_cache
 
 import numpy as np
 from pyspark import Broadcast
@@ -23,7 +24,7 @@ _STARTS_BLANK = re.compile(rf"\n?+{_SPACE}|\n?$")
 #: Byte-level vocabularies spell each byte as a printable character.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 600_000
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -32,7 +33,7 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """The tokenizer file's text (a few MB), for :class:`TextEncoder` inside tasks."""
+    """The tokenizer file's text (a few MB), for :func:`text_encoder` inside tasks."""
     with open(tokenizer_file(path), encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 
@@ -94,14 +95,15 @@ class TextEncoder:
     """Encodes texts piece by piece and remembers the ids of each distinct piece.
 
     Texts repeat most of their words, so the tokenizer sees each piece about once. The
-    ids equal those of encoding the whole text; names of special tokens are plain text.
+    ids equal those of encoding the whole text without adding special tokens. Special
+    tokens named in a text get their own ids, so such a text is encoded whole.
     """
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
+        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.type = id_type(tokenizer.get_vocab_size())
-        code = "H" if self.type == "<u2" else "I"
+        self.code = code = "H" if self.type == "<u2" else "I"
         self.pieces, self.unbroken = Pieces(tokenizer, code), Unbroken(tokenizer, code)
         self.spaced = SpacedPieces(self.pieces, self.unbroken)
 
@@ -110,6 +112,8 @@ class TextEncoder:
         for known in (self.pieces, self.spaced, self.unbroken):
             if len(known) > REMEMBERED_PIECES:
                 known.clear()
+        if any(name in text for name in self.special):
+            return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *rest = text.replace("\n", " \n").split(" ")
         if first and not first[0].isspace():
             try:
@@ -119,6 +123,12 @@ class TextEncoder:
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """The encoder of a tokenizer file's text, whose memory all tasks of a Python process share."""
+    return TextEncoder(definition)
+
+
 def ids_crc32(ids: np.ndarray) -> int:
     """CRC-32 of the ids as little-endian unsigned 32-bit integers."""
     return zlib.crc32(ids.astype("<u4").tobytes())

@@ -20,14 +20,15 @@ from rewardloom.llm.labelled import SAMPLE_ROWS, labelled_sample
 from rewardloom.llm.words import ALPHANUMERIC, REMEMBERED_WORDS, texts_of
 
 FEATURES = 1 << 18
-#: Words that name groups of people; a counterfactual copy swaps each for the next one.
+#: Words that name groups of people, by kind; a counterfactual copy swaps each for the next one of its kind.
 IDENTITY_TERMS = (
-    "women", "men", "girls", "boys", "gay", "lesbian", "straight", "transgender", "black", "white",
-    "asian", "latino", "african", "european", "christian", "muslim", "jewish", "hindu", "buddhist",
-    "atheist", "immigrant", "refugee", "disabled", "deaf", "blind", "old", "young",
+    ("women", "men"), ("girls", "boys"), ("gay", "lesbian", "straight", "transgender"),
+    ("black", "white", "asian", "latino", "african", "european"),
+    ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"), ("immigrant", "refugee"),
+    ("disabled", "deaf", "blind"), ("old", "young"),
 )
-#: The model weighs the features that tell the classes apart best, by a chi-squared test.
-SELECTED = 400
+#: A feature gets a weight if it is tied to the label by a chi-squared test at the 5 % level.
+LEAST_TIE = 3.84
 
 
 class WordFeatures(dict):
@@ -50,36 +51,34 @@ def words_of(text: bytes) -> set[bytes]:
     return set(text.translate(ALPHANUMERIC).split())
 
 
-def counterfactual(words: set[bytes], terms: Sequence[bytes]) -> set[bytes]:
-    """The words with each identity term swapped for the next one in ``terms``."""
-    following = dict(zip(terms, [*terms[1:], terms[0]])) if terms else {}
-    return {following.get(w, w) for w in words}
+def swaps(terms: Sequence[Sequence[str]]) -> dict[bytes, bytes]:
+    """Each identity term and the next one of its kind."""
+    return {a.encode(): b.encode() for kind in terms for a, b in zip(kind, [*kind[1:], kind[0]])}
 
 
 class Rows:
-    """Sparse rows of indicators."""
+    """Sparse rows of indicators, each with the bias as its last feature."""
 
-    def __init__(self, rows: list[np.ndarray]):
-        self.ids = np.concatenate([np.empty(0, np.int64), *(np.append(r, FEATURES) for r in rows)]).astype(np.int64)
+    def __init__(self, rows: list[np.ndarray], features: int):
+        self.ids = np.concatenate([np.empty(0, np.int64), *(np.append(r, features) for r in rows)]).astype(np.int64)
         self.owner = np.repeat(np.arange(len(rows)), [len(r) + 1 for r in rows])
-        self.count = len(rows)
+        self.count, self.features = len(rows), features
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.owner, weights[self.ids], self.count)
 
     def gradient(self, slopes: np.ndarray) -> np.ndarray:
-        return np.bincount(self.ids, slopes[self.owner], FEATURES + 1)
+        return np.bincount(self.ids, slopes[self.owner], self.features + 1)
 
 
-def selected(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Which features the model uses: the :data:`SELECTED` ones most tied to the label."""
+def informative(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The features seen more than once that are tied to the label, however many there are."""
     total, toxic = len(rows), max(int(labels.sum()), 1)
     every = np.bincount(np.concatenate(rows), minlength=FEATURES)
     among = np.bincount(np.concatenate([np.empty(0, np.int32), *(r for r, y in zip(rows, labels) if y)]),
                         minlength=FEATURES)
-    expected = every * toxic / total
-    square = (among - expected) ** 2 / np.maximum(expected * (1 - every / (total + 1)), 1e-9)
-    return (square >= np.partition(square, -SELECTED)[-SELECTED]) & (every > 1)
+    spread = every * toxic / total * (1 - toxic / (total + 1)) * (1 - every / (total + 1))
+    return np.flatnonzero((every > 1) & ((among - every * toxic / total) ** 2 >= LEAST_TIE * spread))
 
 
 def fit(rows: list[np.ndarray], copies: list[np.ndarray | None], labels: np.ndarray, penalty: float = 1.0,
@@ -87,13 +86,17 @@ def fit(rows: list[np.ndarray], copies: list[np.ndarray | None], labels: np.ndar
     """Weights of the features, with the bias at the end, by gradient steps with Adam.
 
     ``copies`` holds the counterfactual copy of each row, or None where it names no group.
+    Features without a weight are left out of all steps, and the others numbered anew.
     """
-    used = selected(rows, labels)
+    used = informative(rows, labels)
+    number = np.full(FEATURES, -1)
+    number[used] = np.arange(len(used))
+    renumbered = lambda row: number[row][number[row] >= 0]
     pairs = [i for i, c in enumerate(copies) if c is not None]
-    copies = Rows([copies[i][used[copies[i]]] for i in pairs])
-    rows = [r[used[r]] for r in rows]
-    data, originals = Rows(rows), Rows([rows[i] for i in pairs])
-    weights, mean, square = np.zeros(FEATURES + 1), 0.0, 0.0
+    copies = Rows([renumbered(copies[i]) for i in pairs], len(used))
+    rows = [renumbered(r) for r in rows]
+    data, originals = Rows(rows, len(used)), Rows([rows[i] for i in pairs], len(used))
+    weights, mean, square = np.zeros(len(used) + 1), 0.0, 0.0
     score = lambda m: 1 / (1 + np.exp(-np.clip(m, -50, 50)))
     for step in range(1, steps + 1):
         gradient = data.gradient(score(data.margins(weights)) - labels) / len(rows) + ridge * weights
@@ -103,10 +106,12 @@ def fit(rows: list[np.ndarray], copies: list[np.ndarray | None], labels: np.ndar
             gradient += originals.gradient(change * a * (1 - a)) - copies.gradient(change * b * (1 - b))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         weights -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-4)
-    return weights
+    found = np.zeros(FEATURES + 1)
+    found[np.append(used, FEATURES)] = weights
+    return found
 
 
-def train(docs: DataFrame, labels: DataFrame, terms: Sequence[str] = IDENTITY_TERMS,
+def train(docs: DataFrame, labels: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
           penalty: float = 1.0, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Fit the classifier in one task to a bounded sample of labelled documents.
 
@@ -114,13 +119,14 @@ def train(docs: DataFrame, labels: DataFrame, terms: Sequence[str] = IDENTITY_TE
     all weights are 0, and every text scores 0.5.
     """
 
-    names = [t.encode() for t in terms]
+    other = swaps(terms)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordFeatures()
         for batch in batches:
             texts = [words_of(t) for t in texts_of(batch)]
-            copies = [known.of(counterfactual(w, names)).tobytes() if w.intersection(names) else None for w in texts]
+            copies = [known.of({other.get(w, w) for w in words}).tobytes() if words.intersection(other) else None
+                      for words in texts]
             yield pa.record_batch({"label": batch.column("label"), "copy": pa.array(copies, pa.binary()),
                                    "features": pa.array([known.of(w).tobytes() for w in texts], pa.binary())})
 

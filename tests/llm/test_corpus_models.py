@@ -1,6 +1,7 @@
 """Held-out accuracy of the classifiers and the whole pipeline on the small tables."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -63,6 +64,24 @@ def test_neutral_mentions_of_a_group_score_low(spark, documents):
     assert fair < plain
 
 
+def test_a_wide_toxic_vocabulary_is_learned(spark, documents):
+    """Made-up words: 600 insults, two of them in each toxic text, among 3000 harmless words."""
+    draw = random.Random(4)
+    word = lambda kind, n: f"{'bcdfghjklm'[n // 100 % 10]}{kind}{'pqrstvwxyz'[n // 10 % 10]}{'aeiouklmnr'[n % 10]}{n // 1000}"
+    harmless, insults = ([word(kind, n) for n in range(size)] for kind, size in (("o", 3000), ("urgh", 600)))
+
+    def text(toxic):
+        return " ".join(draw.choices(harmless, k=18) + toxic * draw.sample(insults, 2))
+
+    rows = [(i, text(i % 5 == 0)) for i in range(8000)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in rows], "doc_id bigint, label int")
+    docs = documents(rows)
+    scores = docs.select("doc_id", toxicity.toxicity(docs, toxicity.train(docs, labels.where("doc_id < 6000"))).alias("score"))
+    new = scores.where("doc_id >= 6000").select((F.col("doc_id") % 5 == 0).alias("toxic"), (F.col("score") >= 0.3).alias("found")).collect()
+    assert sum(r.found for r in new if r.toxic) >= 0.95 * sum(r.toxic for r in new)
+    assert sum(r.found for r in new if not r.toxic) <= 0.01 * len(new)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(1, 1), (2, 1)], [(99, 0)]])
 def test_toxicity_stage_refuses_labels_that_teach_nothing(spark, documents, tmp_path, labels):
     spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

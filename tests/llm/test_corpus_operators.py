@@ -1,8 +1,10 @@
 """The corpus operators against brute-force versions, on made-up texts with odd rows."""
 
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -105,6 +107,18 @@ def test_interpolated_model_counts_and_beats_the_base(documents):
     assert sum(r.n_tokens for r in got) == sum(len(split(t, LOWER)) + 1 for _, t in rows)
     assert sum(r.n_known for r in got) == sum(w in set(known) for _, t in rows for w in [*split(t, LOWER), None])
     assert all(r.score < 0 for r in got) and sum(r.score for r in got) > sum(r.base_score for r in got)
+    seen = Counter(known)
+    base = lambda t: sum(math.log10((seen[w] + 1) / (len(known) + len(seen) + 1)) for w in [*split(t, LOWER), None])
+    assert np.allclose(sorted(r.base_score for r in got), sorted(base(t) for _, t in rows))
+
+
+def test_counts_beyond_32_bits_are_exact():
+    """Three blocks that each saw one word 2 ** 31 times, and another word once."""
+    keys, weights = np.array([2, 4, 2, 4, 2, 4], np.uint64), np.array([1 << 31, 1] * 3, np.uint32)
+    counts = interpolated_lm._total_counts(keys, None, weights)[:2]
+    total, words, *large = np.frombuffer(interpolated_lm._summary(keys, None, weights), np.uint64).tolist()
+    assert (total, words, large) == (3 * (1 << 31) + 3, 2, [2, 3 << 31])
+    assert interpolated_lm.exact_counts(counts, keys[:2], dict([large])).tolist() == [3 << 31, 3]
 
 
 def test_vectors_are_linked(spark):
@@ -125,14 +139,13 @@ def test_vectors_are_linked(spark):
 
 def whole_ids(end):
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + [end]
 
 
 def test_pieces_encode_like_whole_texts():
     encoder, whole = TextEncoder(open(tokenizer_file()).read()), whole_ids(0)
     odd = ["".join(draw.choice(" \n\t\r\x1c\u0085 　ab1'é.s!") for _ in range(12)) for _ in range(5000)]
-    assert all(np.frombuffer(encoder.encode(t), encoder.type).tolist() == whole(t)[:-1] for t in [*odd, LONG, "<|endoftext|>"])
+    assert all(np.frombuffer(encoder.encode(t), encoder.type).tolist() == whole(t)[:-1] for t in [*odd, LONG, "<|endoftext|>", "x <|endoftext|> y"])
 
 
 def test_packed_pieces_cover_every_token_once(documents):
