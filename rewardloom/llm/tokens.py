@@ -23,8 +23,8 @@ _WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]
 _STARTS_BLANK = re.compile(rf"\n?+{_SPACE}|\n?$")
 #: Byte-level vocabularies spell each byte as a printable character.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-REMEMBERED_PIECES = 600_000
+_SPELLING = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+REMEMBERED_PIECES = 1_000_000
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -63,10 +63,17 @@ class Unbroken(dict):
         self.merge, self.code = tokenizer.model.tokenize, code
 
     def __missing__(self, part: str) -> bytes:
-        spelled = part.encode().decode("latin-1").translate(_SPELLING)
-        ids = self[part] = array(self.code, [t.id for t in self.merge(spelled)]).tobytes()
+        ids = self[part] = self.merged(part.encode().decode("latin-1").translate(_SPELLING))
         return ids
 
+    def merged(self, spelled: str) -> bytes:
+        return array(self.code, [t.id for t in self.merge(spelled)]).tobytes()
+
+    def word(self, letters: str) -> bytes:
+        """The ids of a space and ``letters``, which are not remembered here."""
+        return self.merged((" " + letters).encode().decode("latin-1").translate(_SPELLING)
+                           if not letters.isascii() else _SPELLING[32] + letters)
+
 
 class SpacedPieces(dict):
     """The same for what follows a single space; None where the cut may be wrong."""
@@ -78,9 +85,7 @@ class SpacedPieces(dict):
     def __missing__(self, rest: str) -> bytes | None:
         if word := _WORD.fullmatch(rest):
             letters, marks = word.groups()
-            ids = self.unbroken[" " + letters]
-            if marks:
-                ids += self.unbroken[marks]
+            ids = self[letters] + self.unbroken[marks] if marks else self.unbroken.word(letters)
         elif _STARTS_BLANK.match(rest):
             ids = None
         elif rest[0] == "\n":
