@@ -27,8 +27,8 @@ IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"), ("immigrant", "refugee"),
     ("disabled", "deaf", "blind"), ("old", "young"),
 )
-#: A feature gets a weight if it is tied to the label by a chi-squared test at the 5 % level.
-LEAST_TIE = 3.84
+#: A feature gets a weight if it is tied to the label by a chi-squared test at the 1 % level.
+LEAST_TIE = 6.63
 
 
 class WordFeatures(dict):
