@@ -72,20 +72,18 @@ class Block:
         return bucket, counts[self.pair] / np.maximum(context, 1), counts[self.word] / max(total, 1)
 
 
-def _total_counts(keys: np.ndarray, blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The keys' counts in all blocks; :data:`LARGE` stands for those that do not fit."""
-    _, which = np.unique(keys, return_inverse=True)
-    return np.minimum(np.bincount(which, weights), LARGE).astype(np.uint32)[which]
+def _total_counts(keys: np.ndarray, blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The keys' counts in all blocks; :data:`LARGE` stands for those that do not fit.
 
-
-def _summary(keys: np.ndarray, blocks: np.ndarray, weights: np.ndarray) -> bytes:
-    """Training tokens and distinct training words among the keys, then every large key and its count."""
-    used = (weights > 0) & (keys & _PAIR == 0)
+    The summary holds the training tokens and the distinct training words among the keys,
+    then every large key and its count.
+    """
     distinct, which = np.unique(keys, return_inverse=True)
     counts = np.bincount(which, weights).astype(np.uint64)
-    large = counts >= LARGE
-    sums = np.array([weights[used].sum(dtype=np.uint64), len(np.unique(keys[used]))], np.uint64)
-    return np.concatenate((sums, np.stack((distinct[large], counts[large]), axis=1).ravel())).tobytes()
+    words, large = counts[distinct & _PAIR == 0], counts >= LARGE
+    sums = np.array([words.sum(), np.count_nonzero(words)], np.uint64)
+    return (np.minimum(counts, LARGE).astype(np.uint32)[which],
+            np.concatenate((sums, np.stack((distinct[large], counts[large]), axis=1).ravel())).tobytes())
 
 
 def exact_counts(counts: np.ndarray, keys: np.ndarray, large: dict[int, int]) -> np.ndarray:
@@ -143,7 +141,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         return exchange.packed(table.column("block")[0].as_py(), block.keys, blocks, block.counts())
 
     counts = stored(exchange.answered(rows.groupBy("block").applyInArrow(send_counts, exchange.MESSAGE),
-                                      _total_counts, _summary), "ngram-counts")
+                                      _total_counts, blocks), "ngram-counts")
     sums = counts.where(F.col("block") == exchange.SUMMARY).select("answers").collect()  # 16 bytes per key range, and large keys
     sums = [np.frombuffer(r[0], np.uint64).tolist() for r in sums]
     total, words = sum(s[0] for s in sums), sum(s[1] for s in sums)

@@ -72,7 +72,7 @@ def shingled(docs: DataFrame, width: int, percent: int) -> DataFrame:
                          "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set_id": pa.array(ids, pa.binary()),
                          "prefix": pa.array(prefixes, pa.list_(pa.int64())), "shingles": pa.array(ordered, pa.binary())})
 
-    counts = exchange.answered(rows.groupBy("block").applyInArrow(send_counts, exchange.MESSAGE), _document_counts)
+    counts = exchange.answered(rows.groupBy("block").applyInArrow(send_counts, exchange.MESSAGE), _document_counts, blocks)
     return rows.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(order_sets, SETS)
 
 

@@ -147,10 +147,10 @@ def remove_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
                          "n_removed": pa.array(gone), "kept": kept,
                          "text": pc.if_else(pa.array(gone > 0), kept, block.documents.column("text"))})
 
-    shared = exchange.answered(rows.groupBy("block").applyInArrow(send_anchors, exchange.MESSAGE), _in_several_blocks)
+    shared = exchange.answered(rows.groupBy("block").applyInArrow(send_anchors, exchange.MESSAGE), _in_several_blocks, blocks)
     by_block = rows.groupBy("block")
     windows = by_block.cogroup(shared.groupBy("block")).applyInArrow(send_windows, exchange.MESSAGE)
-    earlier = exchange.answered(windows, _in_earlier_block)
+    earlier = exchange.answered(windows, _in_earlier_block, blocks)
     both = shared.withColumn("step", F.lit(1)).unionByName(earlier.withColumn("step", F.lit(2)))
     found = by_block.cogroup(both.groupBy("block")).applyInArrow(drop_words, schema)
     return found.select(F.col("document").withField("text", F.col("text")).alias("document"),

@@ -25,6 +25,8 @@ from rewardloom.llm.tokens import ids_crc32, shared_tokenizer, text_encoder
 INDEX = "doc_id bigint, file string, first bigint, n_tokens bigint"
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 BATCH_SEQUENCES = 256
+#: A file ends with the document that brings its ids to this many bytes.
+FILE_BYTES = 256 << 20
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -100,12 +102,13 @@ class TokenFile:
 
 
 def write_token_files(docs: DataFrame, folder: str, length: int = 2048, end_id: int = 2,
-                      tokenizer: str | None = None) -> DataFrame:
+                      tokenizer: str | None = None, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write the documents' ids in ascending ``doc_id`` and return the table of documents.
 
     Each text's ids are followed by ``end_id``; null and empty texts are the end alone.
-    Null ids of documents come first, and repeated ids follow each other. One file per
-    range of ids, in ``folder``; the table is stored beside them as ``documents`` with
+    Null ids of documents come first, and repeated ids follow each other. Each range of
+    ids fills files in ``folder``, the next one once a file's ids take ``file_bytes``; the
+    table is stored beside them as ``documents`` with
     ``doc_id``, ``file``, ``first`` (position in the file) and ``n_tokens``. A retried task
     writes a new file, and the table names only files of finished tasks.
     """
@@ -115,23 +118,30 @@ def write_token_files(docs: DataFrame, folder: str, length: int = 2048, end_id:
     system.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, first = text_encoder(shared.value), None, 0
-        name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.arrows"
+        encoder, writer = text_encoder(shared.value), None
+        files, first = 0, 0
         width = np.dtype(encoder.type).itemsize
         end = np.array([end_id], encoder.type).tobytes()
         for batch in batches:
-            writer = writer or TokenFileWriter(f"{folder}/{name}", length, encoder.type)
-            counts = []
+            names, firsts, counts = [], [], []
             for text in batch.column("text").to_pylist():
+                if not writer:
+                    name = f"{TaskContext.get().partitionId():06d}-{files:06d}-{uuid.uuid4().hex}.arrows"
+                    writer = TokenFileWriter(f"{folder}/{name}", length, encoder.type)
+                    files, first = files + 1, 0
                 ids = encoder.encode(text or "") + end
                 writer.append(ids)
+                names.append(name)
+                firsts.append(first)
                 counts.append(len(ids) // width)
-            counts = np.array(counts, np.int64)
+                first += counts[-1]
+                if first * width >= file_bytes:
+                    writer.close()
+                    writer = None
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array([name] * len(counts), pa.string()),
-                 pa.array(first + np.cumsum(counts) - counts), pa.array(counts)],
+                [batch.column("doc_id").cast(pa.int64()), pa.array(names, pa.string()),
+                 pa.array(firsts, pa.int64()), pa.array(counts, pa.int64())],
                 names=["doc_id", "file", "first", "n_tokens"])
-            first += int(counts.sum())
         if writer:
             writer.close()
 

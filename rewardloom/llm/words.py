@@ -50,6 +50,25 @@ def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return h ^ (h >> _HALF)
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes and each hash's place among them.
+
+    Equals ``np.unique`` with inverse, but sorts plain numbers: the leading bits of each
+    hash with its position in the rest. Hashes that agree in their leading bits are rare,
+    and a second sort, which is fast on sorted input, puts them in order.
+    """
+    low = np.uint64((1 << max(len(keys) - 1, 1).bit_length()) - 1)
+    order = np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64))
+    order = (order & low).astype(np.int64)
+    order = order[np.argsort(keys[order], kind="stable")]
+    ordered = keys[order]
+    first = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(first) - 1
+    return ordered[first], places
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of each run of ``width`` consecutive words, by doubling."""
     n = len(words) - width + 1

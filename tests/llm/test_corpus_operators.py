@@ -15,7 +15,7 @@ from rewardloom.llm import embedding_dedup, interpolated_lm, ngram_join, packing
 from rewardloom.llm.decontamination import find_passages
 from rewardloom.llm.fm_index import FMIndex
 from rewardloom.llm.tokens import TextEncoder, tokenizer_file
-from rewardloom.llm.words import ALPHANUMERIC, LOWER
+from rewardloom.llm.words import ALPHANUMERIC, LOWER, numbered
 from rewardloom.session import fresh_folder
 
 draw = random.Random(5)
@@ -115,10 +115,19 @@ def test_interpolated_model_counts_and_beats_the_base(documents):
 def test_counts_beyond_32_bits_are_exact():
     """Three blocks that each saw one word 2 ** 31 times, and another word once."""
     keys, weights = np.array([2, 4, 2, 4, 2, 4], np.uint64), np.array([1 << 31, 1] * 3, np.uint32)
-    counts = interpolated_lm._total_counts(keys, None, weights)[:2]
-    total, words, *large = np.frombuffer(interpolated_lm._summary(keys, None, weights), np.uint64).tolist()
+    counts, summary = interpolated_lm._total_counts(keys, None, weights)
+    total, words, *large = np.frombuffer(summary, np.uint64).tolist()
     assert (total, words, large) == (3 * (1 << 31) + 3, 2, [2, 3 << 31])
-    assert interpolated_lm.exact_counts(counts, keys[:2], dict([large])).tolist() == [3 << 31, 3]
+    assert interpolated_lm.exact_counts(counts[:2], keys[:2], dict([large])).tolist() == [3 << 31, 3]
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 1000])
+def test_hashes_are_numbered_in_order(size):
+    """Half of the hashes differ only in their last bits."""
+    rng = np.random.default_rng(size)
+    keys = np.concatenate((rng.integers(0, 300, size), rng.integers(0, 1 << 62, size))).astype(np.uint64)
+    for got, expected in zip(numbered(keys), np.unique(keys, return_inverse=True)):
+        assert got.tolist() == expected.tolist()
 
 
 def test_vectors_are_linked(spark):
@@ -144,7 +153,7 @@ def whole_ids(end):
 
 def test_pieces_encode_like_whole_texts():
     encoder, whole = TextEncoder(open(tokenizer_file()).read()), whole_ids(0)
-    odd = ["".join(draw.choice(" \n\t\r\x1c\u0085 　ab1'é.s!") for _ in range(12)) for _ in range(5000)]
+    odd = ["".join(draw.choice(" \n\t\r\x1c\u0085 　ab1'é.s!#_×") for _ in range(12)) for _ in range(5000)]
     assert all(np.frombuffer(encoder.encode(t), encoder.type).tolist() == whole(t)[:-1] for t in [*odd, LONG, "<|endoftext|>", "x <|endoftext|> y"])
 
 
@@ -167,9 +176,10 @@ def test_packed_pieces_cover_every_token_once(documents):
     assert texts == expected
 
 
-def test_token_files_round_trip(spark, documents):
+@pytest.mark.parametrize("file_bytes", [token_files.FILE_BYTES, 600])
+def test_token_files_round_trip(spark, documents, file_bytes):
     folder = fresh_folder(spark, "token-files")
-    index = token_files.write_token_files(documents(ROWS), folder, length=32)
+    index = token_files.write_token_files(documents(ROWS), folder, length=32, file_bytes=file_bytes)
     got = sorted((r.start, r.doc_id, r.n_tokens, r.ids_crc32) for r in token_files.read_token_files(index, folder).collect())
     whole, start, expected = whole_ids(2), 0, []
     for doc, text in sorted(ROWS, key=lambda r: (r[0] is not None, r[0] or 0)):
@@ -177,6 +187,8 @@ def test_token_files_round_trip(spark, documents):
         expected.append((start, doc, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert got == expected
+    full = index.groupBy("file").agg(F.sum("n_tokens") - F.max_by("n_tokens", "first")).collect()
+    assert all(2 * before_the_last < file_bytes for _, before_the_last in full)
     name = index.first().file
     sequence, mask = token_files.TokenFile(os.path.join(folder, name)).sequence(0)
     assert len(sequence) == len(mask) == 32 and not sequence.flags.owndata
