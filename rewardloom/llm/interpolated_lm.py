@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rewardloom.llm import exchange
 from rewardloom.llm.scratch import shuffle_files_freed, stored
-from rewardloom.llm.words import LOWER, WordHashes, mixed, texts_of
+from rewardloom.llm.words import LOWER, WordHashes, mixed, numbered, texts_of
 
 #: Contexts are grouped by the number of binary digits of their count.
 BUCKETS = 65
@@ -54,7 +54,7 @@ class Block:
         before = np.roll(words, 1)
         before[0] = _END & ~_PAIR  # a text starts after the end of another
         pairs = mixed(before, words) | _PAIR
-        keys, which = np.unique(np.concatenate((words, pairs)), return_inverse=True)
+        keys, which = numbered(np.concatenate((words, pairs)))
         word, pair = np.split(which, 2)
         training = np.repeat(table.column("training").to_numpy(zero_copy_only=False).astype(bool), lengths)
         context = np.concatenate((np.searchsorted(keys, before[:1]), word[:-1]))
@@ -78,7 +78,7 @@ def _total_counts(keys: np.ndarray, blocks: np.ndarray, weights: np.ndarray) ->
     The summary holds the training tokens and the distinct training words among the keys,
     then every large key and its count.
     """
-    distinct, which = np.unique(keys, return_inverse=True)
+    distinct, which = numbered(keys)
     counts = np.bincount(which, weights).astype(np.uint64)
     words, large = counts[distinct & _PAIR == 0], counts >= LARGE
     sums = np.array([words.sum(), np.count_nonzero(words)], np.uint64)
