@@ -18,12 +18,14 @@ _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 #: Pieces that the pre-tokenizer never joins: it cuts before the last white-space
 #: character of a run that a word follows, and after every word.
 PIECES = re.compile(rf"{_SPACE}?{_OTHER}+|{_SPACE}+(?!{_OTHER})")
-#: Most words: letters, then punctuation, which the pre-tokenizer cuts apart.
-_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
+#: Most words: letters or digits, then punctuation, which the pre-tokenizer cuts apart.
+#: Apostrophes are left out, since it joins some of them with letters.
+_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+|[0-9]+)([!-&(-/:-@\[-`{-~]*)")
 _STARTS_BLANK = re.compile(rf"\n?+{_SPACE}|\n?$")
 #: Byte-level vocabularies spell each byte as a printable character.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_SPELLING = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_UNPRINTABLE = [b for b in range(256) if b not in _PRINTABLE]
+_SPELLING = [chr(256 + _UNPRINTABLE.index(b)) if b in _UNPRINTABLE else chr(b) for b in range(256)]
 REMEMBERED_PIECES = 1_000_000
 
 
@@ -55,6 +57,11 @@ class Pieces(dict):
         return ids
 
 
+def spelled(part: str) -> str:
+    """The text's bytes as the vocabulary spells them."""
+    return "".join(map(_SPELLING.__getitem__, part.encode()))
+
+
 class Unbroken(dict):
     """The same for what the pre-tokenizer cannot cut: only the merges are run."""
 
@@ -63,7 +70,7 @@ class Unbroken(dict):
         self.merge, self.code = tokenizer.model.tokenize, code
 
     def __missing__(self, part: str) -> bytes:
-        ids = self[part] = self.merged(part.encode().decode("latin-1").translate(_SPELLING))
+        ids = self[part] = self.merged(spelled(part))
         return ids
 
     def merged(self, spelled: str) -> bytes:
@@ -71,8 +78,7 @@ class Unbroken(dict):
 
     def word(self, letters: str) -> bytes:
         """The ids of a space and ``letters``, which are not remembered here."""
-        return self.merged((" " + letters).encode().decode("latin-1").translate(_SPELLING)
-                           if not letters.isascii() else _SPELLING[32] + letters)
+        return self.merged(_SPELLING[32] + (letters if letters.isascii() else spelled(letters)))
 
 
 class SpacedPieces(dict):
@@ -89,7 +95,8 @@ class SpacedPieces(dict):
         elif _STARTS_BLANK.match(rest):
             ids = None
         elif rest[0] == "\n":
-            ids = self.pieces["\n"] + self.pieces[rest[1:]]
+            line = _WORD.fullmatch(rest, 1)
+            ids = self.pieces["\n"] + (self.unbroken[line[1]] + self.unbroken[line[2]] if line else self.pieces[rest[1:]])
         else:
             ids = self.pieces[" " + rest]
         self[rest] = ids
