@@ -12,7 +12,7 @@ history:
    them (each distinct row kept once) and derives the delta: rows never seen
    before. A transaction's rows share one block time and so one window, so the
    touched windows are enough to tell new rows and new transactions apart;
-3. stages the merge, the delta, per-keeper counter increments and per-(type, day)
+3. stages the merge, which marks the delta, per-keeper counter increments and per-(type, day)
    latest block times under the batch id. A replayed batch finds its committed
    staging and applies the same results again instead of recomputing them;
 4. overwrites the touched window partitions, then appends their manifest entries;
@@ -31,6 +31,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rewardloom import schemas
@@ -41,6 +42,8 @@ from rewardloom.operators import rewards as rew, transactions as txn
 from rewardloom.plans.jobs import INGEST_TABLE_SCHEMA, REWARDS_TABLE_SCHEMA
 from rewardloom.sinks import writers as W
 
+MERGED_SCHEMA = T.StructType([*INGEST_TABLE_SCHEMA.fields, T.StructField("is_new", T.BooleanType())])
+
 
 class IngestLayout:
     """Folders written by the live ingest stream under one output root."""
@@ -120,6 +123,17 @@ def counter_increments(delta: DataFrame, previous: DataFrame, cfg: RewardConfig
                     *[F.coalesce(f"{t}_txns", F.lit(0)).alias(f"{t}_txns") for t in cfg.keeper_types]))
 
 
+def merge_windows(previous: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row of both once; ``is_new`` tells those that ``previous`` lacks.
+
+    A window's rows come out of one task, so that writing the windows makes one file for
+    each and not one per task and window.
+    """
+    rows = (previous.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+            .repartition(int(new.sparkSession.conf.get("spark.sql.shuffle.partitions")), "window_id"))
+    return rows.groupBy(*previous.columns).agg(F.min("is_new").alias("is_new"))
+
+
 class IngestBatch:
     """The ``foreachBatch`` body of the live ingest stream."""
 
@@ -137,7 +151,7 @@ class IngestBatch:
     def _committed_attempt(self, spark: SparkSession, batch_id: int) -> str | None:
         folder = f"{self.layout.staging}/batch_id={batch_id}"
         for name in sorted(_children(spark, folder)):
-            if W.path_exists(spark, f"{folder}/{name}/delta/_SUCCESS"):
+            if W.path_exists(spark, f"{folder}/{name}/edges/_SUCCESS"):
                 return f"{folder}/{name}"
         return None
 
@@ -161,15 +175,14 @@ class IngestBatch:
         new.withColumn("arrived_at", F.lit(arrived_at)).write.parquet(f"{stage}/arrivals")
         good.write.parquet(f"{stage}/fetches")
         staged_new = spark.read.parquet(f"{stage}/arrivals").drop("arrived_at")
-        previous.unionByName(staged_new).distinct().write.parquet(f"{stage}/merged")
-        merged = spark.read.schema(INGEST_TABLE_SCHEMA).parquet(f"{stage}/merged")
-        delta = merged.subtract(previous)
-        counter_increments(delta, previous, self.cfg).write.parquet(f"{stage}/increments")
+        merge_windows(previous, staged_new).write.parquet(f"{stage}/merged")
+        merged = spark.read.schema(MERGED_SCHEMA).parquet(f"{stage}/merged")
+        delta = merged.where("is_new")
+        counter_increments(delta, merged.where("NOT is_new"), self.cfg).write.parquet(f"{stage}/increments")
         t = F.date_trunc("second", C.parse_iso_second(F.col("block_timestamp_iso8601")))
+        # Written last: its commit marks the staging complete.
         (delta.groupBy("instruction_type", "date").agg(F.max(t).alias("last_time"))
          .write.parquet(f"{stage}/edges"))
-        # Written last: its commit marks the staging complete.
-        delta.write.parquet(f"{stage}/delta")
         return stage
 
     # -- apply ---------------------------------------------------------------------
@@ -192,7 +205,7 @@ class IngestBatch:
             W.write_partitions(spark.read.parquet(f"{stage}/{name}").withColumn("batch_id", F.lit(batch_id)),
                                path, ["batch_id"])
         if self.rates is not None:
-            delta = spark.read.schema(INGEST_TABLE_SCHEMA).parquet(f"{stage}/delta")
+            delta = spark.read.schema(MERGED_SCHEMA).parquet(f"{stage}/merged").where("is_new")
             self._reprice(spark, delta, previous_last_day, batch_id)
 
     def _last_landed_day(self, spark: SparkSession, before_batch: int | None = None):

@@ -112,6 +112,14 @@ def test_type_counters_skip_transactions_counted_before(spark):
     assert (row.total_transactions_confirmed, row.CachePrices_txns, row.ConsumeEvents_txns) == (0, 0, 1)
 
 
+def test_merged_windows_are_written_as_one_file_each(spark):
+    rows = spark.range(4000, numPartitions=4).select(
+        F.col("id").alias("block_height"), (F.col("id") % 5).cast("string").alias("window_id"))
+    merged = live.merge_windows(rows.where("id < 1000"), rows.union(rows))
+    assert merged.groupBy("is_new").count().orderBy("is_new").collect() == [(False, 1000), (True, 3000)]
+    assert merged.select("window_id", F.spark_partition_id().alias("task")).distinct().count() == 5
+
+
 def _arrivals(spark, batches):
     from rewardloom.streaming.watermark import ARRIVALS_SCHEMA
 
