@@ -109,18 +109,16 @@ def read_landed(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 def counter_increments(delta: DataFrame, previous: DataFrame, cfg: RewardConfig = DEFAULT) -> DataFrame:
     """Per keeper: transactions and per-type transactions first seen in ``delta``."""
-    pairs = delta.select("keeper_address", "transaction_id", "instruction_type").distinct()
-    new_txns = (pairs.select("keeper_address", "transaction_id").distinct()
-                .join(previous.select("keeper_address", "transaction_id").distinct(),
-                      ["keeper_address", "transaction_id"], "left_anti")
-                .groupBy("keeper_address").agg(F.count(F.lit(1)).alias("total_transactions_confirmed")))
-    new_types = pairs.join(previous.select(pairs.columns).distinct(), pairs.columns, "left_anti")
-    per_type = new_types.groupBy("keeper_address").agg(
-        *[F.count_if(F.col("instruction_type") == F.lit(t)).alias(f"{t}_txns") for t in cfg.keeper_types])
-    return (per_type.join(new_txns, "keeper_address", "full")
-            .select("keeper_address",
-                    F.coalesce("total_transactions_confirmed", F.lit(0)).alias("total_transactions_confirmed"),
-                    *[F.coalesce(f"{t}_txns", F.lit(0)).alias(f"{t}_txns") for t in cfg.keeper_types]))
+    keys = ["keeper_address", "transaction_id", "instruction_type"]
+    rows = (delta.select(*keys, F.lit(True).alias("_new"))
+            .unionByName(previous.select(*keys, F.lit(False).alias("_new"))))
+    # Per transaction, true where all of its rows (of a type) are new, NULL where it has none.
+    transactions = rows.groupBy("keeper_address", "transaction_id").agg(
+        F.max("_new").alias("_any_new"), F.min("_new").alias("total_transactions_confirmed"),
+        *[F.min(F.when(F.col("instruction_type") == F.lit(t), F.col("_new"))).alias(f"{t}_txns") for t in cfg.keeper_types])
+    return transactions.where("_any_new").groupBy("keeper_address").agg(
+        *[F.count_if(F.col(c)).alias(c) for c in
+          ["total_transactions_confirmed"] + [f"{t}_txns" for t in cfg.keeper_types]])
 
 
 def merge_windows(previous: DataFrame, new: DataFrame) -> DataFrame:
