@@ -40,6 +40,7 @@ from rewardloom.functions import columns as C
 from rewardloom.operators import attribution, fetches as fetch_ops, instructions as ins
 from rewardloom.operators import rewards as rew, transactions as txn
 from rewardloom.plans.jobs import INGEST_TABLE_SCHEMA, REWARDS_TABLE_SCHEMA
+from rewardloom.session import written_once
 from rewardloom.sinks import writers as W
 
 MERGED_SCHEMA = T.StructType([*INGEST_TABLE_SCHEMA.fields, T.StructField("is_new", T.BooleanType())])
@@ -246,7 +247,9 @@ class IngestBatch:
         shares = attribution.daily_shares(lag_after_seeds(recent, seeds))
         days = spark.range(1).select(F.explode(F.sequence(
             F.lit(since), F.date_sub(F.lit(last_day), 1))).alias("date"))
-        W.write_days(rew.price_shares(shares, self.rates, strict=True), self.layout.rewards, ["date"], days)
+        # Priced once: the writer also looks for days that lost all of their rows.
+        priced = written_once(rew.price_shares(shares, self.rates, strict=True), "live-rewards")
+        W.write_days(priced, self.layout.rewards, ["date"], days)
 
 
 def lag_after_seeds(rows: DataFrame, seeds: DataFrame) -> DataFrame:
