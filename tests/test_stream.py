@@ -165,3 +165,19 @@ def test_late_rows_are_routed_not_dropped(spark):
     assert routed == sorted([("a", "on_time"), ("a", "on_time"), ("b", "on_time"), ("a", "on_time"),
                              ("c", "late"), ("d", "on_time"), ("b", "on_time"), ("e", "late"),
                              ("f", "on_time")])
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_watermarks_do_not_depend_on_the_files_of_a_batch(spark, files_per_batch):
+    """Each ingest batch comes as one file per row, the newest block time first."""
+    from rewardloom.streaming import watermark
+
+    folder = fresh_folder(spark, "test-arrivals")
+    for batch_id, rows in enumerate(BATCHES):
+        for row in sorted(rows, reverse=True):
+            one = spark.read.parquet(_arrivals(spark, [[row]])).drop("batch_id")
+            one.coalesce(1).write.mode("append").parquet(f"{folder}/batch_id={batch_id}")
+    out = fresh_folder(spark, "test-split")
+    watermark.start_dedup_within_watermark(
+        spark, folder, f"{out}/rows", f"{out}/ckpt", files_per_batch=files_per_batch).awaitTermination()
+    assert sorted(r.transaction_id for r in watermark.recent_rows(spark, f"{out}/rows").collect()) == list("abcdf")
