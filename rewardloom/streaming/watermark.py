@@ -18,8 +18,6 @@ that a batch was written as nor how many of them one trigger reads changes a res
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,33 +131,19 @@ class LateRowRouter:
         self.out = out.rstrip("/")
         self.delay_seconds = delay_seconds
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marks = f"{self.out}/high_water"
-        watermark = None
-        if W.path_exists(spark, marks):
-            earlier = spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-            newest = earlier.agg(F.max("max_block_time")).first()[0]
-            if newest is not None:
-                watermark = newest - dt.timedelta(seconds=self.delay_seconds)
-        wm = F.lit(watermark).cast("timestamp")
-        routed = (batch.withColumn("watermark", wm)
+    def __call__(self, batch: DataFrame, trigger: int) -> None:
+        marks = batch_watermarks(batch, trigger, f"{self.out}/high_water", self.delay_seconds)
+        routed = (batch.join(F.broadcast(marks), "batch_id")
                   .withColumn("route", F.when(F.col("block_time") < F.col("watermark"), F.lit("late"))
                               .otherwise(F.lit("on_time")))
-                  .withColumn("routed_batch", F.lit(batch_id)))
-        W.write_partitions(routed, f"{self.out}/routed", ["routed_batch"])
-        high = batch.agg(F.max("block_time").alias("max_block_time")).withColumn("batch_id", F.lit(batch_id))
-        W.write_partitions(high, marks, ["batch_id"])
+                  .withColumnRenamed("batch_id", "routed_batch").withColumn("trigger", F.lit(trigger)))
+        W.write_partitions(routed, f"{self.out}/routed", ["routed_batch", "trigger"])
 
 
 def start_late_row_routing(spark: SparkSession, arrivals: str, out: str, checkpoint: str,
-                           delay_seconds: int = 7200, files_per_batch: int = 1,
+                           delay_seconds: int = 7200, files_per_batch: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
-    rows = _arrivals(spark, arrivals, files_per_batch).drop("batch_id")
-    writer = (rows.writeStream.foreachBatch(LateRowRouter(out, delay_seconds))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(_arrivals(spark, arrivals, files_per_batch), LateRowRouter(out, delay_seconds), checkpoint, available_now)
 
 
 def routed_rows(spark: SparkSession, out: str) -> DataFrame:

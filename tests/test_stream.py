@@ -181,3 +181,7 @@ def test_watermarks_do_not_depend_on_the_files_of_a_batch(spark, files_per_batch
     watermark.start_dedup_within_watermark(
         spark, folder, f"{out}/rows", f"{out}/ckpt", files_per_batch=files_per_batch).awaitTermination()
     assert sorted(r.transaction_id for r in watermark.recent_rows(spark, f"{out}/rows").collect()) == list("abcdf")
+    watermark.start_late_row_routing(
+        spark, folder, out, f"{out}/ckpt-routing", files_per_batch=files_per_batch).awaitTermination()
+    routed = watermark.routed_rows(spark, out).collect()
+    assert len(routed) == 9 and sorted(r.transaction_id for r in routed if r.route == "late") == ["c", "e"]
