@@ -122,6 +122,15 @@ def counter_increments(delta: DataFrame, previous: DataFrame, cfg: RewardConfig
           ["total_transactions_confirmed"] + [f"{t}_txns" for t in cfg.keeper_types]])
 
 
+def dealt_out(responses: DataFrame) -> DataFrame:
+    """The same rows, with the responses spread over all tasks.
+
+    Responses of one time lie side by side in the store, so that one or two tasks read nearly
+    all rows of a batch. Small batches stay in one task.
+    """
+    return responses.repartition("fetch_id")
+
+
 def merge_windows(previous: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row of both once; ``is_new`` tells those that ``previous`` lacks.
 
@@ -165,7 +174,7 @@ class IngestBatch:
         ids = [r.fetch_id for r in fetched]
         touched = sorted({r.window_after.strftime("%Y%m%dT%H%M%S") for r in fetched})
         arrived_at = batch.agg(F.max("requested_at")).first()[0]
-        rows = ins.land_from(self.responses().where(F.col("fetch_id").isin(ids)), good, len(fetched))
+        rows = ins.land_from(dealt_out(self.responses().where(F.col("fetch_id").isin(ids))), good, len(fetched))
         new = (txn.keeper_rows(rows, self.program_id, self.cfg)
                .withColumn("window_date", _window_date())
                .select(*[f.name for f in INGEST_TABLE_SCHEMA.fields]))

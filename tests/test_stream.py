@@ -120,6 +120,13 @@ def test_merged_windows_are_written_as_one_file_each(spark):
     assert merged.select("window_id", F.spark_partition_id().alias("task")).distinct().count() == 5
 
 
+def test_responses_read_by_one_task_are_dealt_out(spark):
+    stored = spark.range(0, 200_000, 1, numPartitions=1).select(
+        (F.col("id") % 500).alias("fetch_id"), F.sha2(F.col("id").cast("string"), 256).alias("transaction_signature"))
+    tasks = [r["count"] for r in live.dealt_out(stored).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 200_000 and max(tasks) < 150_000
+
+
 def _arrivals(spark, batches):
     from rewardloom.streaming.watermark import ARRIVALS_SCHEMA
 
