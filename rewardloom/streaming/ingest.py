@@ -110,9 +110,13 @@ def read_landed(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 def counter_increments(delta: DataFrame, previous: DataFrame, cfg: RewardConfig = DEFAULT) -> DataFrame:
     """Per keeper: transactions and per-type transactions first seen in ``delta``."""
-    keys = ["keeper_address", "transaction_id", "instruction_type"]
-    rows = (delta.select(*keys, F.lit(True).alias("_new"))
-            .unionByName(previous.select(*keys, F.lit(False).alias("_new"))))
+    return count_new_transactions(delta.withColumn("is_new", F.lit(True)).unionByName(
+        previous.withColumn("is_new", F.lit(False))), cfg)
+
+
+def count_new_transactions(merged: DataFrame, cfg: RewardConfig = DEFAULT) -> DataFrame:
+    """:func:`counter_increments` of rows that ``is_new`` tells from those landed before."""
+    rows = merged.select("keeper_address", "transaction_id", "instruction_type", F.col("is_new").alias("_new"))
     # Per transaction, true where all of its rows (of a type) are new, NULL where it has none.
     transactions = rows.groupBy("keeper_address", "transaction_id").agg(
         F.max("_new").alias("_any_new"), F.min("_new").alias("total_transactions_confirmed"),
@@ -186,7 +190,7 @@ class IngestBatch:
         merge_windows(previous, staged_new).write.parquet(f"{stage}/merged")
         merged = spark.read.schema(MERGED_SCHEMA).parquet(f"{stage}/merged")
         delta = merged.where("is_new")
-        counter_increments(delta, merged.where("NOT is_new"), self.cfg).write.parquet(f"{stage}/increments")
+        count_new_transactions(merged, self.cfg).write.parquet(f"{stage}/increments")
         t = F.date_trunc("second", C.parse_iso_second(F.col("block_timestamp_iso8601")))
         # Written last: its commit marks the staging complete.
         (delta.groupBy("instruction_type", "date").agg(F.max(t).alias("last_time"))
